@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,6 @@ def _copy_of(column: str) -> Column:
     return F.greatest(column, column)
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+def stack(frames: Iterable[DataFrame], *, fill: bool = False) -> DataFrame:
+    """All rows of frames that have the same columns. With ``fill``, the columns that a frame lacks are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill), frames)

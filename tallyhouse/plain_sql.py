@@ -13,8 +13,12 @@ _PACKAGE = Path(__file__).parent
 _TERMS = _PACKAGE / "plans" / "terms.sql"
 
 
+def with_terms(statement: str) -> str:
+    """The statement with the shared definitions in scope."""
+    return f"{_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
+
+
 def plain_sql() -> dict[str, str]:
     """A complete statement per job name."""
-    terms = _TERMS.read_text(encoding="utf-8")
     files = [file for file in sorted(_PACKAGE.rglob("*.sql")) if file != _TERMS]
-    return {file.stem: f"{terms}SELECT * FROM (\n{file.read_text(encoding='utf-8')})" for file in files}
+    return {file.stem: with_terms(file.read_text(encoding="utf-8")) for file in files}

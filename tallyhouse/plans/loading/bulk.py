@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from graphlib import TopologicalSorter
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ def bulk_load_books(spark: SparkSession, source: Source, output: str | None = No
                 loads = side_by_side(spark, lambda table: _load(books.table(table.name), table, store.read), absent)
                 store.commit({name: change for load in loads for name, change in load.items()})
         dependencies.done(*ready)
-    return _load_report(books, store)
+    return stack(_report_line(table, books, store) for table in STORED_TABLES)
 
 
 def load_csv(spark: SparkSession, source: str, output: str | None = None, *, table: str = "traders") -> DataFrame:
@@ -67,25 +69,14 @@ def _load(rows: DataFrame, table: Table, parents: Parents) -> Changes:
     }
 
 
-def _load_report(books: Books, store: Store) -> DataFrame:
-    def tally(table: Table, stage: str, rows: DataFrame) -> DataFrame:
-        key, links = F.lit(None).cast("long"), []
-        if stage == "loaded":
-            key, links = F.col(table.key), [F.col(link.name).isNull() for link in table.links]
-        has_null_link = F.array_contains(F.array(F.lit(False), *links), True)
-        return rows.select(F.lit(table.name), F.lit(stage), key, has_null_link).toDF("table_name", "stage", "key", "gap")
-
-    tallies = stack(
-        tally(table, stage, rows)
-        for table in STORED_TABLES
-        for stage, rows in (
-            ("read", books.table(table.name)),
-            ("loaded", store.read(table.name)),
-            ("rejected", store.read(table.quarantine)),
-        )
-    )
-    return tallies.groupBy("table_name").agg(
-        *(F.count_if(F.col("stage") == stage).alias(f"rows_{stage}") for stage in ("read", "loaded", "rejected")),
-        F.count_if("gap").alias("rows_with_null_link"),
-        (F.coalesce(F.max("key"), F.lit(0)) + 1).alias("next_id"),
+def _report_line(table: Table, books: Books, store: Store) -> DataFrame:
+    has_null_link = reduce(or_, [F.col(link.name).isNull() for link in table.links], F.lit(False))
+    loaded = store.read(table.name).select(F.col(table.key).alias("loaded"), has_null_link.alias("has_null_link"))
+    read = books.table(table.name).select(F.lit(True).alias("read"))
+    rejected = store.read(table.quarantine).select(F.lit(True).alias("rejected"))
+    return stack([read, loaded, rejected], fill=True).agg(
+        F.lit(table.name).alias("table_name"),
+        *(F.count(stage).alias(f"rows_{stage}") for stage in ("read", "loaded", "rejected")),
+        F.count_if("has_null_link").alias("rows_with_null_link"),
+        (F.coalesce(F.max("loaded"), F.lit(0)) + 1).alias("next_id"),
     )

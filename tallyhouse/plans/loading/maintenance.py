@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import ACCOUNTS, FEE_RATES, STORED_TABLES, Table
+from tallyhouse.model import ACCOUNTS, FEE_RATES, MISSING, STORED_TABLES, Table
 from tallyhouse.operators.constraints import rejected_keys
 from tallyhouse.operators.edits import delete_where, highest_key, update_where, with_use
 from tallyhouse.operators.joins import stack
@@ -19,7 +19,7 @@ def insert_rows(books: Books, table: Table, rows: DataFrame) -> Changes:
     """Step: add rows to a table. Raises ``ValueError`` if one breaks a rule or takes a key that is in use."""
     stored = books.table(table.name)
     rivals = stored.join(rows, table.key, "left_semi").unionByName(rows)
-    keyless = rows.where(F.col(table.key).isNull()).select(table.key, F.lit("no key").alias("reason"))
+    keyless = rows.where(F.col(table.key).isNull()).select(table.key, F.lit(MISSING).alias("reason"))
     if broken := rejected_keys(rivals, table, books.table).unionByName(keyless).first():
         raise ValueError(f"cannot insert into {table.name}: {broken.asDict()}")
     return {table.name: Replace(stored.unionByName(rows))}

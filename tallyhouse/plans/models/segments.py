@@ -11,7 +11,7 @@ from tallyhouse.model import REPLENISHMENT, WITHDRAWAL
 from tallyhouse.plans.terms import owners, traded_orders
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.books import Books, Source, open_books
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_counted
 
 _COUNTS = ["order_count", "traded_count", "deposit_count", "withdrawal_count"]
 
@@ -23,10 +23,11 @@ def trader_segments(spark: SparkSession, source: Source, *, segments: int = 5, a
     than there are traders. Of several ``attempts`` from different starts, the tightest is kept.
     """
     traders = materialize(_activity(open_books(spark, source)))
-    if traders.isEmpty():
+    points, distinct_points = materialize_counted(traders.groupBy(*_COUNTS).count())
+    if distinct_points < 2:
         return traders.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*(F.log1p(name) for name in _COUNTS)))
-    points = materialize(traders.groupBy(*_COUNTS).count()).withColumn("features", features)
+    points = points.withColumn("features", features)
     learners = [
         KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=100, tol=2e-3)
         for seed in range(attempts)

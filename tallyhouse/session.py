@@ -39,8 +39,10 @@ SEQUENCE_SLICE_ROWS = Setting("spark.tallyhouse.sequenceSliceRows", 1_048_576)
 SHORT_HISTORY_ROWS = Setting("spark.tallyhouse.shortHistoryRows", 64)
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session suited to the jobs. Leave ``master`` out under ``spark-submit``.
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None, *, memory: str | None = None
+) -> SparkSession:
+    """A session suited to the jobs. Leave ``master`` and the local JVM's ``memory`` out under ``spark-submit``.
 
     The jobs also run in any other session; they rely only on adaptive execution, Spark's default,
     to split skewed joins.
@@ -53,6 +55,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            **({"spark.driver.memory": memory} if memory else {}),
             **(settings or {}),
         }
     )
