@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import moment, seconds
+from tallyhouse.functions.times import seconds
 from tallyhouse.model import MOMENT, MONEY
 
 _NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 _EVERYDAY_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[012]?[0-9])?\z"
+_ZERO = r"\A[^1-9eE]*(?:[eE]|\z)"
 
 _YEAR = r"(?!0000)[0-9]{4}"
 _DATE = rf"(?:[0-9][0-9]?-[0-9][0-9]?-{_YEAR}|{_YEAR}-[0-9][0-9]?-[0-9][0-9]?)"
 _CLOCK = r"(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9](?:\.[0-9]{1,6})?"
-_TIME = rf"\A *{_DATE}(?: {_CLOCK})? *\z"
+_ROUNDS_UP = r"\.[5-9]"
+_PAST_THE_LAST_YEAR = rf"(?:31-12-9999|9999-12-31) 23:59:59{_ROUNDS_UP}"
+_TIME = rf"\A *(?!{_PAST_THE_LAST_YEAR}){_DATE}(?: {_CLOCK})? *\z"
 _DAY_FIRST = r"\A([0-9][0-9]?)-([0-9][0-9]?)-([0-9]{4})"
-_LAST_SECOND = "9999-12-31 23:59:59"
 
 
 def is_number(text: Column) -> Column:
@@ -24,38 +26,36 @@ def is_number(text: Column) -> Column:
     return text.rlike(_NUMBER)
 
 
-def _scientific(text: Column) -> tuple[Column, Column]:
-    """A number's digits from the first that is not 0, and the power of ten that makes ``0.digits`` its size."""
-    digits = F.regexp_replace(text, r"\A[ +\-0.]+|[eE].*|[. ]", "")
-    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
-    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1).try_cast("double"), F.lit(0.0))
-    return digits, F.length(digits) - decimals + exponent
+def _exponent(text: Column) -> Column:
+    return F.concat(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1), F.lit(".0")).cast("double")
 
 
 def parse_money(text: Column) -> Column:
     """The number rounded once to 12 places; null if it is unreadable or too large for the money type.
 
-    Extreme exponents are settled from the text, because a cast would try to expand them.
+    An exponent that moves every digit out of range is settled from the text, as a cast would try to expand it.
     """
-    digits, power = _scientific(text)
-    value = text.try_cast(MONEY)
-    return (
-        F.when(text.rlike(_EVERYDAY_NUMBER), value)
-        .when(~is_number(text), F.lit(None))
-        .when((digits == "") | (power < -MONEY.scale), F.lit(0).cast(MONEY))
-        .when(power <= MONEY.precision - MONEY.scale, value)
+    exponent = _exponent(text)
+    castable = (
+        F.when(text.rlike(_EVERYDAY_NUMBER), text)
+        .when(~is_number(text), None)
+        .when(text.rlike(_ZERO), "0")
+        .when(F.abs(exponent) <= F.length(text) + MONEY.precision, text)
+        .when(exponent < 0, "0")
     )
+    return castable.try_cast(MONEY)
 
 
 def needs_rounding(text: Column) -> Column:
     """Whether a number has digits other than 0 beyond the 12 places of the money type."""
-    digits, power = _scientific(text)
-    return (digits != "") & (F.length(F.rtrim(digits, F.lit("0"))) - power > MONEY.scale)
+    last_decimal = F.length(F.regexp_extract(text, r"\.([0-9]*[1-9])", 1))
+    closing_zeros = F.length(F.regexp_extract(text, r"\A[ +-]*[0-9]*[1-9](0*)", 1))
+    places = F.when(last_decimal > 0, last_decimal).otherwise(-closing_zeros) - _exponent(text)
+    return (places > MONEY.scale) & ~text.rlike(_ZERO)
 
 
 def parse_time(text: Column) -> Column:
     """A day-first or ISO date, with or without a clock time, rounded to the second."""
     iso = F.regexp_replace(F.substring_index(F.trim(text), ".", 1), _DAY_FIRST, "$3-$2-$1")
-    carry = F.when(text.rlike(r"\.[5-9]"), seconds(1)).otherwise(seconds(0))
-    rounded = iso.try_cast(MOMENT) + carry
-    return F.when(text.rlike(_TIME) & (rounded <= moment(_LAST_SECOND)), rounded)
+    carry = F.when(text.contains(".") & text.rlike(_ROUNDS_UP), seconds(1)).otherwise(seconds(0))
+    return F.when(text.rlike(_TIME), iso.try_cast(MOMENT) + carry)

@@ -8,7 +8,7 @@ how work is divided; every row takes part in the result.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,7 @@ from tallyhouse.sources.scratch import materialize
 SLICE = "_slice"
 IN_LONG_GROUP = "_in_long_group"
 SORT_KEY = "_sort_key"
+_GROUP = "_group"
 
 # Sampled rows per slice. Every slice but a group's last has at least this many rows.
 SAMPLES_PER_SLICE = 16
@@ -35,50 +36,50 @@ class Slices:
 
 
 def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], slice_rows: int) -> Slices:
-    """Divide each group into runs of about ``slice_rows`` rows. ``order`` ascends and has no ties in a group."""
-    parts = [F.col(part) if isinstance(part, str) else part for part in (*by, *order)]
-    keyed = rows.withColumn(SORT_KEY, F.struct(*(part.alias(f"part{n}") for n, part in enumerate(parts))))
-    cuts, cut_count = _choose_cuts(keyed.select(*by, SORT_KEY, F.xxhash64(*order).alias("_draw")), by, slice_rows)
-
-    sliced = keyed.withColumn(SLICE, F.lit(0))
-    if cuts is None:
-        return Slices(sliced.withColumn(IN_LONG_GROUP, F.lit(False)), 0)
+    """Divide each group into runs of about ``slice_rows`` rows. ``order`` ascends and has no ties in a group.
 
+    Sampling reads the rows once or twice, so materialize them first if they are costly to compute.
+    """
+    parts = [F.col(part) if isinstance(part, str) else part for part in (*by, *order)]
+    sort_key = F.struct(*(part.alias(f"part{n}") for n, part in enumerate(parts)))
+    keyed = rows.withColumns({SORT_KEY: sort_key, _GROUP: F.xxhash64(F.lit(0), *by), SLICE: F.lit(0)})
+    sample, cuts_per_group = _sample(keyed, order, max(1, slice_rows // SAMPLES_PER_SLICE))
+    cut_count = sum(cuts_per_group.values())
+    if not cut_count:
+        return Slices(keyed.drop(_GROUP).withColumn(IN_LONG_GROUP, F.lit(False)), 0)
+
+    is_long = is_among(_GROUP, cuts_per_group)
+    cuts = _cuts(sample.where(is_long))
+    sliced = keyed.withColumn(IN_LONG_GROUP, is_long)
     # A row's slice is the number of cuts at or before it: a binary search, one bit per projection.
-    found, key = F.col(SLICE), F.col(SORT_KEY)
     for bit in reversed(range(cut_count.bit_length())):
-        further = found + (1 << bit)
-        sliced = sliced.withColumn(SLICE, F.when(F.get(cuts, further - 1) <= key, further).otherwise(found))
-
-    def cuts_own_group(cut: Column) -> Column:
-        same = cut.isNotNull()
-        for n in range(len(by)):
-            same &= cut[f"part{n}"].eqNullSafe(key[f"part{n}"])
-        return same
-
-    is_long = cuts_own_group(F.get(cuts, found - 1)) | cuts_own_group(F.get(cuts, found))
-    # The one-row generator keeps later filters from being pushed into the search, where they would triple per bit.
-    outcome = F.inline(F.array(F.struct(found, is_long.alias(IN_LONG_GROUP))))
-    return Slices(sliced.select(*keyed.columns, outcome), cut_count)
-
-
-def _choose_cuts(keys: DataFrame, by: Sequence[str], slice_rows: int) -> tuple[Column | None, int]:
-    """The sorted array of the sort keys at which a new slice starts, and its length."""
-
-    def drawn(step: int) -> Column:
-        return F.pmod("_draw", F.lit(step)) == 0
-
-    def count_cuts(sample: DataFrame) -> int:
-        per_group = sample.groupBy(*by).count().where(F.col("count") > SAMPLES_PER_SLICE)
-        return per_group.agg(F.sum(F.floor((F.col("count") - 1) / SAMPLES_PER_SLICE))).first()[0] or 0
-
-    step = max(1, slice_rows // SAMPLES_PER_SLICE)
-    while (cut_count := count_cuts(keys.where(drawn(step)))) > MAX_CUTS:
-        step *= math.ceil(cut_count / MAX_CUTS)
-    if cut_count == 0:
-        return None, 0
-
-    before = F.row_number().over(Window.partitionBy(*by).orderBy(SORT_KEY)) - 1
-    starts = keys.where(drawn(step)).withColumn("_before", before)
-    starts = starts.where((F.col("_before") > 0) & (F.col("_before") % SAMPLES_PER_SLICE == 0))
-    return materialize(starts.agg(F.sort_array(F.collect_list(SORT_KEY)).alias("cuts"))).scalar(), cut_count
+        further = F.col(SLICE) + (1 << bit)
+        is_past_cut = F.col(IN_LONG_GROUP) & (F.get(cuts, further - 1) <= F.col(SORT_KEY))
+        sliced = sliced.withColumn(SLICE, F.when(is_past_cut, further).otherwise(F.col(SLICE)))
+    # The one-row generator keeps filters on the slice from being pushed into the search, tripling with each bit.
+    found = F.explode(F.array(SLICE)).alias(SLICE)
+    return Slices(sliced.select(*rows.columns, SORT_KEY, IN_LONG_GROUP, found), cut_count)
+
+
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for thousands of integers, without its call into the JVM for each one."""
+    return F.expr(f"{column} IN ({', '.join(f'{number:d}' for number in numbers)})")
+
+
+def _sample(keyed: DataFrame, order: Sequence[Column | str], step: int) -> tuple[DataFrame, dict[int, int]]:
+    """One row in ``step``, or fewer if that keeps the cuts within ``MAX_CUTS``, and the cuts that each group gets."""
+    while True:
+        sample = keyed.where(F.pmod(F.xxhash64(*order), F.lit(step)) == 0)
+        long_groups = sample.groupBy(_GROUP).count().where(F.col("count") > SAMPLES_PER_SLICE).take(MAX_CUTS + 1)
+        cuts_per_group = {group: (sampled - 1) // SAMPLES_PER_SLICE for group, sampled in long_groups}
+        excess = sum(cuts_per_group.values()) / MAX_CUTS
+        if excess <= 1:
+            return sample, cuts_per_group
+        step *= math.ceil(excess)
+
+
+def _cuts(sample: DataFrame) -> Column:
+    """The sorted array of the sort keys at which a further slice starts, as a scalar subquery."""
+    before = F.row_number().over(Window.partitionBy(_GROUP).orderBy(SORT_KEY)) - 1
+    starts = sample.withColumn("_is_cut", (before > 0) & (before % SAMPLES_PER_SLICE == 0)).where("_is_cut")
+    return materialize(starts.agg(F.sort_array(F.collect_list(SORT_KEY)).alias("cuts"))).scalar()

@@ -8,9 +8,27 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero, released_funds, required_funds, sum_where, total, wide
 from tallyhouse.functions.times import moment
 from tallyhouse.model import ACTIVE
+from tallyhouse.operators.joins import stack
 from tallyhouse.plans.defaults import BOOKS_DATE
-from tallyhouse.plans.reports.flows import FREEZE, TRANSFER, replayed_transfers, trading_entries, transfer_entries
-from tallyhouse.plans.terms import currently, has_status, sides_with_orders, traded_orders, with_owner, with_tier_at
+from tallyhouse.plans.movements import (
+    FREEZE,
+    TRANSFER,
+    credit_entries,
+    freeze_entries,
+    replayed_transfers,
+    settled_sides,
+    transfer_entries,
+    transfers_per_account,
+)
+from tallyhouse.plans.terms import (
+    currently,
+    has_status,
+    sides_with_orders,
+    traded_orders,
+    with_currency,
+    with_owner,
+    with_tier_at,
+)
 from tallyhouse.sources.books import Source, open_books
 
 
@@ -42,8 +60,7 @@ def balance_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     books = open_books(spark, source)
     kind = F.col("kind")
     sums = (
-        transfer_entries(books)
-        .unionByName(trading_entries(books))
+        stack([transfer_entries(books), freeze_entries(books), credit_entries(books)])
         .groupBy("account_id")
         .agg(
             sum_where(kind == TRANSFER, "entry_amt").alias("transfer_amt"),
@@ -61,6 +78,42 @@ def balance_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     return compared.where(F.col("difference_amt") != 0)
 
 
+def frozen_balance_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Rebuild every frozen balance from what admission froze and settlement released, and list those that differ.
+
+    Each amount is taken at the tier in force at its time; without a tier it adds nothing.
+    """
+    books = open_books(spark, source)
+    freezes = freeze_entries(books).select("account_id", (-F.col("entry_amt")).alias("freeze_amt"))
+    releases = with_tier_at(settled_sides(books), books, "transaction_dttm")
+    releases = releases.select("account_id", released_funds(F.col("as_buyer")).alias("release_amt"))
+    amounts = ["freeze_amt", "release_amt"]
+    sums = stack([freezes, releases], fill=True).groupBy("account_id").agg(*(F.sum(n).alias(n) for n in amounts))
+    compared = books.accounts.join(sums, "account_id", "left").select(
+        "account_id",
+        total("frozen_balance_amt").alias("frozen_balance_amt"),
+        *(total(or_zero(name)).alias(name) for name in amounts),
+        total(wide("frozen_balance_amt") - or_zero("freeze_amt") + or_zero("release_amt")).alias("difference_amt"),
+    )
+    return compared.where(F.col("difference_amt") != 0)
+
+
+def currency_trial_balance(spark: SparkSession, source: Source) -> DataFrame:
+    """Per currency, what the venue owes its clients against what they have paid in net.
+
+    Trading should only move funds and take fees, so a positive ``unbacked_amt`` is money that no deposit covers.
+    """
+    books = open_books(spark, source)
+    accounts = books.accounts.join(transfers_per_account(books), "account_id", "left")
+    owed, paid_in = wide(F.sum("balance_amt")) + wide(F.sum("frozen_balance_amt")), or_zero(F.sum("net_amt"))
+    amounts = {"owed_amt": owed, "paid_in_amt": paid_in, "unbacked_amt": owed - paid_in}
+    return (
+        with_currency(accounts, books, "currency_id", currency_cd="currency_cd")
+        .groupBy("currency_cd")
+        .agg(F.count("*").alias("account_count"), *(total(amount).alias(name) for name, amount in amounts.items()))
+    )
+
+
 def frozen_residuals(spark: SparkSession, source: Source) -> DataFrame:
     """The traded orders for which settlement releases more or less than admission froze.
 

@@ -1,8 +1,8 @@
-"""Ties between clients, through wallets and through trades."""
+"""Ties between clients, through wallets, documents and trades."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import connected_components, nearest_sources
@@ -15,20 +15,26 @@ from tallyhouse.sources.scratch import materialize
 def shared_wallet_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Group the clients who are tied together, directly or through others, by using the same external wallets.
 
-    A cluster is named after its lowest client. Empty wallets tie nobody. The users of a wallet are linked
-    to its lowest user rather than to each other, so a popular wallet adds one edge per user.
+    A cluster is named after its lowest client, and may have only one. Empty wallets tie nobody.
     """
     books, wallet = open_books(spark, source), "external_wallet_no"
     by_account = books.transfers.where(F.col(wallet) != "").select("account_id", wallet).distinct()
-    uses = materialize(with_owner(by_account, books).select("client_id", wallet).dropna().distinct())
-    first_users = uses.groupBy(wallet).agg(F.min("client_id").alias("b"), F.count("*").alias("users"))
-    edges = lookup(uses, first_users.where(F.col("users") > 1), wallet).select(F.col("client_id").alias("a"), "b")
+    return _clusters(with_owner(by_account, books).select("client_id", wallet))
 
-    members = connected_components(edges).toDF("client_id", "cluster_id")
-    clients = uses.select("client_id").distinct().join(members, "client_id", "left")
-    clients = clients.withColumn("cluster_id", F.coalesce("cluster_id", "client_id"))
-    sized = lookup(clients, members.groupBy("cluster_id").count(), "cluster_id", "left")
-    return sized.select("client_id", "cluster_id", (F.coalesce("count", F.lit(0)) + 1).alias("cluster_size"))
+
+def double_sign_ups(spark: SparkSession, source: Source) -> DataFrame:
+    """The traders who share a passport or a phone number with another, directly or through others.
+
+    Case and spaces are ignored, and empty values tie nobody. A cluster is named after its lowest client.
+    """
+
+    def identity(kind: str, *parts: str) -> Column:
+        plain = [F.nullif(F.upper(F.replace(part, F.lit(" "))), F.lit("")) for part in parts]
+        return F.concat(F.lit(kind), *(F.concat(F.lit(" "), part) for part in plain))
+
+    identities = F.array(identity("passport", "passport_series", "passport_no"), identity("phone", "phone_no"))
+    clusters = _clusters(open_books(spark, source).traders.select("client_id", F.explode(identities)))
+    return clusters.where(F.col("cluster_size") > 1)
 
 
 def frozen_client_exposure(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,3 +43,19 @@ def frozen_client_exposure(spark: SparkSession, source: Source) -> DataFrame:
     edges = counterparties(books).select("buyer_id", "seller_id").toDF("a", "b")
     frozen = client_history(books).currently(F.col("frozen_flg")).select("client_id")
     return nearest_sources(edges, frozen).toDF("client_id", "hops", "nearest_frozen_id")
+
+
+def _clusters(uses: DataFrame) -> DataFrame:
+    """``(client_id, cluster_id, cluster_size)`` for the clients in pairs of a client and something that it uses.
+
+    Users are linked to the lowest user rather than to each other, so a popular thing adds one edge per user.
+    """
+    uses = materialize(uses.toDF("client_id", "thing").dropna().distinct())
+    first_users = uses.groupBy("thing").agg(F.min("client_id").alias("b"), F.count("*").alias("users"))
+    edges = lookup(uses, first_users.where(F.col("users") > 1), "thing").select(F.col("client_id").alias("a"), "b")
+
+    members = connected_components(edges).toDF("client_id", "cluster_id")
+    clients = uses.select("client_id").distinct().join(members, "client_id", "left")
+    clients = clients.withColumn("cluster_id", F.coalesce("cluster_id", "client_id"))
+    sized = lookup(clients, members.groupBy("cluster_id").count(), "cluster_id", "left")
+    return sized.select("client_id", "cluster_id", (F.coalesce("count", F.lit(0)) + 1).alias("cluster_size"))

@@ -2,31 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import WIDE, credited_funds, required_funds, signed_transfer, total, wide
-from tallyhouse.model import ACTIVE
+from tallyhouse.functions.money import WIDE, total, wide
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running_sum, with_ordered
-from tallyhouse.plans.terms import (
-    ever_in_status,
-    sides_with_orders,
-    trades_by_settlement,
+from tallyhouse.plans.movements import (
+    ENTRY_KINDS,
+    credit_entries,
+    freeze_entries,
+    replayed_transfers,
+    transfer_entries,
     transfer_totals,
     transfers_per_account,
-    with_currency,
-    with_owner,
-    with_sibling,
-    with_tier_at,
 )
-from tallyhouse.sources.books import Books, Source, open_books
+from tallyhouse.plans.terms import with_currency, with_owner
+from tallyhouse.sources.books import Source, open_books
 from tallyhouse.sources.scratch import materialize
 
-# What moves a free balance, in the order in which a statement lists entries of the same second.
-ENTRY_KINDS = ("transfer", "freeze", "buy_credit", "sell_credit")
-TRANSFER, FREEZE, BUY_CREDIT, SELL_CREDIT = range(len(ENTRY_KINDS))
-
 
 def net_transfers(spark: SparkSession, source: Source) -> DataFrame:
     """Total deposits, withdrawals and net inflow of every account that has a transfer."""
@@ -62,8 +56,11 @@ def daily_currency_flows(spark: SparkSession, source: Source) -> DataFrame:
 def account_statement(spark: SparkSession, source: Source) -> DataFrame:
     """Everything that moved each account's free balance, by time, with the running sum from 0."""
     books = open_books(spark, source)
-    transfers = lookup(transfer_entries(books), books.accounts.select("account_id"), "account_id", "left_semi")
-    entries = transfers.unionByName(materialize(trading_entries(books)))
+    transfers = transfer_entries(books).where(F.col("account_id").isNotNull())
+    # Unknown accounts are rare, so leaving them out spares the transfers a shuffle against all accounts.
+    unknown = materialize(transfers.select("account_id").distinct().join(books.accounts, "account_id", "left_anti"))
+    from_trading = materialize(freeze_entries(books).unionByName(credit_entries(books)))
+    entries = lookup(transfers, unknown, "account_id", "left_anti").unionByName(from_trading)
     in_order = ["entry_dttm", "kind", "source_id"]
     return with_ordered(entries, ["account_id"], in_order, running_amt=running_sum("entry_amt", WIDE)).select(
         F.lit(list(ENTRY_KINDS))[F.col("kind")].alias("entry_kind"),
@@ -73,33 +70,3 @@ def account_statement(spark: SparkSession, source: Source) -> DataFrame:
         total("entry_amt").alias("entry_amt"),
         total("running_amt").alias("running_amt"),
     )
-
-
-def replayed_transfers(books: Books) -> DataFrame:
-    """The transfers that have an account, with ``signed_amt`` and its ``running_amt`` by ``operation_id``."""
-    transfers = books.transfers.where(F.col("account_id").isNotNull()).withColumn("signed_amt", signed_transfer())
-    return with_ordered(transfers, ["account_id"], ["operation_id"], running_amt=running_sum("signed_amt", WIDE))
-
-
-def transfer_entries(books: Books) -> DataFrame:
-    """The transfers as statement entries."""
-    return _entries(books.transfers, F.lit(TRANSFER), "operation_id", "account_id", "operation_dttm", signed_transfer())
-
-
-def trading_entries(books: Books) -> DataFrame:
-    """As statement entries: what admission froze, at the tier of the time, and what settlement credited."""
-    admitted = with_owner(books.spot_orders.join(ever_in_status(books, ACTIVE), "order_id", "left_semi"), books)
-    admitted = with_tier_at(admitted, books, "order_dttm").where(F.col("fee_share").isNotNull())
-    freezes = _entries(admitted, F.lit(FREEZE), "order_id", "account_id", "order_dttm", -required_funds())
-
-    sides = with_owner(sides_with_orders(trades_by_settlement(books, settled=True), books), books)
-    paid = with_sibling(sides, books).where(F.col("sibling_account_id").isNotNull())
-    as_buyer = F.col("as_buyer")
-    kind = F.when(as_buyer, BUY_CREDIT).otherwise(SELL_CREDIT)
-    credits = _entries(paid, kind, "transaction_id", "sibling_account_id", "transaction_dttm", credited_funds(as_buyer))
-    return freezes.unionByName(credits)
-
-
-def _entries(rows: DataFrame, kind: Column, source_id: str, account: str, time: str, amount: Column) -> DataFrame:
-    entries = rows.select(kind, source_id, account, time, wide(amount))
-    return entries.toDF("kind", "source_id", "account_id", "entry_dttm", "entry_amt")

@@ -13,6 +13,7 @@ from tallyhouse.operators.crosstab import pivot_by_label, pivot_by_position
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import first_rows
 from tallyhouse.plans.defaults import MAIN_CURRENCIES, VALUATION_CURRENCY
+from tallyhouse.plans.movements import transfers_per_account
 from tallyhouse.plans.reports.prices import bids_in
 from tallyhouse.plans.terms import (
     clients_in_good_standing,
@@ -20,7 +21,6 @@ from tallyhouse.plans.terms import (
     has_status,
     per_open_status,
     trader_names,
-    transfers_per_account,
     with_currency,
 )
 from tallyhouse.sources.books import Books, Source, open_books

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import fee_share, sum_where
-from tallyhouse.model import ACTIVE, BUY, COMPLETED, SELL, WITHDRAWAL
+from tallyhouse.functions.money import fee_share
+from tallyhouse.model import ACTIVE, BUY, COMPLETED, SELL
 from tallyhouse.operators.history import History
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.books import Books
@@ -132,7 +132,7 @@ def ever_in_status(books: Books, code: str) -> DataFrame:
 
 def traded_orders(trades: DataFrame) -> DataFrame:
     """The ``order_id`` of the orders on either side of the trades."""
-    return trade_sides(trades).select("order_id").distinct()
+    return trades.select(F.explode(F.array("order_a_id", "order_b_id")).alias("order_id")).distinct()
 
 
 def resting_orders(books: Books) -> DataFrame:
@@ -205,19 +205,3 @@ def priced_trades(trades: DataFrame, books: Books) -> DataFrame:
     sells = orders.select(F.col("order_id").alias("order_b_id"), F.col("code").alias("sell_cd"))
     priced = lookup(lookup(trades, buys, "order_a_id"), sells, "order_b_id")
     return priced.select("*", pair_name("buy_cd", "sell_cd"))
-
-
-def transfer_totals() -> list[Column]:
-    """Aggregates over transfers: ``transfer_count``, ``deposited_amt`` and ``withdrawn_amt``."""
-    is_withdrawal = F.col("operation_code") == WITHDRAWAL
-    return [
-        F.count("*").alias("transfer_count"),
-        sum_where(~is_withdrawal, "operation_amt").alias("deposited_amt"),
-        sum_where(is_withdrawal, "operation_amt").alias("withdrawn_amt"),
-    ]
-
-
-def transfers_per_account(books: Books) -> DataFrame:
-    """``transfer_totals`` and ``net_amt`` of each account that has a transfer."""
-    totals = books.transfers.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(*transfer_totals())
-    return totals.withColumn("net_amt", F.col("deposited_amt") - F.col("withdrawn_amt"))

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 from itertools import groupby
 from posixpath import basename, dirname
 from uuid import uuid4
@@ -21,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import stack
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import scratch_address
 
-# A table that has been appended to this often is rewritten as one folder.
-MAX_FOLDERS = 256
+# Beyond this number, a table's latest appends are gathered in one folder. Its older rows are left alone.
+MAX_APPENDS = 64
 
 
 @dataclass(frozen=True)
@@ -65,10 +65,14 @@ Changes = Mapping[str, Change]
 
 @dataclass(frozen=True)
 class Layout:
-    """The folders of a table. Rows in ``patches`` supersede earlier rows with the same ``key``."""
+    """A table: the rows in ``folders`` and ``appends``, superseded by those in ``patches`` with the same ``key``.
+
+    While ``extends_opening`` is set, the table's opening rows belong to it too but have not been copied yet.
+    """
 
     schema: dict
     folders: Sequence[str] = ()
+    appends: Sequence[str] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
     partitioned: bool = False
@@ -108,7 +112,7 @@ class Store:
         layout = self.version.tables[name]
         if layout.patches or layout.extends_opening:
             raise ValueError(f"{name!r} has changes that are not merged yet; commit({{}}) merges them")
-        return self._addresses(layout.folders)
+        return self._addresses([*layout.folders, *layout.appends])
 
     def opening_rows(self, name: str) -> DataFrame | None:
         """What a table holds before its first change. A plain store starts with nothing."""
@@ -120,13 +124,19 @@ class Store:
         """Write the changes and make them the next version.
 
         A table is rewritten when it has more than ``patches`` unmerged upserts: batch jobs leave plain
-        folders, while streams write only what a batch changed. A draft puts off all rewriting.
+        folders, while streams write only what a batch changed. A draft puts off copying opening rows.
         """
-        written = side_by_side(self.spark, lambda name: self._apply(name, changes[name]), changes)
-        tables = {**self.version.tables, **dict(zip(changes, written))}
-        due = [] if draft else [name for name, layout in tables.items() if _needs_rewrite(layout, patches)]
-        merged = side_by_side(self.spark, lambda name: self._apply(name, Replace(self._rows(name, tables[name]))), due)
-        tables.update(zip(due, merged))
+        tables = dict(self.version.tables)
+
+        def needs_rewrite(layout: Layout) -> bool:
+            return len(layout.patches) > patches or (layout.extends_opening and not draft)
+
+        def update(name: str) -> Layout:
+            layout = self._apply(name, changes[name]) if name in changes else tables[name]
+            return self._apply(name, Replace(self._rows(name, layout))) if needs_rewrite(layout) else layout
+
+        names = sorted({*changes, *(name for name, layout in tables.items() if needs_rewrite(layout))})
+        tables.update(zip(names, side_by_side(self.spark, update, names)))
         version = Version(self.version.number + 1, tables, {**self.version.marks, **(marks or {})}, draft)
         self._listing(version.number).create_text(json.dumps(asdict(version)))
         self.version = version
@@ -141,45 +151,55 @@ class Store:
         return f"{name}/{self.version.number + 1:06d}-{uuid4().hex[:8]}"
 
     def _apply(self, name: str, change: Change) -> Layout:
-        folder = self.new_folder(name)
-        address = f"{self.folder}/{folder}"
+        """Write the change's rows, and return what the table consists of with them."""
         before = self.version.tables.get(name)
         if isinstance(change, ReplacePartitions):
-            change.rows.hint("rebalance", change.column).write.partitionBy(change.column).parquet(address)
-            fresh = [part for part in Location(self.spark, address).names() if part.startswith(f"{change.column}=")]
-            kept = [part for part in before.folders if basename(part) not in fresh] if before else []
-            folders = [*kept, *(f"{folder}/{part}" for part in fresh)]
-            return Layout(change.rows.schema.jsonValue(), folders, partitioned=True)
-
-        change.rows.write.parquet(address)
+            return self._replace_partitions(name, change, before)
+        folder = self._save(name, change.rows)
         existing = self._rows(name, before) if before else self.opening_rows(name)
         if existing is None or isinstance(change, Replace):
             return Layout(change.rows.schema.jsonValue(), [folder])
+
         schema = existing.unionByName(change.rows).schema.jsonValue()
         layout = replace(before, schema=schema) if before else Layout(schema, extends_opening=True)
-        if isinstance(change, Append):
-            return replace(layout, folders=[*layout.folders, folder])
-        return replace(layout, patches=[*layout.patches, folder], key=list(change.key))
-
-    def _rows(self, name: str, layout: Layout) -> DataFrame:
-        schema = StructType.fromJson(layout.schema)
+        if isinstance(change, Upsert):
+            return replace(layout, patches=[*layout.patches, folder], key=list(change.key))
+        appends = [*layout.appends, folder]
+        if len(appends) <= MAX_APPENDS:
+            return replace(layout, appends=appends)
+        return replace(layout, folders=[*layout.folders, self._save(name, self._scan(layout, appends))], appends=[])
+
+    def _replace_partitions(self, name: str, change: ReplacePartitions, before: Layout | None) -> Layout:
+        folder = self._save(name, change.rows.hint("rebalance", change.column), partitionBy=change.column)
+        entries = Location(self.spark, f"{self.folder}/{folder}").names()
+        fresh = [entry for entry in entries if entry.startswith(f"{change.column}=")]
+        kept = [part for part in before.folders if basename(part) not in fresh] if before else []
+        folders = [*kept, *(f"{folder}/{part}" for part in fresh)]
+        return Layout(change.rows.schema.jsonValue(), folders, partitioned=True)
+
+    def _save(self, name: str, rows: DataFrame, **options: str) -> str:
+        folder = self.new_folder(name)
+        rows.write.parquet(f"{self.folder}/{folder}", **options)
+        return folder
 
-        def scan(folders: Sequence[str], **options: str) -> DataFrame:
-            return self.spark.read.schema(schema).options(**options).parquet(*self._addresses(folders))
+    def _scan(self, layout: Layout, folders: Iterable[str], **options: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(layout.schema)).options(**options)
+        return reader.parquet(*self._addresses(folders))
 
-        if layout.partitioned:
+    def _rows(self, name: str, layout: Layout) -> DataFrame:
+        if layout.partitioned and layout.folders:
             writes = groupby(layout.folders, dirname)
-            parts = [scan(list(folders), basePath=f"{self.folder}/{base}") for base, folders in writes]
+            parts = [self._scan(layout, folders, basePath=f"{self.folder}/{base}") for base, folders in writes]
         else:
-            parts = [scan(layout.folders)] if layout.folders else []
+            parts = [self._scan(layout, [*layout.folders, *layout.appends])]
         if layout.extends_opening:
             parts.append(self.opening_rows(name))
-        rows = reduce(DataFrame.unionByName, parts) if parts else scan([])
+        rows = stack(parts)
         if layout.patches:
-            rows = _patched(rows, [scan([patch]) for patch in layout.patches], list(layout.key))
-        return rows.select(schema.names)
+            rows = _patched(rows, [self._scan(layout, [patch]) for patch in layout.patches], list(layout.key))
+        return rows.select(StructType.fromJson(layout.schema).names)
 
-    def _addresses(self, folders: Sequence[str]) -> list[str]:
+    def _addresses(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.folder}/{folder}" for folder in folders]
 
     def _listing(self, number: int) -> Location:
@@ -199,16 +219,11 @@ class Store:
         return Version(**{**saved, "tables": {name: Layout(**layout) for name, layout in saved["tables"].items()}})
 
 
-def _needs_rewrite(layout: Layout, patches: int) -> bool:
-    scattered = len(layout.folders) > MAX_FOLDERS and not layout.partitioned
-    return layout.extends_opening or len(layout.patches) > patches or scattered
-
-
 def _patched(rows: DataFrame, patches: list[DataFrame], key: list[str]) -> DataFrame:
     """The rows with each key's newest patch in their place. A patch holds a key at most once."""
     newest = patches[0]
     if len(patches) > 1:
-        stacked = reduce(DataFrame.unionByName, [p.withColumn("_patch", F.lit(n)) for n, p in enumerate(patches)])
+        stacked = stack(patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches))
         recency = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_patch")))
         newest = stacked.withColumn("_patch", recency).where(F.col("_patch") == 1).drop("_patch")
     return rows.join(newest, key, "left_anti").unionByName(newest)

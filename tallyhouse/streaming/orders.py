@@ -12,7 +12,7 @@ from tallyhouse.model import ORDER_FEED, SPOT_ORDERS
 from tallyhouse.operators.matching import match_on_arrival
 from tallyhouse.plans.ledger.admission import decide_orders, freeze_funds
 from tallyhouse.plans.loading.intake import Intake
-from tallyhouse.plans.terms import resting_orders
+from tallyhouse.plans.terms import resting_orders, traded_orders
 from tallyhouse.sources.books import Books
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Append, Changes, Replace
@@ -39,7 +39,7 @@ def stream_matching(spark: SparkSession, source: str, output: str | None = None,
     The books start empty, and a batch is taken by ``order_id``. Returns the trades.
     """
     job = StreamJob(spark, "matching", source, output, pace)
-    return job.run(job.unique_rows(SPOT_ORDERS), _match).table(LIVE_MATCHES)
+    return job.run(job.rows(SPOT_ORDERS), _match).table(LIVE_MATCHES)
 
 
 def _admit(batch: DataFrame, books: Books) -> Changes:
@@ -50,6 +50,10 @@ def _admit(batch: DataFrame, books: Books) -> Changes:
 
 
 def _match(batch: DataFrame, books: Books) -> Changes:
-    arrivals = resting_orders(books.replacing({SPOT_ORDERS.name: batch}))
-    trades, waiting = match_on_arrival(arrivals, books.find(WAITING_ORDERS))
+    """An order that has come before is either waiting or matched, so redeliveries need no state of their own."""
+    orders, waiting = batch.dropDuplicates([SPOT_ORDERS.key]), books.find(WAITING_ORDERS)
+    if waiting is not None:
+        for seen in (waiting, traded_orders(books.table(LIVE_MATCHES))):
+            orders = orders.join(seen, SPOT_ORDERS.key, "left_anti")
+    trades, waiting = match_on_arrival(resting_orders(books.replacing({SPOT_ORDERS.name: orders})), waiting)
     return {LIVE_MATCHES: Append(trades), WAITING_ORDERS: Replace(waiting)}

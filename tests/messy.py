@@ -127,4 +127,6 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "transfer_feed": redelivered([transfer_arrival(n) for n in dice.ids(200)]),
         "status_feed": redelivered([status_arrival(n) for n in dice.ids(100)]),
     }
+    for name in ("transfers", "spot_orders", "trades"):
+        tables[name].append((2**41, *tables[name][-1][1:]))
     return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plain_sql import with_terms
-from tallyhouse.plans.audits.networks import frozen_client_exposure, shared_wallet_clusters
+from tallyhouse.plans.audits.networks import double_sign_ups, frozen_client_exposure, shared_wallet_clusters
 from tallyhouse.plans.models.fills import order_fill_model, score_order_fills
 from tallyhouse.plans.models.segments import trader_segments
 from tallyhouse.plans.reports import activity
@@ -44,6 +44,15 @@ def test_wallet_clusters(spark, folder):
     assert_same_rows(shared_wallet_clusters(spark, folder), [(n, lowest, sizes[lowest]) for n, lowest in clusters.items()])
 
 
+def test_double_sign_ups_chain_through_passports_and_phones(spark, tmp_path):
+    # The phone and passport numbers are made up.
+    documents = [("+1", "AB", "1"), (None, " ab", "1 "), ("+ 1", "C", "2"), ("+2", "C", "2"), ("+3", "A", "B1")]
+    documents += [("", "", "7"), ("", "", "7"), (None, "D", "3"), (None, "D", "3")]
+    traders = [(n, "", "", phone, "", "", series, number) for n, (phone, series, number) in enumerate(documents)]
+    expected = [(0, 0, 4), (1, 0, 4), (2, 0, 4), (3, 0, 4), (7, 7, 2), (8, 7, 2)]
+    assert_same_rows(double_sign_ups(spark, write_books(tmp_path, traders=traders)), expected)
+
+
 def test_exposure_to_frozen_clients(spark, folder):
     frozen = [client for (client,) in ask(folder, "SELECT client_id FROM current_client_statuses WHERE frozen_flg")]
     nearest = distances(ask(folder, "SELECT buyer_id, seller_id FROM counterparties"), frozen)
