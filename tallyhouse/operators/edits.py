@@ -1,34 +1,13 @@
-"""Inserting, updating and deleting rows, as transformations from one state of a table to the next."""
+"""Updating and deleting rows, as transformations from one state of a table to the next."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.ordered import position, running_sum, with_ordered
-
-
-def highest_key(table: DataFrame, key: str) -> Column:
-    """The table's highest key, 0 if it is empty, as a scalar subquery."""
-    return table.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-
-
-def with_new_keys(
-    rows: DataFrame, table: DataFrame, key: str, order: Sequence[Column | str], only: Column | None = None
-) -> DataFrame:
-    """Number the rows in ``key``, in the given order and without gaps, on from the table's highest key.
-
-    Rows for which ``only`` is false get null and use up no number.
-    """
-    if only is None:
-        numbered = with_ordered(rows, [], order, **{key: position()})
-    else:
-        numbered = with_ordered(rows, [], order, **{key: running_sum(only.cast("int"))})
-        numbered = numbered.withColumn(key, F.when(only, F.col(key)))
-    return numbered.withColumn(key, highest_key(table, key) + F.col(key))
 
 
 def update_where(table: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

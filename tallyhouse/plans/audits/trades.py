@@ -23,12 +23,14 @@ def trade_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
             "right_type": F.col("order_type_code") == F.when(F.col("as_buyer"), BUY).otherwise(SELL),
         }
     )
-    columns = ["reused", "right_type", "account_currency_id", "order_currency_id", "order_amt", "price_rate", "order_dttm"]
+    columns = ["reused", "right_type", "account_currency_id", "order_currency_id"]
+    columns += ["order_amt", "price_rate", "order_dttm"]
     buy, sell = ({name: F.col(f"{side}_{name}") for name in columns} for side in ("buy", "sell"))
 
     complete = buy["order_dttm"].isNotNull() & sell["order_dttm"].isNotNull()
     mirrored = buy["order_currency_id"] == sell["account_currency_id"]
     mirrored &= sell["order_currency_id"] == buy["account_currency_id"]
+    both_placed = F.greatest(buy["order_dttm"], sell["order_dttm"])
     problem = explode_where(
         [
             (~complete, "missing_order"),
@@ -37,7 +39,7 @@ def trade_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
             (complete & ~F.coalesce(mirrored, F.lit(False)), "wrong_pair"),
             (buy["order_amt"] != sell["order_amt"], "unequal_amount"),
             (buy["price_rate"] < sell["price_rate"], "not_crossing"),
-            (complete & (F.col("transaction_dttm") < F.greatest(buy["order_dttm"], sell["order_dttm"])), "before_order"),
+            (complete & (F.col("transaction_dttm") < both_placed), "before_order"),
         ]
     )
     return rejoin_sides(sides, columns).select("transaction_id", problem.alias("problem"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import ACCOUNTS, FEE_RATES, MISSING, STORED_TABLES, Table
 from tallyhouse.operators.constraints import rejected_keys
-from tallyhouse.operators.edits import delete_where, highest_key, update_where, with_use
+from tallyhouse.operators.edits import delete_where, update_where, with_use
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.keys import highest_key
 from tallyhouse.sources.books import Books, Ledger, Source
 from tallyhouse.sources.store import Changes, Replace
 

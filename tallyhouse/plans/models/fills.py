@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment, on_days, seconds_between
@@ -25,11 +25,14 @@ from tallyhouse.sources.store import Store
 FILL_MODEL = "fill_model"
 
 _PAIR = ["base", "quote"]
+_BOOK = ["order_amt", *_PAIR]
+# A lot size is usual if more than this share of a pair's orders have had it.
+_USUAL_LOT_SHARE = 0.005
 # The going price of a pair is taken over this many of its latest hours with orders.
 _PRICE_HOURS = 6
 # Relative price differences around which the model can respond.
 _PRICE_SCALES = (0.003, 0.01, 0.03, 0.1)
-_FEATURE_COUNT = 2 * len(_PRICE_SCALES) + 6
+_FEATURE_COUNT = 2 * len(_PRICE_SCALES) + 5
 
 
 def order_fill_model(
@@ -58,23 +61,24 @@ def order_fill_model(
 def score_order_fills(spark: SparkSession, source: Source, output: str, *, day: str = REPORT_DAY) -> DataFrame:
     """Score the admitted orders of ``day`` with the model that ``order_fill_model`` last saved in ``output``."""
     books, store = open_books(spark, source), Store(spark, output)
-    model = LogisticRegressionModel.load(f"{store.folder}/{store.version.marks[FILL_MODEL]}")
+    model = GeneralizedLinearRegressionModel.load(f"{store.folder}/{store.version.marks[FILL_MODEL]}")
     return _score(model, _admitted_orders(books), books, day)
 
 
-def _train(orders: DataFrame) -> LogisticRegressionModel:
+def _train(orders: DataFrame) -> GeneralizedLinearRegressionModel:
+    """Logistic regression by reweighted least squares, which needs only a handful of passes over the orders."""
     examples = orders.select("features", F.col("filled").cast("double").alias("label"))
     # One neutral example of each outcome keeps the fit finite when history has only one kind, or is empty.
     neutral = F.array_repeat(F.lit(0.0), _FEATURE_COUNT)
     examples = examples.union(orders.sparkSession.range(2, numPartitions=1).select(neutral, F.col("id").cast("double")))
-    learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5)
-    return learner.fit(examples.withColumn("features", array_to_vector("features")))
+    learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2, predictionCol="fill_probability")
+    return learner.fit(materialize(examples).withColumn("features", array_to_vector("features")))
 
 
-def _score(model: LogisticRegressionModel, admitted: DataFrame, books: Books, day: str) -> DataFrame:
+def _score(model: GeneralizedLinearRegressionModel, admitted: DataFrame, books: Books, day: str) -> DataFrame:
     orders = _with_outcome(admitted.where(on_days("order_dttm", [day])), books.trades)
     scored = model.transform(orders.withColumn("features", array_to_vector("features")))
-    return scored.select("order_id", "filled", vector_to_array("probability")[1].alias("fill_probability"))
+    return scored.select("order_id", "filled", "fill_probability")
 
 
 def _with_outcome(orders: DataFrame, trades: DataFrame) -> DataFrame:
@@ -88,40 +92,41 @@ def _admitted_orders(books: Books) -> DataFrame:
     hour = F.floor(seconds_between(moment("1970-01-01"), F.col("order_dttm")) / 3600).cast("long")
     orders = with_owner(books.spot_orders, books, "left")
     orders = orders.withColumns({"base": base, "quote": quote, "hour": hour, "log_price": F.log("price_rate")})
-    market = materialize(orders.groupBy(*_PAIR, "order_amt", "hour").agg(F.count("*").alias("orders")))
     admitted = orders.join(ever_in_status(books, ACTIVE), "order_id", "left_semi")
-    for name, by in (("same_book", [*_PAIR, "order_amt"]), ("same_lot", ["order_amt"]), ("same_pair", _PAIR)):
-        admitted = lookup(admitted, _earlier_orders(market, by, name), [*by, "hour"], "left")
-    admitted = lookup(admitted, _going_prices(orders), [*_PAIR, "hour"], "left")
+    admitted = lookup(admitted, _earlier_in_book(orders), [*_BOOK, "hour"], "left")
+    admitted = lookup(admitted, materialize(_earlier_in_pair(orders)), [*_PAIR, "hour"], "left")
     return admitted.select("order_id", "order_dttm", _features().alias("features"))
 
 
-def _earlier_orders(market: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Per group and hour, its orders in all earlier hours. A group has at most one row per hour."""
-    earlier = Window.partitionBy(*by).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hourly = market.groupBy(*by, "hour").agg(F.sum("orders").alias("orders"))
-    return hourly.select(*by, "hour", F.sum("orders").over(earlier).alias(name))
+def _earlier_hours(by: Sequence[str], reach: int = Window.unboundedPreceding) -> WindowSpec:
+    """A window over hourly totals, so no group has more rows than the calendar has hours."""
+    return Window.partitionBy(*by).orderBy("hour").rowsBetween(reach, -1)
 
 
-def _going_prices(orders: DataFrame) -> DataFrame:
-    """Per pair and hour, the median of the median log prices of its latest earlier hours, which typos don't move."""
-    latest = Window.partitionBy(*_PAIR).orderBy("hour").rowsBetween(-_PRICE_HOURS, -1)
-    hourly = orders.groupBy(*_PAIR, "hour").agg(F.percentile_approx("log_price", 0.5, 100).alias("median"))
-    return hourly.select(*_PAIR, "hour", F.percentile("median", 0.5).over(latest).alias("going_log_price"))
+def _earlier_in_book(orders: DataFrame) -> DataFrame:
+    hourly = orders.groupBy(*_BOOK, "hour").count()
+    return hourly.select(*_BOOK, "hour", F.sum("count").over(_earlier_hours(_BOOK)).alias("same_book")).dropna()
+
+
+def _earlier_in_pair(orders: DataFrame) -> DataFrame:
+    """The going price is a median of hourly medians, which mistyped prices don't move."""
+    median = F.percentile_approx("log_price", 0.5, 100).alias("median")
+    hourly = orders.groupBy(*_PAIR, "hour").agg(F.count("*").alias("count"), median)
+    going_price = F.percentile("median", 0.5).over(_earlier_hours(_PAIR, -_PRICE_HOURS)).alias("going_log_price")
+    return hourly.select(*_PAIR, "hour", F.sum("count").over(_earlier_hours(_PAIR)).alias("same_pair"), going_price)
 
 
 def _features() -> Column:
     generosity = (F.col("log_price") - F.col("going_log_price")) * F.when(is_buy(), 1).otherwise(-1)
-    same_book, same_lot, same_pair = (F.coalesce(name, F.lit(0)) for name in ("same_book", "same_lot", "same_pair"))
-    usual_lot = (same_lot > 2).cast("double")
+    share_of_pair = F.coalesce(F.col("same_book") / F.col("same_pair"), F.lit(0.0))
+    usual_lot = (share_of_pair > _USUAL_LOT_SHARE).cast("double")
     price_terms = [F.tanh(generosity / scale) for scale in _PRICE_SCALES]
     terms = [
         *price_terms,
         *(term * usual_lot for term in price_terms),
         usual_lot,
-        (same_book > 0).cast("double"),
-        F.sqrt(same_book / (same_pair + 1)),
-        F.sqrt(same_book / (same_lot + 1)),
+        (share_of_pair > 0).cast("double"),
+        F.sqrt(share_of_pair),
         is_buy().cast("double"),
         (F.col("base").isNull() | F.col("quote").isNull()).cast("double"),
     ]

@@ -43,7 +43,8 @@ def _activity(books: Books) -> DataFrame:
     orders = orders.agg(F.count("*").alias("order_count"), F.count("traded").alias("traded_count"))
     code = F.col("operation_code")
     transfers = books.transfers.groupBy("account_id").agg(
-        F.count_if(code == REPLENISHMENT).alias("deposit_count"), F.count_if(code == WITHDRAWAL).alias("withdrawal_count")
+        F.count_if(code == REPLENISHMENT).alias("deposit_count"),
+        F.count_if(code == WITHDRAWAL).alias("withdrawal_count"),
     )
     accounts = owners(books).join(orders, "account_id", "left").join(transfers, "account_id", "left")
     clients = accounts.groupBy("client_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -50,7 +50,8 @@ def daily_currency_flows(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     by_day = Window.partitionBy("currency_cd").orderBy("flow_date")
-    return daily.withColumn("cumulative_net_amt", total(F.sum(wide("deposited_amt") - wide("withdrawn_amt")).over(by_day)))
+    net_inflow = wide("deposited_amt") - wide("withdrawn_amt")
+    return daily.withColumn("cumulative_net_amt", total(F.sum(net_inflow).over(by_day)))
 
 
 def account_statement(spark: SparkSession, source: Source) -> DataFrame:

@@ -34,7 +34,8 @@ def trader_pnl(spark: SparkSession, source: Source, *, codes: Sequence[str] = MA
     """
     books = open_books(spark, source)
     in_order = ["currency_cd", "account_id"]
-    return _named(pivot_by_position(_account_profits(books), "client_id", in_order, "profit", sorted(codes)), books, codes)
+    profits = pivot_by_position(_account_profits(books), "client_id", in_order, "profit", sorted(codes))
+    return _named(profits, books, codes)
 
 
 def trader_pnl_by_code(spark: SparkSession, source: Source, *, codes: Sequence[str] = MAIN_CURRENCIES) -> DataFrame:
@@ -117,7 +118,8 @@ def _accounts_in_good_standing(books: Books, how: str) -> DataFrame:
 
 
 def _account_profits(books: Books) -> DataFrame:
-    accounts = with_currency(_accounts_in_good_standing(books, "inner"), books, "currency_id", currency_cd="currency_cd")
+    accounts = _accounts_in_good_standing(books, "inner")
+    accounts = with_currency(accounts, books, "currency_id", currency_cd="currency_cd")
     return accounts.withColumn("profit", wide("balance_amt") - F.col("net_amt"))
 
 
@@ -128,6 +130,7 @@ def _named(profits: DataFrame, books: Books, codes: Sequence[str]) -> DataFrame:
 
 def _price_list(books: Books, bids: DataFrame, quote: str, of_quote: Column, of_others: Column) -> DataFrame:
     """A ``price`` per ``currency_id``, from at most one row of ``bids`` each."""
-    priced = books.currencies.join(bids.drop("currency_cd"), F.col("currency_id") == F.col("account_currency_id"), "left")
+    by_currency = bids.drop("currency_cd").withColumnRenamed("account_currency_id", "currency_id")
+    priced = books.currencies.join(by_currency, "currency_id", "left")
     price = F.when(F.col("currency_cd") == quote, of_quote).otherwise(of_others)
     return priced.select("currency_id", price.alias("price"))

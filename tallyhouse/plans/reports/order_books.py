@@ -68,10 +68,11 @@ def hourly_active_orders(
     """
     books = open_books(spark, source)
     stays = lookup(_hours_in_book(books, start, end), books.spot_orders, "order_id")
-    events = [F.struct(F.col(hour).alias("hour"), F.lit(sign).alias("sign")) for hour, sign in (("first", 1), ("beyond", -1))]
+    enters = F.struct(F.col("first").alias("hour"), F.lit(1).alias("sign"))
+    leaves = F.struct(F.col("beyond").alias("hour"), F.lit(-1).alias("sign"))
     changes = (
         with_pair(stays, books)
-        .select(*BOOK_SIDE, "order_amt", F.inline(F.array(*events)))
+        .select(*BOOK_SIDE, "order_amt", F.inline(F.array(enters, leaves)))
         .groupBy(*BOOK_SIDE, "hour")
         .agg(F.sum("sign").alias("orders"), wide(F.sum(F.col("sign") * F.col("order_amt"))).alias("amount"))
     )

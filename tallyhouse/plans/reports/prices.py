@@ -155,7 +155,8 @@ def daily_pair_candles(
 
 def volume_and_range() -> list[Column]:
     """Aggregates over priced trades: ``volume``, ``high`` and ``low``."""
-    return [total(F.sum("order_amt")).alias("volume"), F.max("price_rate").alias("high"), F.min("price_rate").alias("low")]
+    price = F.col("price_rate")
+    return [total(F.sum("order_amt")).alias("volume"), F.max(price).alias("high"), F.min(price).alias("low")]
 
 
 def _standing_bids(books: Books) -> DataFrame:

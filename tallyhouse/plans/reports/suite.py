@@ -49,7 +49,8 @@ def run_report_suite(
             "price_correlation": (correlation, "pearson_corr"),
         }
         store.commit({name: Replace(report) for name, (report, _) in reports.items()})
-    return stack(
-        store.read(name).agg(F.lit(name), F.count("*"), total(F.sum(column))).toDF("report", "row_count", "control_total")
-        for name, (_, column) in reports.items()
-    )
+    return stack(_summary(name, store.read(name), column) for name, (_, column) in reports.items())
+
+
+def _summary(name: str, report: DataFrame, column: str) -> DataFrame:
+    return report.agg(F.lit(name), F.count("*"), total(F.sum(column))).toDF("report", "row_count", "control_total")

@@ -74,7 +74,12 @@ def order_view(spark: SparkSession, source: Source) -> DataFrame:
     """Orders without account and amount. The pair is account currency / order currency for BUY and SELL alike."""
     books = open_books(spark, source)
     return with_pair(books.spot_orders, books).select(
-        "order_id", "order_type_code", pair_name("account_cd", "order_cd"), "price_rate", "order_dttm", "expiration_dttm"
+        "order_id",
+        "order_type_code",
+        pair_name("account_cd", "order_cd"),
+        "price_rate",
+        "order_dttm",
+        "expiration_dttm",
     )
 
 

@@ -201,7 +201,8 @@ def trades_by_settlement(books: Books, *, settled: bool) -> DataFrame:
 def priced_trades(trades: DataFrame, books: Books) -> DataFrame:
     """Trades with the amount and price of their buy order, and a ``trading_pair`` of the two order currencies."""
     orders = with_currency(books.spot_orders, books, "order_currency_id", code="currency_cd")
-    buys = orders.select(F.col("order_id").alias("order_a_id"), F.col("code").alias("buy_cd"), "order_amt", "price_rate")
+    buys = orders.select("order_id", "code", "order_amt", "price_rate")
+    buys = buys.withColumnsRenamed({"order_id": "order_a_id", "code": "buy_cd"})
     sells = orders.select(F.col("order_id").alias("order_b_id"), F.col("code").alias("sell_cd"))
     priced = lookup(lookup(trades, buys, "order_a_id"), sells, "order_b_id")
     return priced.select("*", pair_name("buy_cd", "sell_cd"))

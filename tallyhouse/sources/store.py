@@ -187,17 +187,17 @@ class Store:
         return reader.parquet(*self._addresses(folders))
 
     def _rows(self, name: str, layout: Layout) -> DataFrame:
-        if layout.partitioned and layout.folders:
+        parts = [self.opening_rows(name)] if layout.extends_opening else []
+        if layout.partitioned:
             writes = groupby(layout.folders, dirname)
-            parts = [self._scan(layout, folders, basePath=f"{self.folder}/{base}") for base, folders in writes]
-        else:
-            parts = [self._scan(layout, [*layout.folders, *layout.appends])]
-        if layout.extends_opening:
-            parts.append(self.opening_rows(name))
-        rows = stack(parts)
+            parts += [self._scan(layout, folders, basePath=f"{self.folder}/{base}") for base, folders in writes]
+        elif layout.folders or layout.appends:
+            parts.append(self._scan(layout, [*layout.folders, *layout.appends]))
+        schema = StructType.fromJson(layout.schema)
+        rows = stack(parts) if parts else self.spark.createDataFrame([], schema)
         if layout.patches:
             rows = _patched(rows, [self._scan(layout, [patch]) for patch in layout.patches], list(layout.key))
-        return rows.select(StructType.fromJson(layout.schema).names)
+        return rows.select(schema.names)
 
     def _addresses(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.folder}/{folder}" for folder in folders]

@@ -39,8 +39,9 @@ def _merge(batch: DataFrame, books: Books) -> Changes:
         earlier = lookup(history, added.select("client_id").distinct(), "client_id", "left_semi")
 
     from_feed = F.col("origin") == _FEED
-    reopened = earlier.unionByName(added).withColumns({"valid_to": F.col("sent_valid_to"), "era": from_feed.cast("int")})
-    chained = close_in_turn(reopened, "client_id", ["era", "row_id"], F.when(from_feed, F.col("valid_from")))
+    reopened = earlier.unionByName(added).withColumn("valid_to", F.col("sent_valid_to"))
+    stored_first = reopened.withColumn("era", from_feed.cast("int"))
+    chained = close_in_turn(stored_first, "client_id", ["era", "row_id"], F.when(from_feed, F.col("valid_from")))
     return {LIVE_CLIENT_STATUSES: Upsert(chained.drop("era"), ["origin", "row_id"]), **intake.quarantine()}
 
 

@@ -36,8 +36,7 @@ def stream_pair_stats(spark: SparkSession, source: str, output: str | None = Non
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "hour_dttm")
     )
-    books = job.run(hours, lambda changed, _: {HOURLY_PAIR_STATS: Upsert(changed, ["trading_pair", "hour_dttm"])}, "update")
-    return books.table(HOURLY_PAIR_STATS)
+    return job.run(hours, _upsert_hours, "update").table(HOURLY_PAIR_STATS)
 
 
 def stream_order_book(spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
@@ -63,6 +62,10 @@ def stream_price_ticker(
     return job.run(job.unique_rows(ORDER_FEED), _tick).table(PRICE_TICKER).drop("latest_bids")
 
 
+def _upsert_hours(changed: DataFrame, _: Books) -> Changes:
+    return {HOURLY_PAIR_STATS: Upsert(changed, ["trading_pair", "hour_dttm"])}
+
+
 def _refresh_books(changed: DataFrame, books: Books) -> Changes:
     entering = with_pair(books.spot_orders.join(changed.where("in_book"), "order_id", "left_semi"), books)
     orders = entering.select("order_id", *BOOK_SIDE, "order_amt", "price_rate", "order_dttm")

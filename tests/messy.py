@@ -20,7 +20,8 @@ _BAD_TIMES = [None, "", "31-06-2019", "07-23-2019", "03-07-2019 24:00:00", "03-0
 
 class _Dice(Random):
     def ids(self, count: int) -> list[int]:
-        return sorted(self.sample(range(1, 3 * count), count // 2) + self.sample(range(2**33, 2**40), count - count // 2))
+        small = self.sample(range(1, 3 * count), count // 2)
+        return sorted(small + self.sample(range(2**33, 2**40), count - len(small)))
 
     def link(self, ids: list[int], hot: float = 0.0) -> int | None:
         draw = self.random()
@@ -70,7 +71,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     def transfer_terms() -> tuple:
         code = dice.rarely(["withdrawal", "REPLENISHMENTS"], dice.choice(["REPLENISHMENT", "WITHDRAWAL", "WITHDRAWAL"]))
         wallet = dice.rarely(["", "W0", "w" * 101], f"w{dice.randrange(4000)}")
-        return dice.link(account_ids, hot=0.33), code, dice.rarely([Decimal(0), -dice.amount(2)], dice.amount(3)), wallet
+        account = dice.link(account_ids, hot=0.33)
+        return account, code, dice.rarely([Decimal(0), -dice.amount(2)], dice.amount(3)), wallet
 
     def status_terms() -> tuple:
         return dice.link(clients, hot=0.33), dice.random() < 0.9, dice.random() < 0.12, dice.link(tiers)
@@ -78,11 +80,13 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     def order_arrival(feed_id: int) -> tuple:
         account, side, amount, currency, price = order_terms()
         times = dice.time_text(dice.time()), dice.choice([None, dice.time_text(dice.time())])
-        return feed_id, account, dice.rarely([None], side), dice.number_text(amount), currency, dice.number_text(price), *times
+        side = dice.rarely([None], side)
+        return feed_id, account, side, dice.number_text(amount), currency, dice.number_text(price), *times
 
     def transfer_arrival(feed_id: int) -> tuple:
         account, code, amount, wallet = transfer_terms()
-        return feed_id, account, code, dice.number_text(amount), dice.rarely([None], wallet), dice.time_text(dice.time())
+        amount, wallet = dice.number_text(amount), dice.rarely([None], wallet)
+        return feed_id, account, code, amount, wallet, dice.time_text(dice.time())
 
     def status_arrival(feed_id: int) -> tuple:
         client, verified, frozen, tier = status_terms()
@@ -104,14 +108,15 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     def text() -> str:
         return dice.choice(_TEXTS)
 
+    def trader(client_id: int) -> tuple:
+        names, phone = (text(), text()), dice.choice([None, text()])
+        return client_id, *names, phone, dice.choice(_EMAILS), dice.choice(["XA", "xa"]), text(), text()
+
     def balance() -> Decimal:
         return dice.rarely([Decimal("999.9")], dice.amount(12) if dice.random() < 0.8 else Decimal(0))
 
     tables = {
-        "traders": [
-            (n, text(), text(), dice.choice([None, text()]), dice.choice(_EMAILS), dice.choice(["XA", "xa"]), text(), text())
-            for n in clients
-        ],
+        "traders": [trader(n) for n in clients],
         "currencies": [(n, f"{code} coin", code) for n, code in zip(currencies, ["btc", "ltc", "eth", "bch", "BTC"])],
         "fee_rates": list(zip(tiers, ["LOW", "MID", "PLATINUM", "FREE"], [0.3, 0.145, 0.03755, 0.0])),
         "accounts": [

@@ -133,7 +133,8 @@ class Venue:
         for order_id, order in sorted(self.orders.items()):
             pair = (self.accounts.get(order["account_id"], {}).get("currency_id"), order["order_currency_id"])
             side = order["order_type_code"]
-            if self._code(order) == "ACTIVE" and order_id not in traded and None not in pair and side in ("BUY", "SELL"):
+            fits_a_book = None not in pair and side in ("BUY", "SELL")
+            if fits_a_book and self._code(order) == "ACTIVE" and order_id not in traded:
                 orders.append({**order, "pair": pair if side == "BUY" else pair[::-1]})
         return orders
 
@@ -164,8 +165,7 @@ class Venue:
         return trades
 
     def record(self, matches: list[tuple]) -> list[int]:
-        in_time_order = sorted(matches, key=lambda match: (match[-1], match[0]))
-        return [self._insert("trades", match[0], match[1], match[-1]) for match in in_time_order]
+        return [self._insert("trades", match[0], match[1], match[-1]) for match in sorted(matches)]
 
     def settle(self, transaction_ids: list[int] | None = None) -> None:
         statuses = self.tables["order_statuses"].values()
@@ -234,7 +234,8 @@ class Venue:
 
 
 def _priority(order: dict) -> tuple:
-    return order["price_rate"] * (-1 if order["order_type_code"] == "BUY" else 1), order["order_dttm"], order["order_id"]
+    cost = -order["price_rate"] if order["order_type_code"] == "BUY" else order["price_rate"]
+    return cost, order["order_dttm"], order["order_id"]
 
 
 def _cross(buy: dict, sell: dict) -> bool:

@@ -41,7 +41,8 @@ def test_wallet_clusters(spark, folder):
     )
     clusters = components(edges)
     sizes = Counter(clusters.values())
-    assert_same_rows(shared_wallet_clusters(spark, folder), [(n, lowest, sizes[lowest]) for n, lowest in clusters.items()])
+    expected = [(client, lowest, sizes[lowest]) for client, lowest in clusters.items()]
+    assert_same_rows(shared_wallet_clusters(spark, folder), expected)
 
 
 def test_double_sign_ups_chain_through_passports_and_phones(spark, tmp_path):
@@ -98,7 +99,8 @@ def test_busiest_wallets_are_found_within_the_stated_error(spark, sample, monkey
     total = books.transfers.count()
     exact = dict(rows_of(books.transfers.groupBy("external_wallet_no").count().where(F.col("count") >= 0.0005 * total)))
     found = rows_of(approx_busiest_wallets(spark, books))
-    assert {wallet for wallet, rows in exact.items() if rows >= 0.001 * total} <= {row[0] for row in found} <= set(exact)
+    required = {wallet for wallet, rows in exact.items() if rows >= 0.001 * total}
+    assert required <= {wallet for wallet, _, _ in found} <= set(exact)
     assert all(abs(rows - exact[wallet]) < 0.00025 * total and of == total for wallet, rows, of in found)
     assert found
 
@@ -123,7 +125,8 @@ def test_fill_model_does_not_see_the_trades_of_scored_orders(spark, messy, tmp_p
     scored = {row["order_id"] for row in tables["spot_orders"] if row["order_dttm"] >= datetime(2019, 7, 1)}
     tables["trades"] = [row for row in tables["trades"] if not scored & {row["order_a_id"], row["order_b_id"]}]
     with_trades, without = (
-        dict(rows_of(order_fill_model(spark, folder).drop("filled"))) for folder in (messy, write_books(tmp_path, **tables))
+        dict(rows_of(order_fill_model(spark, folder).drop("filled")))
+        for folder in (messy, write_books(tmp_path, **tables))
     )
     assert with_trades == pytest.approx(without, abs=1e-9)
 

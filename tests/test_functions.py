@@ -30,7 +30,8 @@ TIMES = {
     "31-12-9999 23:59:59.4": "9999-12-31 23:59:59",
 }
 NO_TIMES = [
-    *("", " ", "29-02-2019", "07-23-2019", "0-1-2019", "1-1-0000", "1-1-19", "003-07-2019", "12019-07-03", "03/07/2019"),
+    *("", " ", "29-02-2019", "07-23-2019", "0-1-2019", "1-1-0000"),
+    *("1-1-19", "003-07-2019", "12019-07-03", "03/07/2019"),
     *("3-7-2019 24:00:00", "3-7-2019 1:60:00", "3-7-2019 1:1:60", "3-7-2019 1:1", "3-7-2019  1:1:1", "3-7-2019 1:1:1."),
     *("3-7-2019 1:1:1.1234567", "2019-07-03T01:01:01", "2019-07-03 01:01:01Z", "3-7-2019\n", "\t3-7-2019", "٣-7-2019"),
     "31-12-9999 23:59:59.5",
@@ -62,7 +63,8 @@ def test_numbers_agree_with_exact_decimals(spark):
     mantissas = ["", ".", "0", "0.000", ".5", "3.", "007", "1.2.3", "1,5", "1 0", "NaN", "Infinity", "1d", "0x1", "١"]
     mantissas += ["999.9999999999994", "999.9999999999995", "0.0000000000005", "0.00000000000049", "1.5" + "0" * 60]
     mantissas += ["0.0123456789014" + "9" * 50, "7" * 50, "0" * 50 + "1", "0." + "0" * 49 + "25", "1" + "0" * 50]
-    exponents = ["", "e0", "E+2", "e3", "e-04", "e-12", "e-13", "e29", "e50", "e-50", "e-0000000000002", "e-9999", "e", "\n"]
+    exponents = ["", "e0", "E+2", "e3", "e-04", "e-12", "e-13", "e29", "e50", "e-50"]
+    exponents += ["e-0000000000002", "e-9999", "e", "\n"]
     texts = ["".join(parts) for parts in combinations(["", "-", " +", "--"], mantissas, exponents, ["", " "])]
 
     def reading(text):

@@ -143,7 +143,8 @@ def test_closing_day_after_day_takes_only_the_new_feed_rows(spark, messy, output
 
     venue = closed_venue(first_day)
     accounts_then = venue.rows("accounts")
-    later = [[row for row in Venue(messy).valid(n) if row["feed_id"] >= 2**33] for n in ("statuses", "transfers", "orders")]
+    arrivals = map(Venue(messy).valid, ("statuses", "transfers", "orders"))
+    later = [[row for row in rows if row["feed_id"] >= 2**33] for rows in arrivals]
     venue.close(*later)
     assert_same_rows(close_books(spark, messy, output), venue.positions())
     assert_same_rows(yesterday.accounts, accounts_then)

@@ -38,9 +38,21 @@ def test_clean_books_load_unchanged(spark, sample, output):
 def test_rejected_rows_are_quarantined_and_take_their_children_along(spark, tmp_path, output):
     source = write_books(
         tmp_path / "source",
-        traders=[trader(1, "𝒜" * 50), trader(2, "x" * 51), trader(3), trader(3, "C"), trader(None), trader(4, email=None)],
+        traders=[
+            trader(1, "𝒜" * 50),
+            trader(2, "x" * 51),
+            trader(3),
+            trader(3, "C"),
+            trader(None),
+            trader(4, email=None),
+        ],
         currencies=[(1, "coin", "btc")],
-        accounts=[(1, 1, "", 1, "0", "0"), (2, 2, "", 1, "0", "0"), (3, None, "", 1, "1", "0"), (4, 1, "", 1, "-1", "0")],
+        accounts=[
+            (1, 1, "", 1, "0", "0"),
+            (2, 2, "", 1, "0", "0"),
+            (3, None, "", 1, "1", "0"),
+            (4, 1, "", 1, "-1", "0"),
+        ],
         spot_orders=[
             (1, 1, "BUY", "1", 1, "1", DAY, None),
             (2, 2, "BUY", "1", 1, "1", DAY, None),
@@ -106,7 +118,11 @@ def test_a_tier_that_breaks_a_rule_is_not_inserted(spark, messy, output):
 
 @pytest.mark.parametrize(
     ("account", "reason"),
-    [((1, 1, "", None, "0", "0"), "duplicate_key"), ((2, 9, "", None, "0", "0"), "orphan"), ((None, 1, "", None, "0", "0"), "missing")],
+    [
+        ((1, 1, "", None, "0", "0"), "duplicate_key"),
+        ((2, 9, "", None, "0", "0"), "orphan"),
+        ((None, 1, "", None, "0", "0"), "missing"),
+    ],
 )
 def test_inserted_rows_must_have_free_keys_and_known_parents(spark, tmp_path, account, reason):
     books = open_books(spark, write_books(tmp_path / "old", traders=[trader(1)], accounts=[(1, 1, "", None, "0", "0")]))

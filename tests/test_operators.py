@@ -12,12 +12,21 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import WIDE
-from tallyhouse.operators import funds, slices
-from tallyhouse.operators.edits import delete_where, update_where, with_new_keys
+from tallyhouse.operators import funds, keys, slices
+from tallyhouse.operators.edits import delete_where, update_where
 from tallyhouse.operators.funds import debit_in_order
 from tallyhouse.operators.graph import connected_components, nearest_sources
 from tallyhouse.operators.history import History
-from tallyhouse.operators.ordered import first_rows, group_sum, last_before, position, previous, running_sum, with_ordered
+from tallyhouse.operators.keys import with_new_keys
+from tallyhouse.operators.ordered import (
+    first_rows,
+    group_sum,
+    last_before,
+    position,
+    previous,
+    running_sum,
+    with_ordered,
+)
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.series import pearson, smoothed_prices
 from tallyhouse.operators.slices import IN_LONG_GROUP, SLICE, cut_into_slices
@@ -38,7 +47,8 @@ def skewed_rows(spark, count):
     group = F.when(number % 3 == 0, 0).when(number % 6 != 1, 1 + number % (count // 10))
     amount = (F.xxhash64(number) % 10**15 * F.lit(Decimal("1e-12"))).cast("decimal(15,12)")
     rare = F.when(number % 97 == 0, number)
-    return spark.range(count).select(number * number - 10**6, group, amount, rare).toDF("turn", "group", "amount", "rare")
+    turn = number * number - 10**6
+    return spark.range(count).select(turn, group, amount, rare).toDF("turn", "group", "amount", "rare")
 
 
 @pytest.mark.parametrize("by", [["group"], []])
@@ -91,11 +101,15 @@ def test_first_rows_refuses_a_count_that_spark_would_not_prune_early(spark):
         first_rows(spark.range(3), [], ["id"], 10**6, "place")
 
 
-def test_new_keys_continue_the_table_without_gaps(spark, tiny_slices):
-    rows, table = spark.range(100).toDF("turn"), spark.range(2**40, 2**40 + 1).toDF("key")
-    every_other = with_new_keys(rows, table, "key", ["turn"], only=F.col("turn") % 2 == 1)
-    assert_same_rows(every_other, [(n, 2**40 + (n + 1) // 2 if n % 2 else None) for n in range(100)])
-    assert_same_rows(with_new_keys(rows, table.limit(0), "key", ["turn"]), [(n, n + 1) for n in range(100)])
+@pytest.mark.parametrize("max_blocks", [1000, 3])
+def test_new_keys_continue_the_table_without_gaps(spark, tiny_slices, monkeypatch, max_blocks):
+    monkeypatch.setattr(keys, "MAX_BLOCKS", max_blocks)
+    turns = [-(2**63), *range(-20, 80), 2**63 - 1]
+    rows, table = frame(spark, "turn long", zip(turns)), frame(spark, "key long", [(2**40,)])
+    odd_keys = dict(zip((turn for turn in turns if turn % 2), range(2**40 + 1, 2**41)))
+    every_other = with_new_keys(rows, table, "key", ["turn"], only=F.col("turn") % 2 != 0)
+    assert_same_rows(every_other, [(turn, odd_keys.get(turn)) for turn in turns])
+    assert_same_rows(with_new_keys(rows, table.limit(0), "key", ["turn"]), zip(turns, range(1, 200)))
 
 
 def test_a_null_condition_neither_updates_nor_deletes(spark):
@@ -138,7 +152,8 @@ def test_covering_statuses_equal_a_range_join(spark, configure, short_history):
     times = [datetime(1, 1, 1), datetime(1969, 12, 31), OPEN]
     times += [datetime(2019, 7, 1) + timedelta(microseconds=random.randrange(10**n)) for n in range(13) for _ in "ab"]
     owners = [None, 1, 1, 1, 1, 1, 2, 3, 4, 5, 6, 7]
-    statuses = [(n, random.choice(owners), random.choice([None, 1, 2]), *random.choices(times, k=2)) for n in range(200)]
+    tiers = [None, 1, 2]
+    statuses = [(n, random.choice(owners), random.choice(tiers), *random.choices(times, k=2)) for n in range(200)]
     facts = [(n, random.choice([*owners, 8]), random.choice(times)) for n in range(200)]
 
     def covering(owner, at):

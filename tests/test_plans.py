@@ -32,8 +32,8 @@ def final_plan(capsys, configure):
 def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, final_plan, how):
     configure(EVERYTHING_IS_LARGE)
     number = F.col("id")
-    facts = spark.range(90_000, numPartitions=8).select(F.when(number % 3 == 0, 0).otherwise(number), F.xxhash64(number))
-    facts = facts.toDF("key", "payload")
+    key = F.when(number % 3 == 0, 0).otherwise(number)
+    facts = spark.range(90_000, numPartitions=8).select(key.alias("key"), F.xxhash64(number).alias("payload"))
     grouped = spark.range(5000).groupBy((number % 1000).alias("key")).count()
     assert "skew=true" not in final_plan(facts.join(grouped, "key", how))
     assert "skew=true" in final_plan(lookup(facts, grouped, "key", how))

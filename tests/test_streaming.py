@@ -69,7 +69,7 @@ def decisions(folder):
         ("stream_price_ticker", "order_feed"),
     ],
 )
-def test_order_free_stream_survives_late_rows_stops_and_replays(spark, messy, tmp_path, output, monkeypatch, name, table):
+def test_stream_survives_late_rows_stops_and_replays(spark, messy, tmp_path, output, monkeypatch, name, table):
     source, deliveries = in_thirds(messy, tmp_path, table, in_order=False)
     result = run_with_stops(spark, all_jobs()[name], source, output, table, deliveries, monkeypatch)
     assert_matches_sql(result, messy, plain_sql()[name])
@@ -161,7 +161,9 @@ def test_live_venue_equals_closing_the_books_once_per_cycle(spark, messy, output
 
     for later in (False, True):
         venue.close(
-            half("status_feed", "statuses", later), half("transfer_feed", "transfers", later), half("order_feed", "orders", later)
+            half("status_feed", "statuses", later),
+            half("transfer_feed", "transfers", later),
+            half("order_feed", "orders", later),
         )
     assert_same_rows(stream_live_venue(spark, messy, output), venue.positions())
     assert_same_rows(stream_live_venue(spark, messy, output), venue.positions())
