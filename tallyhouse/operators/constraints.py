@@ -24,6 +24,7 @@ from tallyhouse.model import (
     Table,
 )
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.keys import repeated_keys
 
 Parents = Callable[[str], DataFrame]
 
@@ -84,10 +85,9 @@ def rejected_keys(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
     narrow = keyed.select(table.key, *(link.name for link in table.links), own_reason)
     linked, link_rules = _follow_links(narrow, table, parents)
     judged = linked.select(table.key, F.coalesce("reason", _first_reason(link_rules, (ORPHAN,))).alias("reason"))
-    repeated = keyed.groupBy(table.key).count().where(F.col("count") > 1)
     reason = F.when(F.col("count").isNotNull(), DUPLICATE_KEY).otherwise(F.col("reason")).alias("reason")
     broken = judged.where(F.col("reason").isNotNull()).groupBy(table.key).agg(F.min("reason").alias("reason"))
-    return broken.join(repeated, table.key, "full").select(table.key, reason)
+    return broken.join(repeated_keys(keyed, table.key), table.key, "full").select(table.key, reason)
 
 
 def explode_where(candidates: Iterable[tuple[Column, Column | str]]) -> Column:

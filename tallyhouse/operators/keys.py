@@ -1,4 +1,4 @@
-"""Giving new rows consecutive keys without sorting them in one place."""
+"""Bigint keys: finding repeated ones, and giving new rows consecutive ones without sorting them in one place."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running_sum, with_ordered
 from tallyhouse.session import WINDOW_SLICE_ROWS
+from tallyhouse.sources.scratch import materialize
 
 # The most blocks of ids whose row counts are collected and broadcast.
 MAX_BLOCKS = 65_536
@@ -21,6 +23,19 @@ def highest_key(table: DataFrame, key: str) -> Column:
     return table.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
 
 
+def repeated_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """The values of ``key``, which is never null, that occur more than once ``within`` a group, with their ``count``.
+
+    Keys are mostly consecutive, so each run of 64 is first folded into the bits of one number. Only the
+    runs that have more rows than bits are then counted key by key.
+    """
+    runs = rows.select(*within, key, F.shiftright(key, 6).alias("_run"))
+    distinct_keys = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int(`{key}` & 63))")))
+    folded = runs.groupBy("_run", *within).agg((F.count("*") > distinct_keys).alias("_repeats"))
+    suspects = lookup(runs, materialize(folded.where("_repeats")), ["_run", *within], "left_semi")
+    return suspects.groupBy(*within, key).count().where(F.col("count") > 1)
+
+
 def with_new_keys(
     rows: DataFrame, table: DataFrame, key: str, order: Sequence[str], only: Column | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ The rows are shuffled once. What is carried over has at most two rows per cut, a
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -125,7 +126,7 @@ def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
     """
     setting = "spark.sql.optimizer.windowGroupLimitThreshold"
     if count > int(rows.sparkSession.conf.get(setting)):
-        raise ValueError(f"raise {setting} to keep {count} rows per group")
+        warnings.warn(f"whole groups will be shuffled unless {setting} is raised to {count}", stacklevel=2)
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col(place) <= count)
 

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import ACCOUNTS, TABLES, Feed
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.keys import repeated_keys
 from tallyhouse.plans.loading.intake import deliveries
 from tallyhouse.sources.books import Source, open_books
 
-# Every table's key, and the convention that a client has one account per currency.
-_UNIQUE_KEYS = [*((table, [table.key]) for table in TABLES.values()), (ACCOUNTS, ["client_id", "currency_id"])]
 _LINKS = [(table, link) for table in TABLES.values() for link in table.links]
 _PARENTS = sorted({link.parent for _, link in _LINKS})
 
@@ -25,17 +24,16 @@ def duplicate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Key values that occur more than once: primary keys, redelivered feed rows, and double accounts of a client."""
     books = open_books(spark, source)
     keys = stack(
-        books.table(table.name).dropna(subset=key).select(F.lit(n), key[0], key[-1]).toDF("check", "first", "last")
-        for n, (table, key) in enumerate(_UNIQUE_KEYS)
+        books.table(table.name).select(F.lit(n).alias("check"), F.col(table.key).alias("key")).dropna()
+        for n, table in enumerate(TABLES.values())
     )
-    is_pair = _per_check(len(key) > 1 for _, key in _UNIQUE_KEYS)
-    repeated = keys.groupBy("check", "first", "last").count().where(F.col("count") > 1)
-    return repeated.select(
-        _per_check(table.name for table, _ in _UNIQUE_KEYS).alias("table_name"),
-        _per_check(",".join(key) for _, key in _UNIQUE_KEYS).alias("key_columns"),
-        F.concat_ws(",", "first", F.when(is_pair, F.col("last"))).alias("key_value"),
-        F.col("count").alias("copies"),
+    repeats = repeated_keys(keys, "key", ["check"]).select(
+        _per_check(TABLES), _per_check(table.key for table in TABLES.values()), F.col("key").cast("string"), "count"
     )
+    pair = ["client_id", "currency_id"]
+    doubles = books.accounts.dropna(subset=pair).groupBy(pair).count().where(F.col("count") > 1)
+    doubles = doubles.select(F.lit(ACCOUNTS.name), F.lit(",".join(pair)), F.concat_ws(",", *pair), "count")
+    return stack(found.toDF("table_name", "key_columns", "key_value", "copies") for found in (repeats, doubles))
 
 
 def foreign_key_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,8 +11,10 @@ from tallyhouse.functions.times import on_days
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.terms import (
     order_history,
+    owners,
     rejoin_sides,
     sides_with_orders,
+    with_codes,
     with_current_tier,
     with_pair,
     with_sibling,
@@ -41,7 +43,8 @@ def order_details(spark: SparkSession, source: Source, output: str | None = None
     """Write each order with its owner, pair, sibling account, current fee rate and current status."""
     books = open_books(spark, source)
     orders = books.spot_orders.join(order_history(books).current("order_status_code"), "order_id", "left")
-    details = with_current_tier(with_sibling(with_pair(orders, books, "left"), books), books).select(
+    orders = lookup(orders, with_current_tier(owners(books), books), "account_id", "left")
+    details = with_codes(with_sibling(orders, books), books, "left").select(
         "order_id",
         "client_id",
         "base_cd",

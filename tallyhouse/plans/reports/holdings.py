@@ -55,13 +55,12 @@ def trader_leaderboard(
     accounts = lookup(_accounts_in_good_standing(books, "left"), prices, "currency_id")
     profit = wide("balance_amt") + wide("frozen_balance_amt") - or_zero("net_amt")
     totals = accounts.groupBy("client_id").agg(
-        total(F.sum(valued_at(profit, "price"))).alias("profit_btc"), F.count("*").alias("priced_accounts")
-    )
-    leaders = totals.orderBy(F.desc("profit_btc"), "client_id").limit(places)
-    ranking = F.sort_array(F.collect_list(F.struct((-F.col("profit_btc")).alias("loss"), *leaders.columns)))
-    return leaders.select(F.posexplode(ranking)).select(
-        "col.client_id", (F.col("pos") + 1).alias("place"), "col.profit_btc", "col.priced_accounts"
+        total(F.sum(valued_at(profit, "price"))).alias("profit"), F.count("*").alias("priced_accounts")
     )
+    leaders = totals.orderBy(F.desc("profit"), "client_id").limit(places)
+    ranking = F.sort_array(F.collect_list(F.struct((-F.col("profit")).alias("loss"), *leaders.columns)))
+    placed = leaders.select(F.posexplode(ranking)).select((F.col("pos") + 1).alias("place"), "col.*")
+    return placed.select("client_id", "place", F.col("profit").alias(f"profit_{quote}"), "priced_accounts")
 
 
 def client_portfolio(spark: SparkSession, source: Source, *, quote: str = VALUATION_CURRENCY) -> DataFrame:

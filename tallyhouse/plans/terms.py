@@ -100,8 +100,13 @@ def base_and_quote(of_account: str, of_order: str) -> tuple[Column, Column]:
 
 
 def with_pair(orders: DataFrame, books: Books, how: str = "inner") -> DataFrame:
-    """``with_owner``, and the codes ``account_cd`` and ``order_cd``, oriented as ``base_cd`` and ``quote_cd``."""
-    orders = with_currency(with_owner(orders, books, how), books, "account_currency_id", how, account_cd="currency_cd")
+    """``with_owner`` and ``with_codes``."""
+    return with_codes(with_owner(orders, books, how), books, how)
+
+
+def with_codes(orders: DataFrame, books: Books, how: str = "inner") -> DataFrame:
+    """Add the currency codes ``account_cd`` and ``order_cd``, and the same oriented as ``base_cd`` and ``quote_cd``."""
+    orders = with_currency(orders, books, "account_currency_id", how, account_cd="currency_cd")
     orders = with_currency(orders, books, "order_currency_id", how, order_cd="currency_cd")
     base, quote = base_and_quote("account_cd", "order_cd")
     return orders.withColumns({"base_cd": base, "quote_cd": quote})

@@ -34,7 +34,7 @@ class Setting:
 # Rows of one group that a window sees at a time.
 WINDOW_SLICE_ROWS = Setting("spark.tallyhouse.windowSliceRows", 131_072)
 # Rows of one client or order book that a task decides one after the other.
-SEQUENCE_SLICE_ROWS = Setting("spark.tallyhouse.sequenceSliceRows", 1_048_576)
+SEQUENCE_SLICE_ROWS = Setting("spark.tallyhouse.sequenceSliceRows", 524_288)
 # The longest status history that is searched as an array rather than joined by time.
 SHORT_HISTORY_ROWS = Setting("spark.tallyhouse.shortHistoryRows", 64)
 

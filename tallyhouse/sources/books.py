@@ -33,6 +33,12 @@ class Books:
         """The same books with some tables swapped, such as a feed for one batch of it."""
         return Books(lambda name: tables[name] if name in tables else self.find(name))
 
+    def register(self) -> None:
+        """Make the stored tables, unmasked, available to SQL in their session under their own names."""
+        for table in STORED_TABLES:
+            if (rows := self.find(table.name)) is not None:
+                rows.createOrReplaceTempView(table.name)
+
     traders = _table("traders")
     currencies = _table("currencies")
     fee_rates = _table("fee_rates")

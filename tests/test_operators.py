@@ -1,6 +1,6 @@
 """The building blocks against brute force, with groups cut into many slices."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import pairwise
@@ -17,7 +17,7 @@ from tallyhouse.operators.edits import delete_where, update_where
 from tallyhouse.operators.funds import debit_in_order
 from tallyhouse.operators.graph import connected_components, nearest_sources
 from tallyhouse.operators.history import History
-from tallyhouse.operators.keys import with_new_keys
+from tallyhouse.operators.keys import repeated_keys, with_new_keys
 from tallyhouse.operators.ordered import (
     first_rows,
     group_sum,
@@ -96,9 +96,17 @@ def test_slices_grow_when_there_would_be_too_many_cuts(spark, tiny_slices, monke
     assert_same_rows(with_ordered(rows, ["group"], ["turn"], place=position()), plain)
 
 
-def test_first_rows_refuses_a_count_that_spark_would_not_prune_early(spark):
-    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
-        first_rows(spark.range(3), [], ["id"], 10**6, "place")
+def test_first_rows_warns_of_a_count_that_spark_would_not_prune_early(spark):
+    with pytest.warns(UserWarning, match="windowGroupLimitThreshold"):
+        assert_same_rows(first_rows(spark.range(2), [], ["id"], 10**6, "place"), [(0, 1), (1, 2)])
+
+
+def test_repeated_keys_equal_counting(spark):
+    random = Random(2)
+    ids = [*range(-300, 300), *random.choices(range(-300, 300), k=8), 63, 64, -1, *[2**63 - 1, -(2**63)] * 3, 2**40]
+    rows = [(group, key) for key in ids for group in random.choice(["a", "b", "ab"])]
+    expected = [(*row, copies) for row, copies in Counter(rows).items() if copies > 1]
+    assert_same_rows(repeated_keys(frame(spark, "group string, key long", rows), "key", ["group"]), expected)
 
 
 @pytest.mark.parametrize("max_blocks", [1000, 3])

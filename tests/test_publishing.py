@@ -7,6 +7,7 @@ from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans.reports.suite import run_report_suite
 from tallyhouse.plans.sharing.publication import attach_views, publish_views
 from tallyhouse.plans.sharing.views import fee_rate_view
+from tallyhouse.sources.books import open_books
 from tallyhouse.sources.store import Store
 from tests.compare import assert_matches_sql, assert_same_rows, query_folder, rows_of
 from tests.tables import read_books, write_books
@@ -31,6 +32,12 @@ def test_published_views_answer_sql_in_any_session(spark, sample, messy, output)
     assert_same_rows(analyst.sql("SELECT mask_text('abcdef'), mask_email(NULL)"), [("ab**ef", None)])
 
 
+def test_registered_books_answer_sql(spark, messy):
+    analyst, sql = spark.newSession(), "SELECT * FROM accounts JOIN traders USING (client_id)"
+    open_books(analyst, messy).register()
+    assert analyst.sql(sql).count() == query_folder(messy, sql).num_rows
+
+
 def test_the_report_suite_replaces_its_output_and_sums_what_it_wrote(spark, sample, messy, output):
     run_report_suite(spark, sample("sf0.001"), output)
     summary = run_report_suite(spark, messy, output)
