@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,17 +14,13 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Spark broadcasts ``table`` if it finds it small, and otherwise splits the hot key's partition over
     many tasks. But it only splits a join whose inputs come straight from a shuffle and whose partitioning
-    no later step relies on, which rules out a table that was just grouped by the key. Joining on a
-    computed copy of the key meets both conditions.
+    no later step relies on, which rules out a table that was just grouped by the key, or two joins in a row
+    on one key. Joining on a fresh copy of the key, and dropping that afterwards, meets both conditions.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_found_{key}" for key in keys}
-    same_key = [_copy_of(key) == _copy_of(other) for key, other in renamed.items()]
-    return facts.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
-def _copy_of(column: str) -> Column:
-    return F.greatest(column, column)
+    # The optimizer sees through a plain alias, but not through the greater of a value and itself.
+    copies = {f"_copy_of_{key}": F.greatest(key, key) for key in keys}
+    return facts.withColumns(copies).join(table.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
 
 
 def stack(frames: Iterable[DataFrame], *, fill: bool = False) -> DataFrame:

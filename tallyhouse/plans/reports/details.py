@@ -74,4 +74,4 @@ def trade_details(
         F.to_date("transaction_dttm").alias("trade_date"),
         *(F.col(column).alias(name) for name, column in _TRADE_COLUMNS.items()),
     )
-    return Store(spark, output).write("trade_details", ReplacePartitions(details, "trade_date"))
+    return Store(spark, output).write("trade_details", ReplacePartitions(details, "trade_date", days))

@@ -150,7 +150,7 @@ def daily_pair_candles(
     # Dividing doubles can land a last digit outside the day's range.
     in_range = F.least(F.greatest("vwap", F.col("low").cast("double")), F.col("high").cast("double"))
     candles = candles.withColumn("vwap", F.when(F.col("vwap").isNotNull(), in_range))
-    return Store(spark, output).write("daily_pair_candles", ReplacePartitions(candles, "trade_date"))
+    return Store(spark, output).write("daily_pair_candles", ReplacePartitions(candles, "trade_date", days))
 
 
 def volume_and_range() -> list[Column]:

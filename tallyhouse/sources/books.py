@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import STORED_TABLES, TABLES
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import Changes, Store
 
@@ -62,11 +63,14 @@ def open_books(spark: SparkSession, source: Source) -> Books:
     if isinstance(source, Books):
         return source
     store = Store(spark, source, drafts=False)
-    if store.version.tables:
-        return Books(lambda name: store.read(name) if name in store else None)
 
     def read(name: str) -> DataFrame | None:
-        return spark.read.schema(TABLES[name].schema).parquet(f"{source}/{name}.parquet") if name in TABLES else None
+        if name in store:
+            return store.read(name)
+        files = f"{store.folder}/{name}.parquet"
+        if name in TABLES and Location(spark, files).exists():
+            return spark.read.schema(TABLES[name].schema).parquet(files)
+        return None
 
     return Books(read)
 
@@ -82,7 +86,7 @@ class Ledger(Store):
         self._opening = open_books(spark, source)
 
     def opening_rows(self, name: str) -> DataFrame | None:
-        return self._opening.find(name) if TABLES.get(name) in STORED_TABLES else None
+        return self._opening.find(name)
 
     @property
     def books(self) -> Books:

@@ -53,10 +53,11 @@ class Replace:
 
 @dataclass(frozen=True)
 class ReplacePartitions:
-    """Keep the table in one folder per value of ``column``, and replace those that occur in the rows."""
+    """Keep the table in one folder per value of ``column``. Replace the folders of ``values``, or else all."""
 
     rows: DataFrame
     column: str
+    values: Sequence[str] = ()
 
 
 Change = Append | Upsert | Replace | ReplacePartitions
@@ -173,7 +174,8 @@ class Store:
         folder = self._save(name, change.rows.hint("rebalance", change.column), partitionBy=change.column)
         entries = Location(self.spark, f"{self.folder}/{folder}").names()
         fresh = [entry for entry in entries if entry.startswith(f"{change.column}=")]
-        kept = [part for part in before.folders if basename(part) not in fresh] if before else []
+        replaced = {*fresh, *(f"{change.column}={value}" for value in change.values)}
+        kept = [part for part in before.folders if basename(part) not in replaced] if before and change.values else []
         folders = [*kept, *(f"{folder}/{part}" for part in fresh)]
         return Layout(change.rows.schema.jsonValue(), folders, partitioned=True)
 

@@ -28,17 +28,31 @@ def final_plan(capsys, configure):
     return run
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, final_plan, how):
+@pytest.fixture
+def facts(spark, configure):
+    """Rows of which a third have the key 0."""
     configure(EVERYTHING_IS_LARGE)
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).otherwise(number)
-    facts = spark.range(90_000, numPartitions=8).select(key.alias("key"), F.xxhash64(number).alias("payload"))
-    grouped = spark.range(5000).groupBy((number % 1000).alias("key")).count()
+    return spark.range(90_000, numPartitions=8).select(key.alias("key"), F.xxhash64(number).alias("payload"))
+
+
+@pytest.fixture
+def grouped(spark):
+    return spark.range(5000).groupBy((F.col("id") % 1000).alias("key")).count()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(facts, grouped, final_plan, how):
     assert "skew=true" not in final_plan(facts.join(grouped, "key", how))
     assert "skew=true" in final_plan(lookup(facts, grouped, "key", how))
 
 
+def test_two_lookups_in_a_row_both_split_a_hot_key(facts, grouped, final_plan):
+    twice = lookup(lookup(facts, grouped, "key", "left"), grouped.toDF("key", "again"), "key", "left")
+    assert final_plan(twice).count("skew=true") == 2
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

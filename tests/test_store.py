@@ -73,11 +73,12 @@ def test_appends_are_gathered_without_rewriting_older_rows(spark, output, monkey
     assert_same_rows(store.read("t"), [(key, "") for key in range(5)])
 
 
-def test_partitions_that_are_not_rewritten_stay(spark, output):
+def test_only_the_named_partitions_are_replaced(spark, output):
     store = Store(spark, output)
+    store.write("t", ReplacePartitions(pairs(spark, (1, "a"), (2, "a"), (2, "b"), (3, "a")), "key"))
+    replaced = store.write("t", ReplacePartitions(pairs(spark, (2, "c")), "key", ["2", "3"]))
+    assert_same_rows(replaced, [(1, "a"), (2, "c")])
     assert store.write("t", ReplacePartitions(pairs(spark), "key")).isEmpty()
-    store.write("t", ReplacePartitions(pairs(spark, (1, "a"), (2, "a"), (2, "b")), "key"))
-    assert_same_rows(store.write("t", ReplacePartitions(pairs(spark, (2, "c")), "key")), [(1, "a"), (2, "c")])
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
