@@ -68,9 +68,10 @@ def score_order_fills(spark: SparkSession, source: Source, output: str, *, day:
 def _train(orders: DataFrame) -> GeneralizedLinearRegressionModel:
     """Logistic regression by reweighted least squares, which needs only a handful of passes over the orders."""
     examples = orders.select("features", F.col("filled").cast("double").alias("label"))
-    # One neutral example of each outcome keeps the fit finite when history has only one kind, or is empty.
-    neutral = F.array_repeat(F.lit(0.0), _FEATURE_COUNT)
-    examples = examples.union(orders.sparkSession.range(2, numPartitions=1).select(neutral, F.col("id").cast("double")))
+    # Both outcomes at all zeros and at all ones: the fit then has one exact solution, however uniform history is.
+    number = F.col("id")
+    neutral = F.array_repeat((number > 1).cast("double"), _FEATURE_COUNT), (number % 2).cast("double")
+    examples = examples.union(orders.sparkSession.range(4, numPartitions=1).select(*neutral))
     learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2, predictionCol="fill_probability")
     return learner.fit(materialize(examples).withColumn("features", array_to_vector("features")))
 
