@@ -110,8 +110,11 @@ def _earlier_in_book(orders: DataFrame) -> DataFrame:
 
 
 def _earlier_in_pair(orders: DataFrame) -> DataFrame:
-    """The going price is a median of hourly medians, which mistyped prices don't move."""
-    median = F.percentile_approx("log_price", 0.5, 100).alias("median")
+    """The going price is a median of hourly medians, which mistyped prices don't move.
+
+    Rounding the logarithms leaves few distinct values, so the exact median needs only a small histogram.
+    """
+    median = F.median(F.rint(F.col("log_price") * 1000) / 1000).alias("median")
     hourly = orders.groupBy(*_PAIR, "hour").agg(F.count("*").alias("count"), median)
     going_price = F.percentile("median", 0.5).over(_earlier_hours(_PAIR, -_PRICE_HOURS)).alias("going_log_price")
     return hourly.select(*_PAIR, "hour", F.sum("count").over(_earlier_hours(_PAIR)).alias("same_pair"), going_price)

@@ -24,15 +24,13 @@ def trader_segments(spark: SparkSession, source: Source, *, segments: int = 5, a
     """
     traders = materialize(_activity(open_books(spark, source)))
     points, distinct_points = materialize_counted(traders.groupBy(*_COUNTS).count())
-    if distinct_points < 2:
+    segments = min(segments, distinct_points)
+    if segments < 2:
         return traders.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*(F.log1p(name) for name in _COUNTS)))
     points = points.withColumn("features", features)
-    learners = [
-        KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=100, tol=2e-3)
-        for seed in range(attempts)
-    ]
-    models = side_by_side(spark, lambda learner: learner.fit(points), learners)
+    learner = KMeans(k=segments, initSteps=segments, maxIter=100, tol=2e-3, weightCol="count", predictionCol="segment")
+    models = side_by_side(spark, lambda seed: learner.fit(points, {learner.seed: seed}), range(attempts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(traders.withColumn("features", features)).drop("features")
 

@@ -30,7 +30,7 @@ def stream_admission(spark: SparkSession, source: str, output: str | None = None
     arrives. Returns each order's ``decision`` and its own account's balance after it.
     """
     job = StreamJob(spark, "admission", source, output, pace)
-    return job.run(job.unique_rows(ORDER_FEED), _admit).table(LIVE_DECISIONS)
+    return job.run(job.unique_rows(ORDER_FEED, in_order=True), _admit).table(LIVE_DECISIONS)
 
 
 def stream_matching(spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_matching(spark: SparkSession, source: str, output: str | None = None,
     The books start empty, and a batch is taken by ``order_id``. Returns the trades.
     """
     job = StreamJob(spark, "matching", source, output, pace)
-    return job.run(job.rows(SPOT_ORDERS), _match).table(LIVE_MATCHES)
+    return job.run(job.rows(SPOT_ORDERS, in_order=True), _match).table(LIVE_MATCHES)
 
 
 def _admit(batch: DataFrame, books: Books) -> Changes:

@@ -23,6 +23,8 @@ BatchStep = Callable[[DataFrame, Books], Changes]
 
 # Upserts that a table collects before they are merged into it.
 MAX_PATCHES = 8
+# A backlog is worked off in batches of this size, unless the job needs its rows in order.
+BACKLOG_BATCH_BYTES = 2**38
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -56,17 +58,23 @@ class StreamJob:
         """The output as it stands, over a fresh view of the source's static tables."""
         return Ledger(self.spark, self.source, self.output)
 
-    def rows(self, table: Table) -> DataFrame:
-        """The table's files as a stream, under its declared schema."""
+    def rows(self, table: Table, *, in_order: bool = False) -> DataFrame:
+        """The table's files as a stream, under its declared schema.
+
+        Files need not hold their rows in the order of ids. A job that takes them ``in_order`` therefore gets
+        all files that have arrived as one batch, which it can sort.
+        """
         reader = self.spark.readStream.schema(table.schema)
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        elif not in_order:
+            reader = reader.option("maxBytesPerTrigger", BACKLOG_BATCH_BYTES)
         # As a pattern, the path may name a single file as well as a folder.
         return reader.parquet(f"{self.source}/{{{table.name}}}.parquet")
 
-    def unique_rows(self, table: Table) -> DataFrame:
+    def unique_rows(self, table: Table, *, in_order: bool = False) -> DataFrame:
         """``rows`` without redeliveries."""
-        return self.rows(table).dropDuplicates([table.key])
+        return self.rows(table, in_order=in_order).dropDuplicates([table.key])
 
     def run(self, stream: DataFrame, step: BatchStep, mode: str = "append") -> Books:
         """Commit the changes that ``step`` derives from each batch and the books. Returns the books afterwards."""

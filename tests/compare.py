@@ -42,9 +42,10 @@ def assert_same_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFram
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, sql: str) -> None:
     """The result has the statement's column names, types and rows."""
-    actual, expected = result.toArrow(), query_folder(folder, sql)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = query_folder(folder, sql)
     found, wanted = ([(field.name, field.type) for field in table.schema] for table in (actual, expected))
     assert found == wanted, f"\n{found} is not\n{wanted}"
     assert_same_rows(actual, expected)

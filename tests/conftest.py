@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from tallyhouse.jobs import all_jobs
 from tallyhouse.session import SEQUENCE_SLICE_ROWS, SHORT_HISTORY_ROWS, WINDOW_SLICE_ROWS, build_session
 from tests.messy import messy_tables
 from tests.tables import write_books
 
+# These make a few dozen rows count as a hot key, so that small tables take the paths meant for large ones.
+TINY_SLICES = {WINDOW_SLICE_ROWS.key: 16, SEQUENCE_SLICE_ROWS.key: 16, SHORT_HISTORY_ROWS.key: 3}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -42,8 +48,7 @@ def configure(spark):
 
 @pytest.fixture
 def tiny_slices(configure):
-    """Make a few dozen rows count as a hot key, so that small tables take the paths meant for large ones."""
-    configure({WINDOW_SLICE_ROWS.key: 16, SEQUENCE_SLICE_ROWS.key: 16, SHORT_HISTORY_ROWS.key: 3})
+    configure(TINY_SLICES)
 
 
 @pytest.fixture(scope="session")
@@ -66,6 +71,24 @@ def any_books(request, sample, messy) -> str:
     return messy
 
 
+@pytest.fixture(scope="module")
+def start_job(spark):
+    """Start a job in a session of its own, and give the future of its rows.
+
+    On small tables a job mostly waits for planning, so running several at once shortens the tests a lot.
+    """
+
+    def run(name: str, folder: str, settings: dict) -> pa.Table:
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, str(value))
+        return all_jobs()[name](session, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield lambda name, folder, tiny=False: pool.submit(run, name, folder, TINY_SLICES if tiny else {})
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -153,3 +153,16 @@ def test_segments_are_tight_and_stable(spark, sample, scale):
 def test_equal_traders_share_one_segment(spark, tmp_path):
     source = write_books(tmp_path, traders=[(n, "", "", None, "", "", "", "") for n in range(9)])
     assert_same_rows(trader_segments(spark, source), [(n, 0, 0, 0, 0, 0) for n in range(9)])
+
+
+@pytest.mark.parametrize("kinds", [3, 5])
+def test_each_kind_of_trader_gets_a_segment_when_there_are_few(spark, tmp_path, kinds):
+    deposits = [0] * 30 + [100, 101, 102, 103][: kinds - 1]
+    accounts = [account for account, count in enumerate(deposits) for _ in range(count)]
+    source = write_books(
+        tmp_path,
+        traders=[(n, "", "", None, "", "", "", "") for n in range(len(deposits))],
+        accounts=[(n, n, "", None, "0", "0") for n in range(len(deposits))],
+        transfers=[(n, account, "REPLENISHMENT", "1", "", "2019-07-01") for n, account in enumerate(accounts)],
+    )
+    assert_same_rows(trader_segments(spark, source).select("segment").distinct(), zip(range(kinds)))

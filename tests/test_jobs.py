@@ -25,14 +25,11 @@ FIXED_ROWS = {
 NEED_OTHER_INPUT = {"load_csv", "score_order_fills"}
 
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_books(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", [name for name in all_jobs() if name not in NEED_OTHER_INPUT])
-def test_empty_books(spark, empty, name):
-    assert len(all_jobs()[name](spark, empty).collect()) == FIXED_ROWS.get(name, 0)
+def test_every_job_copes_with_empty_books(start_job, tmp_path):
+    empty = write_books(tmp_path)
+    running = {name: start_job(name, empty) for name in all_jobs() if name not in NEED_OTHER_INPUT}
+    sizes = {name: result.result().num_rows for name, result in running.items()}
+    assert sizes == {name: FIXED_ROWS.get(name, 0) for name in running}
 
 
 def test_every_job_is_documented():

@@ -2,16 +2,31 @@
 
 import pytest
 
-from tallyhouse.jobs import all_jobs
 from tallyhouse.plain_sql import plain_sql
 from tests.compare import assert_matches_sql, query_folder
 
 STATEMENTS = plain_sql()
 
 
+@pytest.fixture(scope="module")
+def folders(sample, messy):
+    return {"sample": sample("sf0.01"), "messy": messy}
+
+
+@pytest.fixture(scope="module")
+def results(request, start_job, folders):
+    """The selected tests' jobs, all started ahead. The messy books are cut into tiny slices."""
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_job_matches_its_sql"]
+    return {
+        (case["name"], case["books"]): start_job(case["name"], folders[case["books"]], tiny=case["books"] == "messy")
+        for case in cases
+    }
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, any_books, name):
-    assert_matches_sql(all_jobs()[name](spark, any_books), any_books, STATEMENTS[name])
+@pytest.mark.parametrize("books", ["sample", "messy"])
+def test_job_matches_its_sql(results, folders, books, name):
+    assert_matches_sql(results[name, books].result(), folders[books], STATEMENTS[name])
 
 
 def test_messy_books_give_every_statement_something_to_say(messy):
