@@ -26,11 +26,15 @@ def invalid_rows(books: Books, feed: Feed) -> DataFrame | None:
 
 
 def unseen_rows(books: Books, feed: Feed, journal: str) -> DataFrame:
-    """The deliveries that are neither in the job's ``journal`` table nor known to be invalid."""
+    """The deliveries that are neither in the job's ``journal`` table nor known to be invalid.
+
+    Those two tables grow for ever, so only their part from the lowest delivered id on is looked at.
+    """
     rows = deliveries(books, feed)
+    could_recur = F.col(feed.key) >= books.table(feed.name).agg(F.min(feed.key)).scalar()
     for seen in (books.find(journal), invalid_rows(books, feed)):
         if seen is not None:
-            rows = rows.join(seen, feed.key, "left_anti")
+            rows = rows.join(seen.where(could_recur), feed.key, "left_anti")
     return rows
 
 

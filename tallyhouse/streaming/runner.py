@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +17,7 @@ from tallyhouse.model import Table
 from tallyhouse.sources.books import Books, Ledger
 from tallyhouse.sources.scratch import materialize, scratch_address, scratch_scope
 from tallyhouse.sources.store import Changes
+from tallyhouse.streaming.reach import within_reach
 
 BatchStep = Callable[[DataFrame, Books], Changes]
 
@@ -31,6 +31,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -53,6 +54,7 @@ class StreamJob:
     def __init__(self, spark: SparkSession, name: str, source: str, output: str | None, pace: Pace):
         self.spark, self.name, self.source, self.pace = spark, name, source, pace
         self.output = output or scratch_address(spark)
+        self._mark = f"{name} batch"
 
     def ledger(self) -> Ledger:
         """The output as it stands, over a fresh view of the source's static tables."""
@@ -77,10 +79,16 @@ class StreamJob:
         return self.rows(table, in_order=in_order).dropDuplicates([table.key])
 
     def run(self, stream: DataFrame, step: BatchStep, mode: str = "append") -> Books:
-        """Commit the changes that ``step`` derives from each batch and the books. Returns the books afterwards."""
+        """Commit the changes that ``step`` derives from each batch and the books. Returns the books afterwards.
+
+        The first batch sets up the job's tables and sees the whole books; later ones see what is within their reach.
+        """
 
         def commit(batch: DataFrame, marks: dict[str, int]) -> None:
-            self.ledger().run(partial(step, batch), marks=marks, patches=MAX_PATCHES)
+            ledger = self.ledger()
+            is_first = self._mark not in ledger.version.marks
+            books = ledger.books if is_first else within_reach(ledger.books, batch)
+            ledger.commit(step(batch, books), marks=marks, patches=MAX_PATCHES)
 
         return self.each_batch(stream, commit, mode)
 
@@ -88,15 +96,14 @@ class StreamJob:
         self, stream: DataFrame, commit: Callable[[DataFrame, dict[str, int]], None], mode: str = "append"
     ) -> Books:
         """Call ``commit`` with each batch that the output lacks, and the marks with which it must be committed."""
-        mark = f"{self.name} batch"
 
         def handle(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
                 # Even a replayed batch must be consumed for Spark to save its state. Reading it back in the
                 # job's own session also restores adaptive execution, which stateful queries switch off.
                 rows = materialize(batch, self.spark)
-                if number > self.ledger().version.marks.get(mark, -1):
-                    commit(rows, {mark: number})
+                if number > self.ledger().version.marks.get(self._mark, -1):
+                    commit(rows, {self._mark: number})
 
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
@@ -106,8 +113,8 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        if mark not in self.ledger().version.marks:
-            commit(self.spark.createDataFrame([], stream.schema), {mark: -1})
+        if self._mark not in self.ledger().version.marks:
+            commit(self.spark.createDataFrame([], stream.schema), {self._mark: -1})
         return self.ledger().books
 
 

@@ -10,14 +10,16 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.jobs import all_jobs
 from tallyhouse.model import TABLES
 from tallyhouse.plain_sql import plain_sql
+from tallyhouse.sources.books import open_books
 from tallyhouse.sources.store import Store
+from tallyhouse.streaming import reach
 from tallyhouse.streaming.accounts import LIVE_BALANCES, stream_balances, stream_masked_transfers
 from tallyhouse.streaming.orders import stream_admission, stream_matching
 from tallyhouse.streaming.runner import Pace
 from tallyhouse.streaming.venue import stream_live_venue
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.row_by_row import Venue
-from tests.tables import OPEN, deliver, read_books, write_books
+from tests.tables import OPEN, deliver, frame, read_books, write_books
 
 
 def in_thirds(messy, tmp_path, table, *, in_order):
@@ -128,6 +130,15 @@ def test_a_running_stream_picks_up_new_files(spark, messy, tmp_path, output):
         assert_matches_sql(running.result(), messy, plain_sql()["stream_balances"])
 
 
+def test_a_small_batch_sees_its_clients_accounts_and_a_large_one_sees_all(spark, tmp_path, monkeypatch):
+    owners = {1: 7, 2: 7, 3: 8, 4: None, 5: None}
+    books = open_books(spark, write_books(tmp_path, accounts=[(*pair, "", 1, "0", "0") for pair in owners.items()]))
+    batch = frame(spark, "account_id long", [(2,), (2,), (4,), (None,)])
+    assert_same_rows(reach.within_reach(books, batch).accounts.select("account_id"), zip([1, 2, 4]))
+    monkeypatch.setattr(reach, "SMALL_BATCH_ROWS", 3)
+    assert reach.within_reach(books, batch) is books
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, messy, tmp_path):
     source, _ = in_thirds(messy, tmp_path, "transfer_feed", in_order=False)
     Path(source, "transfer_feed.parquet").mkdir()
