@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.slices import IN_LONG_GROUP, SAMPLES_PER_SLICE, SLICE, SORT_KEY, cut_into_slices
 from tallyhouse.session import WINDOW_SLICE_ROWS
+from tallyhouse.sources.scratch import materialize
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+_SALTS = 256
 
 
 @dataclass(frozen=True)
@@ -131,6 +134,18 @@ def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
     return numbered.where(F.col(place) <= count)
 
 
+def rows_with_highest(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """All rows that tie for their group's highest ``value``.
+
+    Any number of rows may tie, so they are ranked within salted parts of their group, and only the
+    leaders of the parts are compared with each other.
+    """
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
+    rank = F.rank().over(Window.partitionBy(*by, salt).orderBy(F.desc(value)))
+    leaders = materialize(rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank"))
+    return lookup(leaders, leaders.groupBy(*by).agg(F.max(value).alias(value)), [*by, value], "left_semi")
+
+
 def _carried(name: str) -> str:
     return f"_carried_{name}"
 

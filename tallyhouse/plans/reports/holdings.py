@@ -24,6 +24,7 @@ from tallyhouse.plans.terms import (
     with_currency,
 )
 from tallyhouse.sources.books import Books, Source, open_books
+from tallyhouse.sources.scratch import materialize
 
 
 def trader_pnl(spark: SparkSession, source: Source, *, codes: Sequence[str] = MAIN_CURRENCIES) -> DataFrame:
@@ -128,8 +129,8 @@ def _named(profits: DataFrame, books: Books, codes: Sequence[str]) -> DataFrame:
 
 
 def _price_list(books: Books, bids: DataFrame, quote: str, of_quote: Column, of_others: Column) -> DataFrame:
-    """A ``price`` per ``currency_id``, from at most one row of ``bids`` each."""
+    """A ``price`` per ``currency_id``, from at most one row of ``bids`` each. Once written, Spark sees it is small."""
     by_currency = bids.drop("currency_cd").withColumnRenamed("account_currency_id", "currency_id")
     priced = books.currencies.join(by_currency, "currency_id", "left")
     price = F.when(F.col("currency_cd") == quote, of_quote).otherwise(of_others)
-    return priced.select("currency_id", price.alias("price"))
+    return materialize(priced.select("currency_id", price.alias("price")))

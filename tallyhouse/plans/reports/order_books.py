@@ -12,7 +12,16 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import first_rows, position, running_sum, with_ordered
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.plans.defaults import BOOKS_DATE, PEAK_MIDDLE, TRADING_START, VALUATION_CURRENCY
-from tallyhouse.plans.terms import currently, has_status, is_buy, order_history, per_open_status, trade_sides, with_pair
+from tallyhouse.plans.terms import (
+    currently,
+    has_status,
+    is_buy,
+    order_history,
+    per_open_status,
+    trade_sides,
+    with_currency,
+    with_pair,
+)
 from tallyhouse.sources.books import Books, Source, open_books
 from tallyhouse.sources.scratch import materialize
 
@@ -30,9 +39,11 @@ def order_book(
     The pair's BUY orders name ``bought`` and come from ``paid`` accounts; its SELL orders the other way round.
     """
     books = open_books(spark, source)
-    codes = [bought, paid]
-    orders = with_pair(books.spot_orders, books).where(F.col("account_cd").isin(codes) & F.col("order_cd").isin(codes))
-    of_pair = orders.where((F.col("base_cd") == paid) & (F.col("quote_cd") == bought))
+    orders = with_currency(books.spot_orders, books, "order_currency_id", order_cd="currency_cd")
+    orders = orders.where(F.col("order_cd") == F.when(is_buy(), bought).otherwise(paid))
+    accounts = with_currency(books.accounts, books, "currency_id", account_cd="currency_cd")
+    of_pair = lookup(orders, accounts.where(F.col("account_cd").isin(bought, paid)), "account_id")
+    of_pair = of_pair.where(F.col("account_cd") == F.when(is_buy(), paid).otherwise(bought))
     active = per_open_status(of_pair, books, has_status(ACTIVE))
     return active.select("order_id", "order_type_code", "order_amt", "order_dttm").orderBy(_newest_first()).limit(depth)
 

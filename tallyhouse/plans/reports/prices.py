@@ -11,6 +11,7 @@ from tallyhouse.functions.money import order_value, total
 from tallyhouse.functions.times import moment, on_days
 from tallyhouse.model import DENIED
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import rows_with_highest
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.series import pearson, smoothed_prices
 from tallyhouse.plans.defaults import PEAK_END, PEAK_START, REPORT_DAY, VALUATION_CURRENCY
@@ -19,6 +20,7 @@ from tallyhouse.plans.terms import (
     has_status,
     in_currency,
     is_buy,
+    owners,
     pair_name,
     per_open_status,
     priced_trades,
@@ -34,17 +36,17 @@ QUARTILES = {"percentile25": 0.25, "percentile50": 0.5, "percentile75": 0.75}
 
 def bids_in(books: Books, quote: str) -> DataFrame:
     """BUY orders of any status that price a known account currency, ``currency_cd``, in the currency ``quote``."""
-    bids = with_owner(in_currency(books.spot_orders.where(is_buy()), books, "order_currency_id", quote), books)
-    return with_currency(bids, books, "account_currency_id", currency_cd="currency_cd")
+    bids = in_currency(books.spot_orders.where(is_buy()), books, "order_currency_id", quote)
+    accounts = with_currency(owners(books), books, "account_currency_id", currency_cd="currency_cd")
+    return lookup(bids, accounts, "account_id")
 
 
 def latest_prices(spark: SparkSession, source: Source, *, quote: str = VALUATION_CURRENCY) -> DataFrame:
     """Each currency's latest bid that is not currently DENIED. All bids tied at that time are kept."""
     books = open_books(spark, source)
     bids = currently(bids_in(books, quote), books, ~has_status(DENIED))
-    latest = bids.groupBy("account_currency_id").agg(F.max("order_dttm").alias("order_dttm"))
-    kept = lookup(bids, latest, ["account_currency_id", "order_dttm"], "left_semi")
-    return kept.select("order_id", "currency_cd", "price_rate", "order_dttm")
+    bids = bids.select("order_id", "account_currency_id", "currency_cd", "price_rate", "order_dttm")
+    return rows_with_highest(bids, ["account_currency_id"], "order_dttm").drop("account_currency_id")
 
 
 def price_quartiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import all_jobs
+from tallyhouse.operators import ordered
 from tallyhouse.operators.joins import lookup
 
 EVERYTHING_IS_LARGE = {
@@ -64,7 +65,9 @@ def test_two_lookups_in_a_row_both_split_a_hot_key(facts, grouped, final_plan):
         ("expired_order_funds", "LessThanOrEqual(expiration_dttm,"),
     ],
 )
-def test_filters_reach_the_scan(spark, messy, final_plan, name, pushed):
+def test_filters_reach_the_scan(spark, messy, final_plan, monkeypatch, name, pushed):
+    # Without the intermediate table, the plan shows the scans that lead up to it too.
+    monkeypatch.setattr(ordered, "materialize", lambda rows: rows)
     assert pushed in final_plan(all_jobs()[name](spark, messy))
 
 
