@@ -84,9 +84,9 @@ def rejected_keys(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
     keyed = rows.where(F.col(table.key).isNotNull())
     narrow = keyed.select(table.key, *(link.name for link in table.links), own_reason)
     linked, link_rules = _follow_links(narrow, table, parents)
-    judged = linked.select(table.key, F.coalesce("reason", _first_reason(link_rules, (ORPHAN,))).alias("reason"))
+    checked = linked.select(table.key, F.coalesce("reason", _first_reason(link_rules, (ORPHAN,))).alias("reason"))
     reason = F.when(F.col("count").isNotNull(), DUPLICATE_KEY).otherwise(F.col("reason")).alias("reason")
-    broken = judged.where(F.col("reason").isNotNull()).groupBy(table.key).agg(F.min("reason").alias("reason"))
+    broken = checked.where(F.col("reason").isNotNull()).groupBy(table.key).agg(F.min("reason").alias("reason"))
     return broken.join(repeated_keys(keyed, table.key), table.key, "full").select(table.key, reason)
 
 

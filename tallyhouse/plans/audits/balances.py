@@ -9,6 +9,7 @@ from tallyhouse.functions.money import or_zero, released_funds, required_funds,
 from tallyhouse.functions.times import moment
 from tallyhouse.model import ACTIVE
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.matching import traded_orders
 from tallyhouse.plans.defaults import BOOKS_DATE
 from tallyhouse.plans.movements import (
     FREEZE,
@@ -20,15 +21,7 @@ from tallyhouse.plans.movements import (
     transfer_entries,
     transfers_per_account,
 )
-from tallyhouse.plans.terms import (
-    currently,
-    has_status,
-    sides_with_orders,
-    traded_orders,
-    with_currency,
-    with_owner,
-    with_tier_at,
-)
+from tallyhouse.plans.terms import currently, has_status, sides_with_orders, with_currency, with_owner, with_tier_at
 from tallyhouse.sources.books import Source, open_books
 
 

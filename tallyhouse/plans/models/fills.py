@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import moment, on_days, seconds_between
 from tallyhouse.model import ACTIVE
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.matching import traded_orders
 from tallyhouse.plans.defaults import REPORT_DAY
-from tallyhouse.plans.terms import base_and_quote, ever_in_status, is_buy, traded_orders, with_owner
+from tallyhouse.plans.terms import base_and_quote, ever_in_status, is_buy, with_owner
 from tallyhouse.sources.books import Books, Source, open_books
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import REPLENISHMENT, WITHDRAWAL
-from tallyhouse.plans.terms import owners, traded_orders
+from tallyhouse.operators.matching import traded_orders
+from tallyhouse.plans.terms import owners
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.books import Books, Source, open_books
 from tallyhouse.sources.scratch import materialize, materialize_counted

@@ -15,6 +15,7 @@ from tallyhouse.functions.money import fee_share
 from tallyhouse.model import ACTIVE, BUY, COMPLETED, SELL
 from tallyhouse.operators.history import History
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.matching import traded_orders
 from tallyhouse.sources.books import Books
 
 
@@ -135,11 +136,6 @@ def ever_in_status(books: Books, code: str) -> DataFrame:
     return books.order_statuses.where(has_status(code)).select("order_id").distinct()
 
 
-def traded_orders(trades: DataFrame) -> DataFrame:
-    """The ``order_id`` of the orders on either side of the trades."""
-    return trades.select(F.explode(F.array("order_a_id", "order_b_id")).alias("order_id")).distinct()
-
-
 def resting_orders(books: Books) -> DataFrame:
     """The active orders that have not traded, with the columns that the matching operators need."""
     active = currently(books.spot_orders.where(F.col("order_type_code").isin(BUY, SELL)), books, has_status(ACTIVE))

@@ -18,11 +18,13 @@ from tallyhouse.sources.store import Changes, Replace, Upsert
 from tallyhouse.streaming.runner import Pace, StreamJob
 
 HOURLY_PAIR_STATS = "hourly_pair_stats"
-ORDERS_IN_BOOK = "orders_in_book"
+# Every order that has been in a book, and whether it still is.
+BOOKED_ORDERS = "booked_orders"
 BOOK_SUMMARY = "book_summary"
 PRICE_TICKER = "price_ticker"
 
 _PAIR = ["base_cd", "quote_cd"]
+_ORDER_TERMS = ["order_amt", "price_rate", "order_dttm"]
 _BIDS_IN_AVERAGE = 3
 
 
@@ -67,18 +69,19 @@ def _upsert_hours(changed: DataFrame, _: Books) -> Changes:
 
 
 def _refresh_books(changed: DataFrame, books: Books) -> Changes:
-    entering = with_pair(books.spot_orders.join(changed.where("in_book"), "order_id", "left_semi"), books)
-    orders = entering.select("order_id", *BOOK_SIDE, "order_amt", "price_rate", "order_dttm")
-    if (before := books.find(ORDERS_IN_BOOK)) is not None:
-        orders = orders.unionByName(before.join(changed, "order_id", "left_anti"))
-    orders = materialize(orders)
+    entering = with_pair(books.spot_orders.join(changed.where("in_book"), "order_id"), books)
+    orders = moves = materialize(entering.select("order_id", "in_book", *BOOK_SIDE, *_ORDER_TERMS))
+    if (known := books.find(BOOKED_ORDERS)) is not None:
+        before = known.where("in_book")
+        leaving = before.drop("in_book").join(changed.where(~F.col("in_book")), "order_id")
+        moves, orders = moves.unionByName(leaving), orders.unionByName(before.join(changed, "order_id", "left_anti"))
     summary = orders.groupBy(*BOOK_SIDE).agg(
         F.count("*").alias("order_count"),
         total(F.sum("order_amt")).alias("active_amt"),
         F.when(is_buy(), F.max("price_rate")).otherwise(F.min("price_rate")).alias("best_price"),
         F.max("order_dttm").alias("newest_dttm"),
     )
-    return {ORDERS_IN_BOOK: Replace(orders), BOOK_SUMMARY: Replace(summary)}
+    return {BOOKED_ORDERS: Upsert(moves, ["order_id"]), BOOK_SUMMARY: Replace(summary)}
 
 
 def _tick(batch: DataFrame, books: Books) -> Changes:

@@ -7,20 +7,22 @@ state, which would put a busy client's or book's whole batch into one task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.model import ORDER_FEED, SPOT_ORDERS
-from tallyhouse.operators.matching import match_on_arrival
+from tallyhouse.operators.matching import match_on_arrival, traded_orders
 from tallyhouse.plans.ledger.admission import decide_orders, freeze_funds
 from tallyhouse.plans.loading.intake import Intake
-from tallyhouse.plans.terms import resting_orders, traded_orders
+from tallyhouse.plans.terms import resting_orders
 from tallyhouse.sources.books import Books
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Append, Changes, Replace
+from tallyhouse.sources.store import Append, Changes, Upsert
 from tallyhouse.streaming.runner import Pace, StreamJob
 
 LIVE_DECISIONS = "live_decisions"
 LIVE_MATCHES = "live_matches"
-WAITING_ORDERS = "waiting_orders"
+# Every order that has reached a book, and whether it is still waiting there.
+ARRIVED_ORDERS = "arrived_orders"
 
 
 def stream_admission(spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
@@ -50,10 +52,15 @@ def _admit(batch: DataFrame, books: Books) -> Changes:
 
 
 def _match(batch: DataFrame, books: Books) -> Changes:
-    """An order that has come before is either waiting or matched, so redeliveries need no state of their own."""
-    orders, waiting = batch.dropDuplicates([SPOT_ORDERS.key]), books.find(WAITING_ORDERS)
-    if waiting is not None:
-        for seen in (waiting, traded_orders(books.table(LIVE_MATCHES))):
-            orders = orders.join(seen, SPOT_ORDERS.key, "left_anti")
-    trades, waiting = match_on_arrival(resting_orders(books.replacing({SPOT_ORDERS.name: orders})), waiting)
-    return {LIVE_MATCHES: Append(trades), WAITING_ORDERS: Replace(waiting)}
+    """The table of arrived orders also recognises redeliveries, so these need no state of their own."""
+    orders, waiting = batch.dropDuplicates(["order_id"]), None
+    if (arrived := books.find(ARRIVED_ORDERS)) is not None:
+        recent = arrived.where(F.col("order_id") >= batch.agg(F.min("order_id")).scalar())
+        orders, waiting = orders.join(recent, "order_id", "left_anti"), arrived.where("waiting").drop("waiting")
+    arrivals = materialize(resting_orders(books.replacing({SPOT_ORDERS.name: orders})))
+    trades = match_on_arrival(arrivals, waiting)
+
+    in_book = arrivals if waiting is None else arrivals.unionByName(waiting)
+    filled = in_book.join(traded_orders(trades), "order_id", "left_semi").withColumn("waiting", F.lit(False))
+    joining = arrivals.join(traded_orders(trades), "order_id", "left_anti").withColumn("waiting", F.lit(True))
+    return {LIVE_MATCHES: Append(trades), ARRIVED_ORDERS: Upsert(joining.unionByName(filled), ["order_id"])}

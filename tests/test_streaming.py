@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.jobs import all_jobs
 from tallyhouse.model import TABLES
+from tallyhouse.operators import matching
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.sources.books import open_books
 from tallyhouse.sources.store import Store
@@ -46,7 +47,7 @@ def run_with_stops(spark, job, source, output, table, deliveries, monkeypatch):
         raise RuntimeError("lost before Spark could record the batch")
 
     deliver(source, table, deliveries[1])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
         patch.setattr(Store, "commit", commit_and_die)
         job(spark, source, output)
 
@@ -91,6 +92,11 @@ def test_matching_in_one_batch(spark, any_books):
     assert_same_rows(stream_matching(spark, any_books), Venue(any_books).match_on_arrival())
 
 
+def test_matching_in_waves_too_deep_to_prune_early(spark, messy, tiny_slices, monkeypatch):
+    monkeypatch.setattr(matching, "_FEW_ORDERS", 1)
+    assert_same_rows(stream_matching(spark, messy), Venue(messy).match_on_arrival())
+
+
 def test_matching_keeps_waiting_orders_over_stops_and_replays(spark, messy, tmp_path, output, monkeypatch):
     source, deliveries = in_thirds(messy, tmp_path, "spot_orders", in_order=True)
     result = run_with_stops(spark, stream_matching, source, output, "spot_orders", deliveries, monkeypatch)
