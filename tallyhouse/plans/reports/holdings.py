@@ -19,9 +19,9 @@ from tallyhouse.plans.terms import (
     clients_in_good_standing,
     currently,
     has_status,
-    per_open_status,
     trader_names,
     with_currency,
+    with_open_statuses,
 )
 from tallyhouse.sources.books import Books, Source, open_books
 from tallyhouse.sources.scratch import materialize
@@ -68,12 +68,13 @@ def client_portfolio(spark: SparkSession, source: Source, *, quote: str = VALUAT
     """The value of each client's free balances at the latest bids; null if none of them has a price.
 
     An account counts once for each bid tied at its currency's latest time, so it is valued at their sum.
+    A bid in turn counts once for each of its open statuses other than DENIED.
     """
-    books = open_books(spark, source)
+    books, times = open_books(spark, source), F.col("open_statuses")
     latest = (
-        per_open_status(bids_in(books, quote), books, ~has_status(DENIED))
+        with_open_statuses(bids_in(books, quote), books, ~has_status(DENIED))
         .groupBy("account_currency_id", "order_dttm")
-        .agg(F.count("*").alias("bids"), F.sum("price_rate").alias("prices"))
+        .agg(F.sum(times).alias("bids"), F.sum(times * F.col("price_rate")).alias("prices"))
         .groupBy("account_currency_id")
         .agg(F.max_by("bids", "order_dttm").alias("bids"), F.max_by("prices", "order_dttm").alias("prices"))
     )

@@ -17,9 +17,9 @@ from tallyhouse.plans.terms import (
     has_status,
     is_buy,
     order_history,
-    per_open_status,
     trade_sides,
     with_currency,
+    with_open_statuses,
     with_pair,
 )
 from tallyhouse.sources.books import Books, Source, open_books
@@ -44,8 +44,9 @@ def order_book(
     accounts = with_currency(books.accounts, books, "currency_id", account_cd="currency_cd")
     of_pair = lookup(orders, accounts.where(F.col("account_cd").isin(bought, paid)), "account_id")
     of_pair = of_pair.where(F.col("account_cd") == F.when(is_buy(), paid).otherwise(bought))
-    active = per_open_status(of_pair, books, has_status(ACTIVE))
-    return active.select("order_id", "order_type_code", "order_amt", "order_dttm").orderBy(_newest_first()).limit(depth)
+    newest = with_open_statuses(of_pair, books, has_status(ACTIVE)).orderBy(_newest_first()).limit(depth)
+    places = newest.withColumn("status_no", F.explode(F.sequence(F.lit(1), F.least("open_statuses", F.lit(depth)))))
+    return places.select("order_id", "order_type_code", "order_amt", "order_dttm").orderBy(_newest_first()).limit(depth)
 
 
 def order_books_all_pairs(spark: SparkSession, source: Source, *, depth: int = 10) -> DataFrame:

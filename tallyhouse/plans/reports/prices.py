@@ -20,11 +20,12 @@ from tallyhouse.plans.terms import (
     has_status,
     in_currency,
     is_buy,
+    order_history,
     owners,
     pair_name,
-    per_open_status,
     priced_trades,
     with_currency,
+    with_open_statuses,
     with_owner,
 )
 from tallyhouse.sources.books import Books, Source, open_books
@@ -50,19 +51,24 @@ def latest_prices(spark: SparkSession, source: Source, *, quote: str = VALUATION
 
 
 def price_quartiles(spark: SparkSession, source: Source) -> DataFrame:
-    """The exact lower quartile, median and upper quartile of the bid prices of each trading pair."""
-    frequencies = _standing_bids(open_books(spark, source)).groupBy("trading_pair", "price_rate").count()
+    """The exact lower quartile, median and upper quartile of the bid prices of each trading pair.
+
+    A BUY order counts once for each of its open statuses other than DENIED, whatever its amount.
+    """
+    books = open_books(spark, source)
+    bids = _with_pair_name(with_open_statuses(books.spot_orders.where(is_buy()), books, ~has_status(DENIED)), books)
+    frequencies = bids.groupBy("trading_pair", "price_rate").agg(F.sum("open_statuses").alias("count"))
     return exact_quantiles(materialize(frequencies), ["trading_pair"], "price_rate", QUARTILES)
 
 
 def approx_price_quartiles(spark: SparkSession, source: Source, *, accuracy: int = 10_000) -> DataFrame:
     """``price_quartiles`` from one mergeable sketch per pair. Ranks are off by about ``1 / accuracy`` at most."""
+    books = open_books(spark, source)
+    statuses = order_history(books).open_rows().where(~has_status(DENIED))
+    bids = _with_pair_name(lookup(statuses, books.spot_orders.where(is_buy()), "order_id"), books)
     estimates = F.percentile_approx(F.col("price_rate").cast("double"), list(QUARTILES.values()), accuracy)
-    return (
-        _standing_bids(open_books(spark, source))
-        .groupBy("trading_pair")
-        .agg(F.count("*").alias("order_count"), *(estimates[n].alias(name) for n, name in enumerate(QUARTILES)))
-    )
+    quartiles = [estimates[n].alias(name) for n, name in enumerate(QUARTILES)]
+    return bids.groupBy("trading_pair").agg(F.count("*").alias("order_count"), *quartiles)
 
 
 def price_moving_average(spark: SparkSession, source: Source) -> DataFrame:
@@ -161,12 +167,11 @@ def volume_and_range() -> list[Column]:
     return [total(F.sum("order_amt")).alias("volume"), F.max(price).alias("high"), F.min(price).alias("low")]
 
 
-def _standing_bids(books: Books) -> DataFrame:
-    """The price of each BUY order, once per open status other than DENIED, under its pair of currency names."""
-    bids = with_owner(per_open_status(books.spot_orders.where(is_buy()), books, ~has_status(DENIED)), books)
-    bids = with_currency(bids, books, "account_currency_id", base_nm="currency_nm")
+def _with_pair_name(bids: DataFrame, books: Books) -> DataFrame:
+    """Add the ``trading_pair`` of currency names to the BUY orders for which both are known."""
+    bids = with_currency(with_owner(bids, books), books, "account_currency_id", base_nm="currency_nm")
     bids = with_currency(bids, books, "order_currency_id", quote_nm="currency_nm")
-    return bids.select(pair_name("base_nm", "quote_nm"), "price_rate")
+    return bids.select("*", pair_name("base_nm", "quote_nm"))
 
 
 def _smoothed(bids: DataFrame, by: list[str]) -> DataFrame:

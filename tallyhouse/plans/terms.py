@@ -126,9 +126,10 @@ def currently(orders: DataFrame, books: Books, condition: Column) -> DataFrame:
     return orders.join(order_history(books).currently(condition), "order_id", "left_semi")
 
 
-def per_open_status(orders: DataFrame, books: Books, condition: Column) -> DataFrame:
-    """The orders, once for each open status row of theirs that meets the condition."""
-    return lookup(order_history(books).open_rows().where(condition).select("order_id"), orders, "order_id")
+def with_open_statuses(orders: DataFrame, books: Books, condition: Column) -> DataFrame:
+    """The orders with an open status row that meets the condition, and the number of such ``open_statuses``."""
+    counts = order_history(books).open_rows().where(condition).groupBy("order_id").count()
+    return orders.join(counts.withColumnRenamed("count", "open_statuses"), "order_id")
 
 
 def ever_in_status(books: Books, code: str) -> DataFrame:
