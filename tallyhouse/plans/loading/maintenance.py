@@ -13,17 +13,16 @@ from tallyhouse.operators.edits import delete_where, update_where, with_use
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.keys import highest_key
 from tallyhouse.sources.books import Books, Ledger, Source
-from tallyhouse.sources.store import Changes, Replace
+from tallyhouse.sources.store import Append, Changes, Replace
 
 
 def insert_rows(books: Books, table: Table, rows: DataFrame) -> Changes:
     """Step: add rows to a table. Raises ``ValueError`` if one breaks a rule or takes a key that is in use."""
-    stored = books.table(table.name)
-    rivals = stored.join(rows, table.key, "left_semi").unionByName(rows)
+    rivals = books.table(table.name).join(rows, table.key, "left_semi").unionByName(rows)
     keyless = rows.where(F.col(table.key).isNull()).select(table.key, F.lit(MISSING).alias("reason"))
     if broken := rejected_keys(rivals, table, books.table).unionByName(keyless).first():
         raise ValueError(f"cannot insert into {table.name}: {broken.asDict()}")
-    return {table.name: Replace(stored.unionByName(rows))}
+    return {table.name: Append(rows)}
 
 
 def insert_tier(books: Books, name: str, fee_rate: float) -> Changes:

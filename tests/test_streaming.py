@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tallyhouse.jobs import all_jobs
 from tallyhouse.model import TABLES
 from tallyhouse.operators import matching
 from tallyhouse.plain_sql import plain_sql
+from tallyhouse.plans.ledger.trading import clear_books
 from tallyhouse.sources.books import open_books
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import reach
@@ -169,7 +171,7 @@ def test_no_unmasked_wallet_reaches_the_shared_folder(spark, tmp_path, output, c
     assert not [file for file in Path(output).rglob("*") if file.is_file() and b"secret" in file.read_bytes()]
 
 
-def test_live_venue_equals_closing_the_books_once_per_cycle(spark, messy, output):
+def test_live_venue_equals_closing_the_books_once_per_cycle_despite_a_crash(spark, messy, output, monkeypatch):
     venue, feeds = Venue(messy), read_books(messy)
 
     def half(feed, arrivals, later):
@@ -182,6 +184,17 @@ def test_live_venue_equals_closing_the_books_once_per_cycle(spark, messy, output
             half("transfer_feed", "transfers", later),
             half("order_feed", "orders", later),
         )
+
+    calls = count(1)
+
+    def lost_in_the_second_cycle(books):
+        if next(calls) == 2:
+            raise RuntimeError("lost midway")
+        return clear_books(books)
+
+    monkeypatch.setattr("tallyhouse.streaming.venue.clear_books", lost_in_the_second_cycle)
+    with pytest.raises(StreamingQueryException, match="lost midway"):
+        stream_live_venue(spark, messy, output)
     assert_same_rows(stream_live_venue(spark, messy, output), venue.positions())
     assert_same_rows(stream_live_venue(spark, messy, output), venue.positions())
     assert_same_rows(Store(spark, output).read("order_statuses"), venue.rows("order_statuses"))
