@@ -6,18 +6,37 @@ The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.byte_pairs import decode_bytes, encode_bytes
+from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.fertility import judge_fertility
 from tallyhouse.llm.frames import read_table
+from tallyhouse.llm.near_duplicates import near_duplicate_classes
+from tallyhouse.llm.quality import fit_quality, score_quality
+from tallyhouse.llm.substrings import remove_repeats
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.token_files import read_token_files, write_token_files
+from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
+from tallyhouse.llm.training import Holdout
 from tallyhouse.llm.vocabularies import vocabulary_path
 from tallyhouse.sources.scratch import scratch_address
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+QUALITY_HOLDOUT = Holdout("quality", folds=4, fold=2)
+TOXICITY_HOLDOUT = Holdout("toxic", folds=5, fold=0)
+
+
+def fertility_rules(spark: SparkSession, source: str, vocabularies: str | None = None) -> DataFrame:
+    """Each document's word statistics, and whether it passes the base rules and the bands of two vocabularies."""
+    names = {"pieces": "piece_bpe_32k.model", "bytes": "byte_bpe_50k.json"}
+    files = {label: vocabulary_path(name, vocabularies) for label, name in names.items()}
+    judged = judge_fertility(read_table(spark, source, "documents"), files)
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *judged.drop(*first).columns)
+
 
 def token_counts(spark: SparkSession, source: str, vocabularies: str | None = None, limit: int = 2048) -> DataFrame:
     """The bytes and tokens of each document, and whether it overflows a context of ``limit`` tokens."""
@@ -36,6 +55,18 @@ def byte_pair_round_trip(spark: SparkSession, source: str, vocabularies: str | N
     )
 
 
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class of near duplicates, by shingles of five words and a similarity of 0.8 or more."""
+    return near_duplicate_classes(read_table(spark, source, "documents"))
+
+
+def quality_scores(spark: SparkSession, source: str, threshold: float = 0.7) -> DataFrame:
+    """How likely each document is good, by a model that never saw the labels of the held-out quarter."""
+    docs = read_table(spark, source, "documents")
+    model = fit_quality(docs, QUALITY_HOLDOUT.training_labels(read_table(spark, source, "labels")))
+    return _predictions(score_quality(docs, model), QUALITY_HOLDOUT.is_held_out(), threshold)
+
+
 def token_file_index(
     spark: SparkSession, source: str, output: str | None = None, vocabularies: str | None = None
 ) -> DataFrame:
@@ -48,3 +79,27 @@ def token_file_index(
     write_token_files(docs, vocabulary_path("byte_bpe_50k.json", vocabularies), folder, end_id=0)
     stored = read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_substrings(spark: SparkSession, source: str, min_words: int = 35) -> DataFrame:
+    """How many words of each document lie in a repeated run of ``min_words``, and a digest of the others."""
+    trimmed = remove_repeats(read_table(spark, source, "documents"), min_words)
+    kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document holds a verbatim or edited copy of a benchmark item, and of which."""
+    return find_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, source: str, threshold: float = 0.5) -> DataFrame:
+    """How likely each document is toxic, by a model that never saw the labels of the held-out fifth."""
+    docs = read_table(spark, source, "documents")
+    model = fit_toxicity(docs, TOXICITY_HOLDOUT.training_labels(read_table(spark, source, "labels")))
+    return _predictions(score_toxicity(docs, model), TOXICITY_HOLDOUT.is_held_out(), threshold)
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -56,8 +56,9 @@ def write_token_files(
     rows = docs.select(F.col("doc_id").cast("long"), whole_text()).withColumn("tie", F.xxhash64("text"))
     ordered = rows.orderBy("doc_id", "tie")
     before = Window.orderBy("partition", "part").rowsBetween(Window.unboundedPreceding, -1)
+    write = partial(_write_shards, vocabulary, folder, end_id, shard_tokens)
     with workspace(spark):
-        shards = materialize(ordered.mapInArrow(partial(_write_shards, vocabulary, folder, end_id, shard_tokens), _SHARD))
+        shards = materialize(ordered.mapInArrow(write, _SHARD))
         shards.withColumn("base", F.zeroifnull(F.sum("n_tokens").over(before))).write.parquet(f"{folder}/manifest")
     return _manifest(spark, folder)
 
