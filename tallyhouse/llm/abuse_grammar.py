@@ -124,7 +124,7 @@ class Tokens:
     @staticmethod
     def of(texts: pa.Array) -> Tokens:
         words = Words.of(folded(pc.replace_substring_regex(texts, "[“”„«»]", '"')), _CLAUSE_TOKENS)
-        encoded = excerpts(words.data, words.starts, words.ends).dictionary_encode()
+        encoded = words.spellings().dictionary_encode()
         return Tokens(words, encoded.dictionary, encoded.indices.to_numpy())
 
     def symbols(self) -> np.ndarray:

@@ -37,7 +37,7 @@ def encode_bytes(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN)
     The file has a line per token, with its bytes in Base64 and its rank. Null and empty texts get no ids. Every row
     is encoded on its own, whatever its id and however often it occurs, and nothing is shuffled.
     """
-    encoder = PerWorker(docs.sparkSession, _text_encoder, read_ranks(ranks_file), pattern)
+    encoder = PerWorker(docs.sparkSession, text_encoder, read_ranks(ranks_file), pattern)
 
     def encode(texts: pa.Array) -> pa.Array:
         return lists(*encoder.get().ids(texts))
@@ -113,7 +113,8 @@ class BacktrackingEncoder:
         return parts == ([left, right] if left else [right])
 
 
-def _text_encoder(ranks: dict[bytes, int], pattern: str) -> SegmentEncoder:
+def text_encoder(ranks: dict[bytes, int], pattern: str) -> SegmentEncoder:
+    """Encodes batches of texts, each match of the pattern on its own."""
     encode_piece, matches = BacktrackingEncoder(ranks).encode, regex.compile(pattern).finditer
 
     def encode(segment: str) -> list[int]:

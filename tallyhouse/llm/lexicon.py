@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.abuse_grammar import Symbol, Tokens
 from tallyhouse.llm.batches import flat_map
+from tallyhouse.llm.shingles import Shingles
 
 # A candidate has at least so many uses in toxic texts, and these are at least this share of all its uses.
 _MIN_USES, _MIN_PRECISION, _MAX_CANDIDATES = 4, 0.6, 4096
@@ -26,6 +27,7 @@ _MIN_USES, _MIN_PRECISION, _MAX_CANDIDATES = 4, 0.6, 4096
 _FULL_DENSITY = 0.01
 # What a fully supported entry explains of a text, and the unexplained support that an entry needs.
 _EXPLAINED_SHARE, _MIN_SUPPORT = 0.4, 1.0
+_FAMILY_WORDS = 3
 _COUNTING_BATCH_BYTES = 4 << 20
 
 
@@ -46,7 +48,8 @@ def learn_insults(examples: DataFrame, toxic_share: float) -> dict[str, float]:
     """
     candidates = _candidates(examples, toxic_share)
     supports = partial(_supports, pa.array(list(candidates), pa.string()))
-    found = flat_map(examples.where("label = 1"), supports, "example long, candidate long, uses long, density double")
+    columns = "example long, family long, candidate long, uses long, density double"
+    found = flat_map(examples.where("label = 1"), supports, columns)
     return _choose(candidates, found.toArrow().sort_by([("example", "ascending"), ("candidate", "ascending")]))
 
 
@@ -66,12 +69,14 @@ def _candidates(examples: DataFrame, toxic_share: float) -> dict[str, float]:
 def _choose(candidates: Mapping[str, float], found: pa.Table) -> dict[str, float]:
     """Pick entries one by one for the support they get from toxic texts that earlier picks have not explained.
 
-    This leaves out the many words that are merely rare and happen to be in a toxic text and its near copies.
+    This leaves out the many words that are merely rare and happen to be in a toxic text. Texts of one ``family``, which
+    share a MinHash value and so are likely near copies, have one vote between them.
     """
-    examples, texts = np.unique(found["example"].to_numpy(), return_inverse=True)
+    examples, firsts, texts = np.unique(found["example"].to_numpy(), return_index=True, return_inverse=True)
+    _, families, sizes = np.unique(found["family"].to_numpy()[firsts], return_inverse=True, return_counts=True)
     numbers, uses, densities = (found[name].to_numpy().copy() for name in ("candidate", "uses", "density"))
     entries, margins = list(candidates), 2 * np.array(list(candidates.values())) - 1
-    unexplained, chosen = np.ones(len(examples)), {}
+    unexplained, chosen = 1 / sizes[families], {}
     while entries:
         support = (densities / _FULL_DENSITY).clip(0, 1) * np.log2(1 + uses)
         gains = margins * np.bincount(numbers, support * unexplained[texts], len(entries))
@@ -124,6 +129,7 @@ def _supports(candidates: pa.Array, batch: pa.RecordBatch) -> dict:
     distinct, places, counts = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
     return {
         "example": batch["example"].take(distinct >> 32),
+        "family": Shingles.of(batch["text"], _FAMILY_WORDS).signatures(1).view(np.int64)[distinct >> 32, 0],
         "candidate": distinct & 0xFFFFFFFF,
         "uses": counts,
         "density": np.bincount(places, np.concatenate(densities)).astype(float),

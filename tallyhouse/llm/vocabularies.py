@@ -52,10 +52,13 @@ def vocabulary_bytes(path: str) -> bytes:
 
 def share_vocabulary(spark: SparkSession, path: str) -> PerWorker[Vocabulary]:
     """The vocabulary in a file, for use in tasks. It adds no special tokens and neither truncates nor pads."""
-    loaders = {".json": _from_tokenizers, ".model": _from_sentencepiece}
-    if Path(path).suffix not in loaders:
+    if Path(path).suffix not in (".json", ".model"):
         raise ValueError(f"{path} is neither a .json nor a .model file")
-    return PerWorker(spark, loaders[Path(path).suffix], vocabulary_bytes(path))
+    return PerWorker(spark, load_vocabulary, Path(path).suffix, vocabulary_bytes(path))
+
+
+def load_vocabulary(suffix: str, content: bytes) -> Vocabulary:
+    return _from_tokenizers(content) if suffix == ".json" else _from_sentencepiece(content)
 
 
 def _from_tokenizers(content: bytes) -> Vocabulary:
@@ -70,7 +73,7 @@ def _from_tokenizers(content: bytes) -> Vocabulary:
 
     alone = tokenizer.decode_batch([[token] for token in range(max(tokenizer.get_vocab().values()) + 1)])
     encoder = _first_faithful(encode, SegmentEncoder(encode, BLANKS), SegmentEncoder(encode, b" "))
-    return Vocabulary(encoder, np.array(["�" in text for text in alone]))
+    return Vocabulary(encoder, np.array(["\N{REPLACEMENT CHARACTER}" in text for text in alone]))
 
 
 def _from_sentencepiece(content: bytes) -> Vocabulary:

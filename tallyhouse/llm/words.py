@@ -87,6 +87,11 @@ class Words:
         counts = (self.counts() - length + 1).clip(min=0)
         return ranges(self.offsets[:-1], counts), owners_of(offsets_of(counts))
 
+    def spellings(self) -> pa.Array:
+        """The words as strings."""
+        words_and_gaps = strings(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+
     def hashes(self) -> np.ndarray:
         """64 bits for each word that depend on its bytes alone."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
