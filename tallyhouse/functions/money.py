@@ -52,7 +52,7 @@ def valued_at(amount: Column | str, price: Column | str) -> Column:
 
 def fee_share(fee_rate: Column | str) -> Column:
     """A rate in percent, taken to four decimal places, as an exact fraction of one."""
-    return (_column(fee_rate).cast(DecimalType(7, 4)) / 100).cast(DecimalType(7, 6))
+    return (_column(fee_rate).cast(DecimalType(14, 4)) / 100).cast(DecimalType(16, 6))
 
 
 def _with_fee(amount: Column) -> Column:

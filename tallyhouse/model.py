@@ -17,6 +17,8 @@ from pyspark.sql.types import (
 )
 
 MONEY = DecimalType(15, 12)
+# Postings are never clamped, so an account's two balances are stored in this type once any job has posted to them.
+POSTED_MONEY = DecimalType(38, 12)
 MOMENT = TimestampNTZType()
 
 # Codes of order types, transfer directions and order statuses.
@@ -29,7 +31,7 @@ BOOKED, REJECTED_CHECK = "BOOKED", "REJECTED_CHECK"
 
 # Reasons for keeping a row out of the books.
 MISSING, UNREADABLE, TOO_LONG, CHECK, ORPHAN = "missing", "unreadable", "too_long", "check", "orphan"
-DUPLICATE_KEY = "duplicate_key"
+DUPLICATE_KEY, OUT_OF_RANGE, REFERENCED = "duplicate_key", "out_of_range", "referenced"
 
 
 @dataclass(frozen=True)
@@ -192,6 +194,12 @@ ORDER_FEED = _feed("order_feed", SPOT_ORDERS, (MISSING, UNREADABLE, CHECK, ORPHA
 TRANSFER_FEED = _feed("transfer_feed", TRANSFERS, (MISSING, UNREADABLE, TOO_LONG, CHECK, ORPHAN))
 STATUS_FEED = _feed("status_feed", CLIENT_STATUSES, (MISSING, UNREADABLE, ORPHAN))
 
+# Requests for new clients and accounts. An account's owner is a stored client, or one that a request asks for.
+CLIENT_REQUESTS = Table("client_requests", (_key("request_id"), *TRADERS.fields[1:]))
+ACCOUNT_REQUESTS = Table(
+    "account_requests", (_key("request_id"), _link("client_request_id", CLIENT_REQUESTS), *ACCOUNTS.fields[1:])
+)
+
 # Parents come before their children.
 STORED_TABLES = (
     TRADERS,
@@ -206,3 +214,4 @@ STORED_TABLES = (
 )
 FEEDS = (ORDER_FEED, TRANSFER_FEED, STATUS_FEED)
 TABLES = {table.name: table for table in (*STORED_TABLES, *FEEDS)}
+REQUESTS = {table.name: table for table in (CLIENT_REQUESTS, ACCOUNT_REQUESTS)}

@@ -26,3 +26,10 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 def stack(frames: Iterable[DataFrame], *, fill: bool = False) -> DataFrame:
     """All rows of frames that have the same columns. With ``fill``, the columns that a frame lacks are null."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill), frames)
+
+
+def repeat_rows(rows: DataFrame, count: str, chunk_rows: int = 4096) -> DataFrame:
+    """Each row as often as its positive ``count`` says. The copies of a row are made in chunks, by many tasks."""
+    chunks = rows.withColumn("_left", F.explode(F.sequence(count, F.lit(1), F.lit(-chunk_rows))))
+    copies = F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(chunk_rows))))
+    return chunks.repartition(*chunks.columns).withColumn("_left", copies).drop("_left", count)

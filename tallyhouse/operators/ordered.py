@@ -89,6 +89,16 @@ def last_before(value: Column | str) -> Measure:
     )
 
 
+def highest_before(value: Column | str) -> Measure:
+    """The highest value before this row; null for the group's first."""
+    return Measure(
+        within=lambda window: F.max(value).over(window.rowsBetween(*_BEFORE)),
+        summary=F.max(value),
+        across=lambda highest, slices: F.max(highest).over(slices.rowsBetween(*_BEFORE)),
+        correct=lambda own, carried, _: F.greatest(own, carried),
+    )
+
+
 def previous(column: str, offset: int = 1) -> Measure:
     """The column's value ``offset`` rows earlier."""
     if not 1 <= offset <= SAMPLES_PER_SLICE:

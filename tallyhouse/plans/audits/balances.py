@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, released_funds, required_funds, sum_where, total, wide
 from tallyhouse.functions.times import moment
-from tallyhouse.model import ACTIVE
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.matching import traded_orders
 from tallyhouse.plans.defaults import BOOKS_DATE
 from tallyhouse.plans.movements import (
     FREEZE,
@@ -21,7 +19,7 @@ from tallyhouse.plans.movements import (
     transfer_entries,
     transfers_per_account,
 )
-from tallyhouse.plans.terms import currently, has_status, sides_with_orders, with_currency, with_owner, with_tier_at
+from tallyhouse.plans.terms import expired_orders, sides_with_orders, with_currency, with_owner, with_tier_at
 from tallyhouse.sources.books import Source, open_books
 
 
@@ -140,16 +138,13 @@ def expired_order_funds(spark: SparkSession, source: Source, *, at: str = BOOKS_
     An order placed without a tier is taken to have locked no fee.
     """
     books = open_books(spark, source)
-    expired = currently(books.spot_orders.where(F.col("expiration_dttm") <= moment(at)), books, has_status(ACTIVE))
-    untraded = with_owner(expired.join(traded_orders(books.trades), "order_id", "left_anti"), books)
     locks = (
-        with_tier_at(untraded, books, "order_dttm")
-        .withColumn("fee_share", F.coalesce("fee_share", F.lit(0)))
+        expired_orders(books, moment(at))
         .groupBy("account_id")
         .agg(
             F.count("*").alias("expired_orders"),
             F.min("expiration_dttm").alias("oldest_expiry"),
-            total(F.sum(required_funds())).alias("locked_amt"),
+            total(F.sum("locked_amt")).alias("locked_amt"),
         )
     )
     releasable = F.least("locked_amt", total("frozen_balance_amt")).alias("releasable_amt")

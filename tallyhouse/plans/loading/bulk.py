@@ -15,6 +15,7 @@ from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.books import Books, Source, open_books
 from tallyhouse.sources.delimited import RAW_RECORD, read_csv
+from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.store import Changes, Replace, Store
 
@@ -54,8 +55,8 @@ def load_csv(spark: SparkSession, source: str, output: str | None = None, *, tab
 
 
 def export_accounts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Export the account table, unmasked and in its declared types, and read the export back."""
-    return Store(spark, output).write(ACCOUNTS.name, Replace(open_books(spark, source).accounts))
+    """Export the account table as a plain Parquet folder, unmasked and in its stored types, and read it back."""
+    return Exports(spark, output).write(ACCOUNTS.name, open_books(spark, source).accounts)
 
 
 def _load(rows: DataFrame, table: Table, parents: Parents) -> Changes:

@@ -40,19 +40,20 @@ def unseen_rows(books: Books, feed: Feed, journal: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Intake:
-    """Feed rows that have been checked."""
+    """Feed rows that have been checked, and the invalid ones that another job has already ``set_aside``."""
 
     feed: Feed
     checked: DataFrame
+    set_aside: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, feed: Feed, books: Books) -> Intake:
-        return cls(feed, materialize(check_feed(rows, feed, books.table)))
+        return cls(feed, materialize(check_feed(rows, feed, books.table)), invalid_rows(books, feed))
 
     @classmethod
     def of_unseen(cls, books: Books, feed: Feed, journal: str) -> Intake:
         """A job that commits its valid rows to ``journal`` along with its other changes handles no row twice."""
-        return cls.of(unseen_rows(books, feed, journal), feed, books)
+        return cls(feed, materialize(check_feed(unseen_rows(books, feed, journal), feed, books.table)))
 
     @property
     def valid(self) -> DataFrame:
@@ -62,6 +63,9 @@ class Intake:
     def quarantine(self, refused: DataFrame | None = None) -> Changes:
         """The change that sets aside the invalid rows, and any valid ones in ``refused``, as they were sent."""
         rejected = self.checked.where(F.col("reason").isNotNull())
+        if self.set_aside is not None:
+            recent = self.set_aside.where(F.col(self.feed.key) >= rejected.agg(F.min(self.feed.key)).scalar())
+            rejected = rejected.join(recent, self.feed.key, "left_anti")
         if refused is not None:
             unfunded = self.checked.join(refused, self.feed.key, "left_semi")
             rejected = rejected.unionByName(unfunded.withColumn("reason", F.lit(REJECTED_CHECK)))

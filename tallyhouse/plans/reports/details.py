@@ -21,7 +21,7 @@ from tallyhouse.plans.terms import (
     with_tier_at,
 )
 from tallyhouse.sources.books import Source, open_books
-from tallyhouse.sources.store import Replace, ReplacePartitions, Store
+from tallyhouse.sources.exports import Exports
 
 # The columns of trade_details that come from its two sides.
 _TRADE_COLUMNS = {
@@ -54,7 +54,7 @@ def order_details(spark: SparkSession, source: Source, output: str | None = None
         "fee_rate",
         "order_status_code",
     )
-    return Store(spark, output).write("order_details", Replace(details))
+    return Exports(spark, output).write("order_details", details)
 
 
 def trade_details(
@@ -74,4 +74,4 @@ def trade_details(
         F.to_date("transaction_dttm").alias("trade_date"),
         *(F.col(column).alias(name) for name, column in _TRADE_COLUMNS.items()),
     )
-    return Store(spark, output).write("trade_details", ReplacePartitions(details, "trade_date", days))
+    return Exports(spark, output).write_partitions("trade_details", details, "trade_date", days)

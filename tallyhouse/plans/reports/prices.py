@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import order_value, total
 from tallyhouse.functions.times import moment, on_days
 from tallyhouse.model import DENIED
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, repeat_rows
 from tallyhouse.operators.ordered import rows_with_highest
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.series import pearson, smoothed_prices
@@ -20,7 +20,6 @@ from tallyhouse.plans.terms import (
     has_status,
     in_currency,
     is_buy,
-    order_history,
     owners,
     pair_name,
     priced_trades,
@@ -29,8 +28,8 @@ from tallyhouse.plans.terms import (
     with_owner,
 )
 from tallyhouse.sources.books import Books, Source, open_books
+from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import ReplacePartitions, Store
 
 QUARTILES = {"percentile25": 0.25, "percentile50": 0.5, "percentile75": 0.75}
 
@@ -56,16 +55,14 @@ def price_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     A BUY order counts once for each of its open statuses other than DENIED, whatever its amount.
     """
     books = open_books(spark, source)
-    bids = _with_pair_name(with_open_statuses(books.spot_orders.where(is_buy()), books, ~has_status(DENIED)), books)
-    frequencies = bids.groupBy("trading_pair", "price_rate").agg(F.sum("open_statuses").alias("count"))
+    frequencies = _standing_bids(books).groupBy("trading_pair", "price_rate").agg(F.sum("count").alias("count"))
     return exact_quantiles(materialize(frequencies), ["trading_pair"], "price_rate", QUARTILES)
 
 
 def approx_price_quartiles(spark: SparkSession, source: Source, *, accuracy: int = 10_000) -> DataFrame:
     """``price_quartiles`` from one mergeable sketch per pair. Ranks are off by about ``1 / accuracy`` at most."""
     books = open_books(spark, source)
-    statuses = order_history(books).open_rows().where(~has_status(DENIED))
-    bids = _with_pair_name(lookup(statuses, books.spot_orders.where(is_buy()), "order_id"), books)
+    bids = repeat_rows(_standing_bids(books).select("order_id", "trading_pair", "price_rate", "count"), "count")
     estimates = F.percentile_approx(F.col("price_rate").cast("double"), list(QUARTILES.values()), accuracy)
     quartiles = [estimates[n].alias(name) for n, name in enumerate(QUARTILES)]
     return bids.groupBy("trading_pair").agg(F.count("*").alias("order_count"), *quartiles)
@@ -158,7 +155,7 @@ def daily_pair_candles(
     # Dividing doubles can land a last digit outside the day's range.
     in_range = F.least(F.greatest("vwap", F.col("low").cast("double")), F.col("high").cast("double"))
     candles = candles.withColumn("vwap", F.when(F.col("vwap").isNotNull(), in_range))
-    return Store(spark, output).write("daily_pair_candles", ReplacePartitions(candles, "trade_date", days))
+    return Exports(spark, output).write_partitions("daily_pair_candles", candles, "trade_date", days)
 
 
 def volume_and_range() -> list[Column]:
@@ -167,11 +164,12 @@ def volume_and_range() -> list[Column]:
     return [total(F.sum("order_amt")).alias("volume"), F.max(price).alias("high"), F.min(price).alias("low")]
 
 
-def _with_pair_name(bids: DataFrame, books: Books) -> DataFrame:
-    """Add the ``trading_pair`` of currency names to the BUY orders for which both are known."""
+def _standing_bids(books: Books) -> DataFrame:
+    """BUY orders with their ``trading_pair`` of known currency names and their ``count`` of open, undenied statuses."""
+    bids = with_open_statuses(books.spot_orders.where(is_buy()), books, ~has_status(DENIED))
     bids = with_currency(with_owner(bids, books), books, "account_currency_id", base_nm="currency_nm")
     bids = with_currency(bids, books, "order_currency_id", quote_nm="currency_nm")
-    return bids.select("*", pair_name("base_nm", "quote_nm"))
+    return bids.select("*", pair_name("base_nm", "quote_nm")).withColumnRenamed("open_statuses", "count")
 
 
 def _smoothed(bids: DataFrame, by: list[str]) -> DataFrame:

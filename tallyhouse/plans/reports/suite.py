@@ -15,8 +15,8 @@ from tallyhouse.plans.reports.order_books import order_book
 from tallyhouse.plans.reports.prices import pair_day_stats, price_correlation
 from tallyhouse.plans.reports.revenue import trade_profit
 from tallyhouse.sources.books import Source, open_books
+from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.store import Replace, Store
 
 
 def run_report_suite(
@@ -37,7 +37,7 @@ def run_report_suite(
 
     Returns the row count of each written report, and the sum of one of its columns as a control total.
     """
-    books, store = open_books(spark, source), Store(spark, output)
+    books, exports = open_books(spark, source), Exports(spark, output)
     (profit_start, profit_end), (start, end), (first, second) = profit_window, correlation_window, correlated_codes
     with scratch_scope(spark):
         correlation = price_correlation(spark, books, first=first, second=second, quote=quote, start=start, end=end)
@@ -48,8 +48,8 @@ def run_report_suite(
             "order_book": (order_book(spark, books, bought=book_code, paid=quote), "order_amt"),
             "price_correlation": (correlation, "pearson_corr"),
         }
-        store.commit({name: Replace(report) for name, (report, _) in reports.items()})
-    return stack(_summary(name, store.read(name), column) for name, (_, column) in reports.items())
+        exports.replace({name: report for name, (report, _) in reports.items()})
+    return stack(_summary(name, exports.read(name), column) for name, (_, column) in reports.items())
 
 
 def _summary(name: str, report: DataFrame, column: str) -> DataFrame:

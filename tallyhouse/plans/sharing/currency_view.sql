@@ -1 +1 @@
-SELECT code, name FROM currencies c (id, name, code)
+SELECT currency_cd AS code, currency_nm AS name FROM currencies

@@ -12,8 +12,8 @@ from tallyhouse.plans.reports.prices import price_quartiles
 from tallyhouse.plans.sharing import views
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.books import Source, open_books
+from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.store import Replace, Store
 
 SHARED_VIEWS = (
     views.account_view,
@@ -31,21 +31,21 @@ SHARED_VIEWS = (
 
 
 def publish_views(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the shareable views, one folder each, and register them and the masking functions for SQL.
+    """Write the shareable views, one plain folder each, and register them and the masking functions for SQL.
 
-    Publishing again replaces all views at once. Returns the size of what a reader gets under each name.
+    Publishing again replaces all views. Returns the size of what a reader gets under each name.
     """
-    books, store = open_books(spark, source), Store(spark, output)
+    books, exports = open_books(spark, source), Exports(spark, output)
     with scratch_scope(spark):
-        store.commit(dict(side_by_side(spark, lambda view: (view.__name__, Replace(view(spark, books))), SHARED_VIEWS)))
-    return stack(_size(spark.table(name), name) for name in attach_views(spark, store.folder))
+        exports.replace(dict(side_by_side(spark, lambda view: (view.__name__, view(spark, books)), SHARED_VIEWS)))
+    return stack(_size(spark.table(name), name) for name in attach_views(spark, exports.folder))
 
 
 def attach_views(spark: SparkSession, folder: str) -> list[str]:
     """Register the views published in ``folder`` and the masking functions in a session. Returns the views' names."""
-    store, names = Store(spark, folder, drafts=False), [view.__name__ for view in SHARED_VIEWS]
+    exports, names = Exports(spark, folder), [view.__name__ for view in SHARED_VIEWS]
     for name in names:
-        store.read(name).createOrReplaceTempView(name)
+        exports.read(name).createOrReplaceTempView(name)
     register_masking(spark)
     return names
 

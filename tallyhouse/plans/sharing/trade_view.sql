@@ -1 +1 @@
-SELECT * EXCLUDE (id) FROM trades t (id, buy_order, sell_order)
+SELECT order_a_id AS buy_order, order_b_id AS sell_order, transaction_dttm FROM trades

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import fee_share
+from tallyhouse.functions.money import fee_share, required_funds
 from tallyhouse.model import ACTIVE, BUY, COMPLETED, SELL
 from tallyhouse.operators.history import History
 from tallyhouse.operators.joins import lookup
@@ -137,10 +137,19 @@ def ever_in_status(books: Books, code: str) -> DataFrame:
     return books.order_statuses.where(has_status(code)).select("order_id").distinct()
 
 
-def resting_orders(books: Books) -> DataFrame:
-    """The active orders that have not traded, with the columns that the matching operators need."""
-    active = currently(books.spot_orders.where(F.col("order_type_code").isin(BUY, SELL)), books, has_status(ACTIVE))
-    orders = with_owner(active.join(traded_orders(books.trades), "order_id", "left_anti"), books)
+def untraded_active(orders: DataFrame, books: Books) -> DataFrame:
+    """Those of the orders that are currently ACTIVE and in no trade."""
+    return currently(orders, books, has_status(ACTIVE)).join(traded_orders(books.trades), "order_id", "left_anti")
+
+
+def resting_orders(books: Books, *columns: str) -> DataFrame:
+    """The active orders that have not traded, as ``book_entries``."""
+    orders = untraded_active(books.spot_orders.where(F.col("order_type_code").isin(BUY, SELL)), books)
+    return book_entries(with_owner(orders, books), *columns)
+
+
+def book_entries(orders: DataFrame, *columns: str) -> DataFrame:
+    """The orders that have both currencies, with the columns that the matching operators need and the given ones."""
     base, quote = base_and_quote("account_currency_id", "order_currency_id")
     return orders.where(F.col("account_currency_id").isNotNull() & F.col("order_currency_id").isNotNull()).select(
         "order_id",
@@ -150,9 +159,20 @@ def resting_orders(books: Books) -> DataFrame:
         "order_amt",
         "price_rate",
         "order_dttm",
+        *columns,
     )
 
 
+def expired_orders(books: Books, at: Column) -> DataFrame:
+    """The active, untraded orders that had expired by a time, with the ``locked_amt`` that admission froze for each.
+
+    An order placed without a tier is taken to have locked no fee.
+    """
+    expired = with_owner(untraded_active(books.spot_orders.where(F.col("expiration_dttm") <= at), books), books, "left")
+    tiered = with_tier_at(expired, books, "order_dttm").withColumn("fee_share", F.zeroifnull("fee_share"))
+    return tiered.select(*books.spot_orders.columns, required_funds().alias("locked_amt"))
+
+
 def trade_sides(trades: DataFrame) -> DataFrame:
     """Two rows per trade, each with an ``order_id``. ``as_buyer`` marks ``order_a_id``, whatever that order's type.
 

@@ -6,9 +6,11 @@ from collections.abc import Callable, Mapping
 from copy import copy
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.model import STORED_TABLES, TABLES
+from tallyhouse.functions.times import open_end
+from tallyhouse.model import COMPLETED, DENIED, ORDER_STATUSES, REQUESTS, STORED_TABLES, TABLES
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import Changes, Store
@@ -68,8 +70,8 @@ def open_books(spark: SparkSession, source: Source) -> Books:
         if name in store:
             return store.read(name)
         files = f"{store.folder}/{name}.parquet"
-        if name in TABLES and Location(spark, files).exists():
-            return spark.read.schema(TABLES[name].schema).parquet(files)
+        if (declared := (TABLES | REQUESTS).get(name)) and Location(spark, files).exists():
+            return spark.read.schema(declared.schema).parquet(files)
         return None
 
     return Books(read)
@@ -88,6 +90,12 @@ class Ledger(Store):
     def opening_rows(self, name: str) -> DataFrame | None:
         return self._opening.find(name)
 
+    def final_rows(self, name: str) -> Column | None:
+        """Ended statuses and those of finished orders, which are nearly all of the history."""
+        if name != ORDER_STATUSES.name:
+            return None
+        return ((F.col("valid_to") != open_end()) | F.col("order_status_code").isin(COMPLETED, DENIED)).eqNullSafe(True)
+
     @property
     def books(self) -> Books:
         """The books as of the present version; later commits do not change them."""

@@ -23,6 +23,13 @@ class Location:
         """The entries of this folder, sorted."""
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def move_to(self, address: str) -> None:
+        """Give this file or folder another address, which must be free."""
+        target = Location(self._spark, address)
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self._address} to {address}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

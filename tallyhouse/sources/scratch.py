@@ -6,6 +6,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return Path(_single_machine_folder().name).as_uri()
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -57,14 +63,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and read them back from Parquet, in their own session unless another is given.
 
     This cuts the lineage, lets later steps prune columns, and tells the optimizer their real size.
     """
     spark = session or rows.sparkSession
     address = scratch_address(spark)
-    rows.write.parquet(address)
+    rows.write.parquet(address, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(address)
 
 

@@ -12,11 +12,10 @@ import json
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import groupby
-from posixpath import basename, dirname
+from posixpath import basename
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,23 +50,15 @@ class Replace:
     rows: DataFrame
 
 
-@dataclass(frozen=True)
-class ReplacePartitions:
-    """Keep the table in one folder per value of ``column``. Replace the folders of ``values``, or else all."""
-
-    rows: DataFrame
-    column: str
-    values: Sequence[str] = ()
-
-
-Change = Append | Upsert | Replace | ReplacePartitions
+Change = Append | Upsert | Replace
 Changes = Mapping[str, Change]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table: the rows in ``folders`` and ``appends``, superseded by those in ``patches`` with the same ``key``.
+    """A table: the rows in its ``written`` folders, superseded by those in ``patches`` with the same ``key``.
 
+    The ``archive`` holds rows that are not expected to change again.
     While ``extends_opening`` is set, the table's opening rows belong to it too but have not been copied yet.
     """
 
@@ -76,9 +67,13 @@ class Layout:
     appends: Sequence[str] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
-    partitioned: bool = False
+    archive: Sequence[str] = ()
     extends_opening: bool = False
 
+    @property
+    def written(self) -> list[str]:
+        return [*self.archive, *self.folders, *self.appends]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -113,18 +108,22 @@ class Store:
         layout = self.version.tables[name]
         if layout.patches or layout.extends_opening:
             raise ValueError(f"{name!r} has changes that are not merged yet; commit({{}}) merges them")
-        return self._addresses([*layout.folders, *layout.appends])
+        return self._addresses(layout.written)
 
     def opening_rows(self, name: str) -> DataFrame | None:
         """What a table holds before its first change. A plain store starts with nothing."""
         return None
 
+    def final_rows(self, name: str) -> Column | None:
+        """A condition, never null, for the rows of a table that belong in its archive. A plain store keeps none."""
+        return None
+
     def commit(
         self, changes: Changes, *, marks: Mapping[str, object] | None = None, draft: bool = False, patches: int = 0
     ) -> None:
         """Write the changes and make them the next version.
 
-        A table is rewritten when it has more than ``patches`` unmerged upserts: batch jobs leave plain
+        A table is merged when it has more than ``patches`` unmerged upserts: batch jobs leave plain
         folders, while streams write only what a batch changed. A draft puts off copying opening rows.
         """
         tables = dict(self.version.tables)
@@ -134,7 +133,7 @@ class Store:
 
         def update(name: str) -> Layout:
             layout = self._apply(name, changes[name]) if name in changes else tables[name]
-            return self._apply(name, Replace(self._rows(name, layout))) if needs_rewrite(layout) else layout
+            return self._merge(name, layout) if needs_rewrite(layout) else layout
 
         names = sorted({*changes, *(name for name, layout in tables.items() if needs_rewrite(layout))})
         tables.update(zip(names, side_by_side(self.spark, update, names)))
@@ -154,8 +153,6 @@ class Store:
     def _apply(self, name: str, change: Change) -> Layout:
         """Write the change's rows, and return what the table consists of with them."""
         before = self.version.tables.get(name)
-        if isinstance(change, ReplacePartitions):
-            return self._replace_partitions(name, change, before)
         folder = self._save(name, change.rows)
         existing = self._rows(name, before) if before else self.opening_rows(name)
         if existing is None or isinstance(change, Replace):
@@ -170,36 +167,38 @@ class Store:
             return replace(layout, appends=appends)
         return replace(layout, folders=[*layout.folders, self._save(name, self._scan(layout, appends))], appends=[])
 
-    def _replace_partitions(self, name: str, change: ReplacePartitions, before: Layout | None) -> Layout:
-        folder = self._save(name, change.rows.hint("rebalance", change.column), partitionBy=change.column)
-        entries = Location(self.spark, f"{self.folder}/{folder}").names()
-        fresh = [entry for entry in entries if entry.startswith(f"{change.column}=")]
-        replaced = {*fresh, *(f"{change.column}={value}" for value in change.values)}
-        kept = [part for part in before.folders if basename(part) not in replaced] if before and change.values else []
-        folders = [*kept, *(f"{folder}/{part}" for part in fresh)]
-        return Layout(change.rows.schema.jsonValue(), folders, partitioned=True)
-
-    def _save(self, name: str, rows: DataFrame, **options: str) -> str:
+    def _merge(self, name: str, layout: Layout) -> Layout:
+        """Write a table anew with its patches and opening rows in it, but for the archive that no patch reaches."""
+        if (is_final := self.final_rows(name)) is None:
+            return Layout(layout.schema, [self._save(name, self._rows(name, layout))])
+        patched = self._patched_archive(layout) if layout.archive and layout.patches else []
+        rows = self._rows(name, replace(layout, archive=patched))
+        live, final = side_by_side(self.spark, lambda kind: self._save(name, rows.where(kind)), [~is_final, is_final])
+        return Layout(layout.schema, [live], archive=[*(old for old in layout.archive if old not in patched), final])
+
+    def _patched_archive(self, layout: Layout) -> list[str]:
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("_folder")
+        keys = self._scan(layout, layout.archive).select(*layout.key, folder)
+        patched = keys.join(self._scan(layout, layout.patches), list(layout.key), "left_semi")
+        names = patched.agg(F.collect_set("_folder")).first()[0]
+        return [folder for folder in layout.archive if basename(folder) in names]
+
+    def _save(self, name: str, rows: DataFrame) -> str:
         folder = self.new_folder(name)
-        rows.write.parquet(f"{self.folder}/{folder}", **options)
+        rows.write.parquet(f"{self.folder}/{folder}")
         return folder
 
-    def _scan(self, layout: Layout, folders: Iterable[str], **options: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(layout.schema)).options(**options)
-        return reader.parquet(*self._addresses(folders))
+    def _scan(self, layout: Layout, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(layout.schema)).parquet(*self._addresses(folders))
 
     def _rows(self, name: str, layout: Layout) -> DataFrame:
         parts = [self.opening_rows(name)] if layout.extends_opening else []
-        if layout.partitioned:
-            writes = groupby(layout.folders, dirname)
-            parts += [self._scan(layout, folders, basePath=f"{self.folder}/{base}") for base, folders in writes]
-        elif layout.folders or layout.appends:
-            parts.append(self._scan(layout, [*layout.folders, *layout.appends]))
-        schema = StructType.fromJson(layout.schema)
-        rows = stack(parts) if parts else self.spark.createDataFrame([], schema)
+        if layout.written:
+            parts.append(self._scan(layout, layout.written))
+        rows = stack(parts)
         if layout.patches:
             rows = _patched(rows, [self._scan(layout, [patch]) for patch in layout.patches], list(layout.key))
-        return rows.select(schema.names)
+        return rows.select(StructType.fromJson(layout.schema).names)
 
     def _addresses(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.folder}/{folder}" for folder in folders]

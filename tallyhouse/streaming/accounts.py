@@ -12,7 +12,7 @@ from tallyhouse.plans.ledger.settlement import outstanding_sides, postings_of
 from tallyhouse.plans.loading.intake import Intake
 from tallyhouse.plans.sharing.views import masked_transfers
 from tallyhouse.sources.books import Books
-from tallyhouse.sources.store import Append, Changes, Upsert
+from tallyhouse.sources.store import Changes, Upsert
 from tallyhouse.streaming.runner import Pace, StreamJob, with_earlier
 
 LIVE_BALANCES = "live_balances"
@@ -41,12 +41,12 @@ def stream_settlement(spark: SparkSession, source: str, output: str | None = Non
 def stream_masked_transfers(
     spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Pass the valid rows of the transfer feed on to a folder for sharing, with both wallets masked.
+    """Pass the valid rows of the transfer feed on to a plain Parquet folder for sharing, with both wallets masked.
 
     Invalid rows are left to the loaders' quarantine, so that no unmasked wallet reaches this output.
     """
     job = StreamJob(spark, "masked_transfers", source, output, pace)
-    return job.run(job.unique_rows(TRANSFER_FEED), _share_transfers).table(MASKED_TRANSFERS)
+    return job.share(job.unique_rows(TRANSFER_FEED), MASKED_TRANSFERS, _shareable_transfers)
 
 
 def _add_transfers(batch: DataFrame, books: Books) -> Changes:
@@ -91,6 +91,6 @@ def _add_postings(batch: DataFrame, books: Books) -> Changes:
     return {SETTLED_BALANCES: Upsert(balances, ["account_id"])}
 
 
-def _share_transfers(batch: DataFrame, books: Books) -> Changes:
+def _shareable_transfers(batch: DataFrame, books: Books) -> DataFrame:
     valid = check_feed(batch, TRANSFER_FEED, books.table).where(F.col("reason").isNull())
-    return {MASKED_TRANSFERS: Append(masked_transfers(valid, books, "feed_id"))}
+    return masked_transfers(valid, books, "feed_id")

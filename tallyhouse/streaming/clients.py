@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import CLIENT_STATUSES, STATUS_FEED
-from tallyhouse.operators.history import close_in_turn
+from tallyhouse.operators.history import close_in_turn, closing_time
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.loading.intake import Intake
 from tallyhouse.sources.books import Books
@@ -41,7 +41,7 @@ def _merge(batch: DataFrame, books: Books) -> Changes:
     from_feed = F.col("origin") == _FEED
     reopened = earlier.unionByName(added).withColumn("valid_to", F.col("sent_valid_to"))
     stored_first = reopened.withColumn("era", from_feed.cast("int"))
-    chained = close_in_turn(stored_first, "client_id", ["era", "row_id"], F.when(from_feed, F.col("valid_from")))
+    chained = close_in_turn(stored_first, "client_id", ["era", "row_id"], F.when(from_feed, closing_time()))
     return {LIVE_CLIENT_STATUSES: Upsert(chained.drop("era"), ["origin", "row_id"]), **intake.quarantine()}
 
 

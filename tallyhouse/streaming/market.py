@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.model import ACTIVE, ORDER_FEED, ORDER_STATUSES, TRADES
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import first_rows
 from tallyhouse.plans.loading.intake import Intake
 from tallyhouse.plans.reports.order_books import BOOK_SIDE
@@ -15,30 +18,24 @@ from tallyhouse.plans.terms import has_status, is_buy, priced_trades, with_pair
 from tallyhouse.sources.books import Books
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Changes, Replace, Upsert
-from tallyhouse.streaming.runner import Pace, StreamJob
+from tallyhouse.streaming.runner import Pace, StreamJob, with_earlier
 
 HOURLY_PAIR_STATS = "hourly_pair_stats"
 # Every order that has been in a book, and whether it still is.
 BOOKED_ORDERS = "booked_orders"
+PRICE_LEVELS = "price_levels"
 BOOK_SUMMARY = "book_summary"
 PRICE_TICKER = "price_ticker"
 
 _PAIR = ["base_cd", "quote_cd"]
-_ORDER_TERMS = ["order_amt", "price_rate", "order_dttm"]
+_LEVEL = [*BOOK_SIDE, "price_rate"]
 _BIDS_IN_AVERAGE = 3
 
 
 def stream_pair_stats(spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
     """Keep each pair's hourly trade count, volume, high and low. A late trade corrects the hour that it belongs to."""
     job = StreamJob(spark, "pair_stats", source, output, pace)
-    hours = (
-        priced_trades(job.unique_rows(TRADES), job.ledger().books)
-        .groupBy("trading_pair", F.window("transaction_dttm", "1 hour"))
-        .agg(F.count("*").alias("trade_count"), *volume_and_range())
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "hour_dttm")
-    )
-    return job.run(hours, _upsert_hours, "update").table(HOURLY_PAIR_STATS)
+    return job.run(job.unique_rows(TRADES), _add_trades).table(HOURLY_PAIR_STATS)
 
 
 def stream_order_book(spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
@@ -64,24 +61,66 @@ def stream_price_ticker(
     return job.run(job.unique_rows(ORDER_FEED), _tick).table(PRICE_TICKER).drop("latest_bids")
 
 
-def _upsert_hours(changed: DataFrame, _: Books) -> Changes:
-    return {HOURLY_PAIR_STATS: Upsert(changed, ["trading_pair", "hour_dttm"])}
+def _add_trades(batch: DataFrame, books: Books) -> Changes:
+    key = ["trading_pair", "hour_dttm"]
+    changes = (
+        priced_trades(batch, books)
+        .groupBy("trading_pair", F.window("transaction_dttm", "1 hour"))
+        .agg(F.count("*").alias("trade_count"), *volume_and_range())
+        .withColumn("window", F.col("window.start"))
+        .withColumnRenamed("window", "hour_dttm")
+    )
+    hours = with_earlier(changes, books, HOURLY_PAIR_STATS, key).groupBy(key)
+    totals = hours.agg(
+        F.sum("trade_count").alias("trade_count"),
+        total(F.sum("volume")).alias("volume"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+    )
+    return {HOURLY_PAIR_STATS: Upsert(totals, key)}
 
 
 def _refresh_books(changed: DataFrame, books: Books) -> Changes:
-    entering = with_pair(books.spot_orders.join(changed.where("in_book"), "order_id"), books)
-    orders = moves = materialize(entering.select("order_id", "in_book", *BOOK_SIDE, *_ORDER_TERMS))
+    """Orders add up to price levels and levels to sides. Only those that the batch touches are added up again."""
+    moves = with_pair(books.spot_orders.join(changed.where("in_book"), "order_id"), books)
+    moves = moves.select("order_id", "in_book", *_LEVEL, "order_amt", "order_dttm")
     if (known := books.find(BOOKED_ORDERS)) is not None:
-        before = known.where("in_book")
-        leaving = before.drop("in_book").join(changed.where(~F.col("in_book")), "order_id")
-        moves, orders = moves.unionByName(leaving), orders.unionByName(before.join(changed, "order_id", "left_anti"))
-    summary = orders.groupBy(*BOOK_SIDE).agg(
-        F.count("*").alias("order_count"),
-        total(F.sum("order_amt")).alias("active_amt"),
-        F.when(is_buy(), F.max("price_rate")).otherwise(F.min("price_rate")).alias("best_price"),
-        F.max("order_dttm").alias("newest_dttm"),
+        leaving = known.where("in_book").drop("in_book").join(changed.where(~F.col("in_book")), "order_id")
+        moves = moves.unionByName(leaving)
+    moves = materialize(moves)
+
+    def of_resting(column: str) -> Column:
+        return F.when(F.col("in_book"), F.col(column))
+
+    levels = materialize(
+        _touched_groups(moves, known, _LEVEL, ["order_id"]).agg(
+            F.count_if("in_book").alias("order_count"),
+            total(F.sum(of_resting("order_amt"))).alias("active_amt"),
+            F.max(of_resting("order_dttm")).alias("newest_dttm"),
+        )
+    )
+    price = F.when(F.col("order_count") > 0, F.col("price_rate"))
+    sides = _touched_groups(levels, books.find(PRICE_LEVELS), BOOK_SIDE, _LEVEL).agg(
+        F.sum("order_count").alias("order_count"),
+        total(F.sum("active_amt")).alias("active_amt"),
+        F.when(is_buy(), F.max(price)).otherwise(F.min(price)).alias("best_price"),
+        F.max("newest_dttm").alias("newest_dttm"),
     )
-    return {BOOKED_ORDERS: Upsert(moves, ["order_id"]), BOOK_SUMMARY: Replace(summary)}
+    if (summary := books.find(BOOK_SUMMARY)) is not None:
+        sides = sides.unionByName(summary.join(levels.select(*BOOK_SIDE).distinct(), list(BOOK_SIDE), "left_anti"))
+    return {
+        BOOKED_ORDERS: Upsert(moves, ["order_id"]),
+        PRICE_LEVELS: Upsert(levels, _LEVEL),
+        BOOK_SUMMARY: Replace(sides.where(F.col("order_count") > 0)),
+    }
+
+
+def _touched_groups(changed: DataFrame, earlier: DataFrame | None, by: Sequence[str], key: list[str]) -> GroupedData:
+    """The groups that have a changed row, each with those of its earlier rows whose ``key`` has not changed."""
+    if earlier is not None:
+        neighbours = lookup(earlier, changed.select(*by).distinct(), by, "left_semi")
+        changed = changed.unionByName(neighbours.join(changed, key, "left_anti"))
+    return changed.groupBy(*by)
 
 
 def _tick(batch: DataFrame, books: Books) -> Changes:

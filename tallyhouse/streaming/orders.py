@@ -1,66 +1,115 @@
 """Admitting and matching orders as they arrive.
 
 Balances and waiting orders are carried from batch to batch in the output's tables rather than in per-key
-state, which would put a busy client's or book's whole batch into one task.
+state, which would put a busy client's or book's whole batch into one task. Both jobs go by id, not by arrival: if an
+order comes late, its client or its book is wound back to that id and played forward again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model import ORDER_FEED, SPOT_ORDERS
-from tallyhouse.operators.matching import match_on_arrival, traded_orders
-from tallyhouse.plans.ledger.admission import decide_orders, freeze_funds
+from tallyhouse.functions.money import or_zero, wide
+from tallyhouse.model import ACCOUNTS, ACTIVE, ORDER_FEED, SPOT_ORDERS
+from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.matching import BOOK, match_on_arrival
+from tallyhouse.plans.ledger.admission import decide_orders
 from tallyhouse.plans.loading.intake import Intake
-from tallyhouse.plans.terms import resting_orders
+from tallyhouse.plans.terms import resting_orders, with_owner
 from tallyhouse.sources.books import Books
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_counted
 from tallyhouse.sources.store import Append, Changes, Upsert
 from tallyhouse.streaming.runner import Pace, StreamJob
 
 LIVE_DECISIONS = "live_decisions"
+# What each account has left after its latest decision.
+LIVE_FUNDS = "live_funds"
+# The trade that each order made on arrival. One that a late order has undone keeps only its ``taker_id``.
 LIVE_MATCHES = "live_matches"
-# Every order that has reached a book, and whether it is still waiting there.
+# Every order that has reached a book, and the id of the order on whose arrival it left.
 ARRIVED_ORDERS = "arrived_orders"
 
+_ORDER_TERMS = ["feed_id", "account_id", "order_type_code", "order_amt", "order_currency_id", "price_rate"]
+_STILL_WAITING = 2**63 - 1
+
 
 def stream_admission(spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
     """Decide each valid order of the feed against what its client has left. Stored PENDING orders are ignored.
 
-    A batch is decided by ``feed_id``; a row that comes after a later one was decided takes its turn when it
-    arrives. Returns each order's ``decision`` and its own account's balance after it.
+    Orders are decided by ``feed_id``, so a late one corrects the later decisions of its client. The balances are the
+    job's own: the stored accounts don't change. Returns each order's ``decision`` and its account's balance after it.
     """
     job = StreamJob(spark, "admission", source, output, pace)
-    return job.run(job.unique_rows(ORDER_FEED, in_order=True), _admit).table(LIVE_DECISIONS)
+    decisions = job.run(job.unique_rows(ORDER_FEED, in_order=True), _admit).table(LIVE_DECISIONS)
+    return decisions.select("feed_id", "account_id", "required_amt", "decision", "balance_after")
 
 
 def stream_matching(spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
     """Let each arriving active, untraded order trade with the best waiting one that it crosses, or join the book.
 
-    The books start empty, and a batch is taken by ``order_id``. Returns the trades.
+    The books start empty. Orders are taken by ``order_id``, so a late one corrects the later trades of its book.
+    Returns the trades.
     """
     job = StreamJob(spark, "matching", source, output, pace)
-    return job.run(job.rows(SPOT_ORDERS, in_order=True), _match).table(LIVE_MATCHES)
+    matches = job.run(job.rows(SPOT_ORDERS, in_order=True), _match).table(LIVE_MATCHES)
+    return matches.where(F.col("order_a_id").isNotNull()).drop("taker_id")
 
 
 def _admit(batch: DataFrame, books: Books) -> Changes:
     intake = Intake.of(batch, ORDER_FEED, books)
-    decided = decide_orders(intake.valid, books, "feed_id")
-    decisions = materialize(decided.select("feed_id", "account_id", "required_amt", "decision", "balance_after"))
-    return {LIVE_DECISIONS: Append(decisions), **freeze_funds(books, decisions), **intake.quarantine()}
+    orders, replayed_count = intake.valid.select(_ORDER_TERMS), 0
+    if (decided := books.find(LIVE_DECISIONS)) is not None:
+        overtaken = _beyond_first(decided, "feed_id", with_owner(orders, books), "feed_id", ["client_id"])
+        replayed, replayed_count = materialize_counted(overtaken)
+        orders = orders.union(replayed.select(_ORDER_TERMS))
+        books = books.replacing({ACCOUNTS.name: _wound_back(books, replayed)})
+    decisions = materialize(decide_orders(orders, books, "feed_id")).drop("frozen_after")
+    funds = decisions.groupBy("account_id").agg(F.max_by("balance_after", "feed_id").alias("left_amt"))
+    return {
+        LIVE_DECISIONS: Upsert(decisions, ["feed_id"]) if replayed_count else Append(decisions),
+        LIVE_FUNDS: Upsert(funds.dropna(), ["account_id"]),
+        **intake.quarantine(),
+    }
+
+
+def _wound_back(books: Books, replayed: DataFrame) -> DataFrame:
+    """The accounts with their live balances, as these were before any of the orders that are decided again."""
+    before = wide("balance_after") + or_zero(F.when(F.col("decision") == ACTIVE, F.col("required_amt")))
+    earlier = replayed.groupBy("account_id").agg(F.min_by(before, "feed_id").alias("earlier_amt"))
+    accounts = books.accounts.join(books.table(LIVE_FUNDS), "account_id", "left").join(earlier, "account_id", "left")
+    return accounts.withColumn("balance_amt", F.coalesce("earlier_amt", "left_amt", "balance_amt"))
 
 
 def _match(batch: DataFrame, books: Books) -> Changes:
     """The table of arrived orders also recognises redeliveries, so these need no state of their own."""
-    orders, waiting = batch.dropDuplicates(["order_id"]), None
-    if (arrived := books.find(ARRIVED_ORDERS)) is not None:
+    orders, arrived = batch.dropDuplicates(["order_id"]), books.find(ARRIVED_ORDERS)
+    if arrived is not None:
         recent = arrived.where(F.col("order_id") >= batch.agg(F.min("order_id")).scalar())
-        orders, waiting = orders.join(recent, "order_id", "left_anti"), arrived.where("waiting").drop("waiting")
+        orders = orders.join(recent, "order_id", "left_anti")
     arrivals = materialize(resting_orders(books.replacing({SPOT_ORDERS.name: orders})))
-    trades = match_on_arrival(arrivals, waiting)
+    in_play, waiting, replayed_count = arrivals.withColumn("left_at", F.lit(None).cast("long")), None, 0
+    if arrived is not None:
+        earlier = _beyond_first(arrived, "left_at", arrivals, "order_id", BOOK)
+        replayed, replayed_count = materialize_counted(earlier.where("order_id > first_id").select(arrivals.columns))
+        waiting = earlier.where("order_id < first_id").select(arrivals.columns)
+        in_play, arrivals = in_play.unionByName(earlier.drop("first_id")), arrivals.union(replayed)
 
-    in_book = arrivals if waiting is None else arrivals.unionByName(waiting)
-    filled = in_book.join(traded_orders(trades), "order_id", "left_semi").withColumn("waiting", F.lit(False))
-    joining = arrivals.join(traded_orders(trades), "order_id", "left_anti").withColumn("waiting", F.lit(True))
-    return {LIVE_MATCHES: Append(trades), ARRIVED_ORDERS: Upsert(joining.unionByName(filled), ["order_id"])}
+    trades = match_on_arrival(arrivals, waiting)
+    fills = trades.select(F.explode(F.array("order_a_id", "order_b_id")).alias("order_id"), "taker_id")
+    left_at = F.coalesce("taker_id", F.lit(_STILL_WAITING))
+    moved = in_play.join(fills, "order_id", "left").where(~left_at.eqNullSafe(F.col("left_at")))
+    undone = moved.where("left_at = order_id").select(F.col("order_id").alias("taker_id"))
+    return {
+        LIVE_MATCHES: Upsert(stack([trades, undone], fill=True), ["taker_id"]) if replayed_count else Append(trades),
+        ARRIVED_ORDERS: Upsert(moved.withColumn("left_at", left_at).drop("taker_id"), ["order_id"]),
+    }
+
+
+def _beyond_first(earlier: DataFrame, turn: str, arrivals: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    """The earlier rows whose ``turn`` lies beyond ``first_id``, the lowest ``key`` among their group's arrivals."""
+    firsts = arrivals.groupBy(*by).agg(F.min(key).alias("first_id"))
+    recent = earlier.where(F.col(turn) > arrivals.agg(F.min(key)).scalar())
+    return lookup(recent, firsts, by).where(F.col(turn) > F.col("first_id"))

@@ -10,13 +10,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import Table
-from tallyhouse.sources.books import Books, Ledger
+from tallyhouse.model import TABLES, Table
+from tallyhouse.sources.books import Books, Ledger, open_books
+from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import materialize, scratch_address, scratch_scope
-from tallyhouse.sources.store import Changes
+from tallyhouse.sources.store import Changes, Store
 from tallyhouse.streaming.reach import within_reach
 
 BatchStep = Callable[[DataFrame, Books], Changes]
@@ -40,8 +43,8 @@ class Pace:
     """How a job takes its input.
 
     With ``every``, such as ``"10 seconds"``, it keeps running until its query is stopped. ``files_per_batch``
-    limits a batch to the oldest new files. Jobs that decide in arrival order sort each batch by id, so
-    limit their batches only if the files arrive in that order.
+    limits a batch to the oldest new files. It doesn't apply to the jobs that decide in the order of ids,
+    which have to see all files that have arrived.
     """
 
     every: str | None = None
@@ -67,31 +70,37 @@ class StreamJob:
         all files that have arrived as one batch, which it can sort.
         """
         reader = self.spark.readStream.schema(table.schema)
-        if self.pace.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
-        elif not in_order:
-            reader = reader.option("maxBytesPerTrigger", BACKLOG_BATCH_BYTES)
-        # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.source}/{{{table.name}}}.parquet")
+        if not in_order:
+            files = self.pace.files_per_batch
+            limit = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": BACKLOG_BATCH_BYTES}
+            reader = reader.options(**limit)
+        return reader.parquet(self._pattern(table))
 
     def unique_rows(self, table: Table, *, in_order: bool = False) -> DataFrame:
         """``rows`` without redeliveries."""
         return self.rows(table, in_order=in_order).dropDuplicates([table.key])
 
     def run(self, stream: DataFrame, step: BatchStep, mode: str = "append") -> Books:
-        """Commit the changes that ``step`` derives from each batch and the books. Returns the books afterwards.
-
-        The first batch sets up the job's tables and sees the whole books; later ones see what is within their reach.
-        """
+        """Commit the changes that ``step`` derives from each batch and the books. Returns the books afterwards."""
 
         def commit(batch: DataFrame, marks: dict[str, int]) -> None:
             ledger = self.ledger()
-            is_first = self._mark not in ledger.version.marks
-            books = ledger.books if is_first else within_reach(ledger.books, batch)
-            ledger.commit(step(batch, books), marks=marks, patches=MAX_PATCHES)
+            ledger.commit(step(batch, self._books_for(batch, ledger)), marks=marks, patches=MAX_PATCHES)
 
         return self.each_batch(stream, commit, mode)
 
+    def share(self, stream: DataFrame, name: str, select: Callable[[DataFrame, Books], DataFrame]) -> DataFrame:
+        """Add the rows that ``select`` derives from each batch to a plain folder, once. Returns all of them."""
+        exports = Exports(self.spark, self.output)
+
+        def commit(batch: DataFrame, marks: dict[str, int]) -> None:
+            ledger = self.ledger()
+            exports.add_batch(name, select(batch, self._books_for(batch, ledger)), marks[self._mark])
+            ledger.commit({}, marks=marks, patches=MAX_PATCHES)
+
+        self.each_batch(stream, commit)
+        return exports.read(name).drop("batch")
+
     def each_batch(
         self, stream: DataFrame, commit: Callable[[DataFrame, dict[str, int]], None], mode: str = "append"
     ) -> Books:
@@ -117,6 +126,24 @@ class StreamJob:
             commit(self.spark.createDataFrame([], stream.schema), {self._mark: -1})
         return self.ledger().books
 
+    def _pattern(self, table: Table) -> str:
+        """A pattern for the table's file or folder, or for the folders that an earlier job has committed by now."""
+        store = Store(self.spark, self.source, drafts=False)
+        if table.name in store:
+            return f"{store.folder}/{table.name}/{{{','.join(map(basename, store.folders(table.name)))}}}"
+        if not Location(self.spark, f"{store.folder}/{table.name}.parquet").exists():
+            raise LookupError(f"{store.folder} holds no table {table.name!r}")
+        return f"{store.folder}/{{{table.name}}}.parquet"
+
+    def _books_for(self, batch: DataFrame, ledger: Ledger) -> Books:
+        """The job's own tables, and the source's static ones, so that nothing another job booked counts twice.
+
+        The first batch sets up the job's tables and sees the whole books; later ones see what is within their reach.
+        """
+        static, own = open_books(self.spark, self.source), ledger.books
+        books = Books(lambda name: (static if name in TABLES else own).find(name))
+        return within_reach(books, batch) if self._mark in ledger.version.marks else books
+
 
 def with_earlier(changes: DataFrame, books: Books, table: str, key: Sequence[str]) -> DataFrame:
     """A batch's totals together with the table's earlier totals for the same keys, ready to be added up."""

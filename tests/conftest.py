@@ -54,6 +54,8 @@ def tiny_slices(configure):
 @pytest.fixture(scope="session")
 def sample():
     """The folder of the sample books at a scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

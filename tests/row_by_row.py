@@ -127,10 +127,11 @@ class Venue:
                     statuses.append((status_id, order["feed_id"], *rest))
         return statuses
 
-    def resting(self) -> list[dict]:
+    def resting(self, among: list[int] | None = None) -> list[dict]:
         traded = {trade[side] for trade in self.tables["trades"].values() for side in ("order_a_id", "order_b_id")}
         orders = []
-        for order_id, order in sorted(self.orders.items()):
+        for order_id in among or sorted(self.orders):
+            order = self.orders[order_id]
             pair = (self.accounts.get(order["account_id"], {}).get("currency_id"), order["order_currency_id"])
             side = order["order_type_code"]
             fits_a_book = None not in pair and side in ("BUY", "SELL")
@@ -155,14 +156,7 @@ class Venue:
         return trades
 
     def match_on_arrival(self) -> list[tuple]:
-        waiting, trades = [], []
-        for order in self.resting():
-            if partners := [other for other in waiting if _cross(order, other) or _cross(other, order)]:
-                waiting.remove(partner := min(partners, key=_priority))
-                trades.append(_trade(order, partner) if _cross(order, partner) else _trade(partner, order))
-            else:
-                waiting.append(order)
-        return trades
+        return _take_in_turn(self.resting(), [])
 
     def record(self, matches: list[tuple]) -> list[int]:
         return [self._insert("trades", match[0], match[1], match[-1]) for match in sorted(matches)]
@@ -171,19 +165,8 @@ class Venue:
         statuses = self.tables["order_statuses"].values()
         completed = {row["order_id"] for row in statuses if row["order_status_code"] == "COMPLETED"} - {None}
         for key in sorted(self.tables["trades"] if transaction_ids is None else transaction_ids):
-            _, *order_ids, time = self.tables["trades"][key].values()
-            parties = [self._parties(self.orders.get(order_id)) for order_id in order_ids]
-            if completed.intersection(order_ids) or any(own and factor is None for own, _, factor in parties):
-                continue
-            for order_id in order_ids:
-                self._close("order_statuses", order_id, time)
-            for order_id, (own, sibling, factor), as_buyer in zip(order_ids, parties, (True, False)):
-                self._insert("order_statuses", order_id, "COMPLETED", time, OPEN)
-                if own:
-                    amount, price = self.orders[order_id]["order_amt"], self.orders[order_id]["price_rate"]
-                    own["frozen_balance_amt"] -= product(product(amount, factor), price if as_buyer else 1)
-                    if sibling:
-                        sibling["balance_amt"] += product(amount, 1 if as_buyer else price)
+            if not completed.intersection(self.tables["trades"][key][side] for side in ("order_a_id", "order_b_id")):
+                self._settle_trade(key)
 
     def close(self, statuses: list[dict], transfers: list[dict], orders: list[dict]) -> None:
         self.merge_statuses(statuses)
@@ -194,6 +177,32 @@ class Venue:
         self.record(self.match_in_rounds(len(self.orders)))
         self.settle()
 
+    def trade_in_turn(self, statuses: list[dict], transfers: list[dict], orders: list[dict]) -> None:
+        """Take one event after the other, settling each trade before the next event."""
+        waiting, feeds = self.resting(), (statuses, transfers, orders)
+        events = [(row["feed_id"], rank, row) for rank, rows in enumerate(feeds) for row in rows]
+        for _, rank, row in sorted(events):
+            if rank < 2:
+                (self.merge_statuses, self.book)[rank]([row])
+            elif self.admit_arrivals([row]):
+                for key in self.record(_take_in_turn(self.resting([self.last_keys["spot_orders"]]), waiting)):
+                    self._settle_trade(key)
+
+    def _settle_trade(self, key: int) -> None:
+        _, *order_ids, time = self.tables["trades"][key].values()
+        parties = [self._parties(self.orders.get(order_id)) for order_id in order_ids]
+        if any(own and factor is None for own, _, factor in parties):
+            return
+        for order_id in order_ids:
+            self._close("order_statuses", order_id, time)
+        for order_id, (own, sibling, factor), as_buyer in zip(order_ids, parties, (True, False)):
+            self._insert("order_statuses", order_id, "COMPLETED", time, OPEN)
+            if own:
+                amount, price = self.orders[order_id]["order_amt"], self.orders[order_id]["price_rate"]
+                own["frozen_balance_amt"] -= product(product(amount, factor), price if as_buyer else 1)
+                if sibling:
+                    sibling["balance_amt"] += product(amount, 1 if as_buyer else price)
+
     def _index(self, name: str, row: dict) -> None:
         if name in self.histories and (owner := row[TABLES[name].columns[1]]) is not None:
             self.histories[name][owner].append(row)
@@ -233,6 +242,17 @@ class Venue:
         return own, self.siblings.get((own["client_id"], order["order_currency_id"])), factor
 
 
+def _take_in_turn(arrivals: list[dict], waiting: list[dict]) -> list[tuple]:
+    trades = []
+    for order in arrivals:
+        if partners := [other for other in waiting if _cross(order, other) or _cross(other, order)]:
+            waiting.remove(partner := min(partners, key=_priority))
+            trades.append(_trade(order, partner) if _cross(order, partner) else _trade(partner, order))
+        else:
+            waiting.append(order)
+    return trades
+
+
 def _priority(order: dict) -> tuple:
     cost = -order["price_rate"] if order["order_type_code"] == "BUY" else order["price_rate"]
     return cost, order["order_dttm"], order["order_id"]

@@ -101,7 +101,7 @@ def test_malformed_csv_records_are_set_aside_with_their_text(spark, tmp_path, ou
 def test_an_export_replaces_the_last_one(spark, sample, messy, output):
     export_accounts(spark, sample("sf0.001"), output)
     export_accounts(spark, messy, output)
-    assert_same_rows(spark.read.parquet(*Store(spark, output).folders("accounts")), open_books(spark, messy).accounts)
+    assert_same_rows(spark.read.parquet(f"{output}/accounts"), open_books(spark, messy).accounts)
 
 
 def test_deleting_unused_accounts_again_removes_nothing(spark, sample, output):

@@ -6,8 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import all_jobs
-from tallyhouse.operators import ordered
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators import funds, ordered
+from tallyhouse.operators.joins import lookup, repeat_rows
+from tallyhouse.sources.books import open_books
+from tallyhouse.streaming import market
+from tallyhouse.streaming.reach import within_reach
+from tests.compare import assert_same_rows
+from tests.tables import frame
 
 EVERYTHING_IS_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -54,6 +59,43 @@ def test_two_lookups_in_a_row_both_split_a_hot_key(facts, grouped, final_plan):
     assert final_plan(twice).count("skew=true") == 2
 
 
+def test_live_pair_statistics_split_a_hot_order(spark, messy, facts, final_plan):
+    books = open_books(spark, messy)
+    trades = facts.selectExpr("key AS order_a_id", "payload AS order_b_id", "localtimestamp() AS transaction_dttm")
+    assert "skew=true" in final_plan(market._add_trades(trades, books)[market.HOURLY_PAIR_STATS].rows)
+
+
+def test_a_small_batch_of_trades_joins_only_its_own_orders(spark, messy):
+    books = open_books(spark, messy)
+    batch = books.trades.where("transaction_id < 20")
+    files = market._add_trades(batch, within_reach(books, batch))[market.HOURLY_PAIR_STATS].rows.inputFiles()
+    assert files and not [file for file in files if "spot_orders" in file]
+
+
+def test_ample_funds_are_debited_in_one_shuffle_and_without_python(spark, final_plan, monkeypatch):
+    monkeypatch.setattr(funds, "walk_debits", lambda batches: (1 / 0 for _ in batches))
+    requests = spark.range(300).selectExpr(
+        "id",
+        "id % 3 AS owner",
+        "id % 6 AS account_id",
+        "id % 3 AS cover_account_id",
+        "1 AS debit_amt",
+        "51 AS opening_amt",
+        "51 AS cover_opening_amt",
+    )
+    decided = funds.debit_in_order(requests, "owner", "id")
+    assert_same_rows(decided.select("id", "debited", "balance_after"), [(n, True, 50 - n // 6) for n in range(300)])
+    plan = final_plan(decided).partition("== Initial Plan ==")[0]
+    assert plan.count("- Exchange") == plan.count("ReusedExchange") == 1
+
+
+def test_the_copies_of_one_row_are_spread_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = repeat_rows(frame(spark, "key long, count long", [(1, 1), (2, 10), (3, 1001)]), "count", chunk_rows=10)
+    assert_same_rows(copies.groupBy("key").count(), [(1, 1), (2, 10), (3, 1001)])
+    assert copies.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

@@ -1,5 +1,7 @@
 """What jobs write for others to read: views, the report suite and tables kept by day."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.jobs import all_jobs
@@ -8,7 +10,6 @@ from tallyhouse.plans.reports.suite import run_report_suite
 from tallyhouse.plans.sharing.publication import attach_views, publish_views
 from tallyhouse.plans.sharing.views import fee_rate_view
 from tallyhouse.sources.books import open_books
-from tallyhouse.sources.store import Store
 from tests.compare import assert_matches_sql, assert_same_rows, query_folder, rows_of
 from tests.tables import read_books, write_books
 
@@ -28,6 +29,7 @@ def test_published_views_answer_sql_in_any_session(spark, sample, messy, output)
     assert sorted(attach_views(analyst, output)) == [name for name, _, _ in sizes] and len(sizes) == 11
     for name, rows, columns in sizes:
         assert query_folder(messy, plain_sql()[name]).shape == (rows, columns)
+        assert spark.read.parquet(f"{output}/{name}").count() == rows
         assert_matches_sql(analyst.sql(f"SELECT * FROM {name}"), messy, plain_sql()[name])
     assert_same_rows(analyst.sql("SELECT mask_text('abcdef'), mask_email(NULL)"), [("ab**ef", None)])
 
@@ -43,7 +45,7 @@ def test_the_report_suite_replaces_its_output_and_sums_what_it_wrote(spark, samp
     summary = run_report_suite(spark, messy, output)
     expected = []
     for name, column in CONTROL_COLUMNS.items():
-        assert_matches_sql(spark.read.parquet(*Store(spark, output).folders(name)), messy, plain_sql()[name])
+        assert_matches_sql(spark.read.parquet(f"{output}/{name}"), messy, plain_sql()[name])
         expected += rows_of(query_folder(messy, f"SELECT '{name}', count(*), sum({column}) FROM ({plain_sql()[name]})"))
     assert_same_rows(summary, expected)
 
@@ -71,7 +73,7 @@ def test_the_report_suite_follows_its_parameters(spark, messy, output):
         sql = plain_sql()[name]
         for default, chosen in changes.items():
             sql = sql.replace(default, chosen)
-        assert_matches_sql(Store(spark, output).read(name), messy, sql)
+        assert_matches_sql(spark.read.parquet(f"{output}/{name}"), messy, sql)
 
 
 @pytest.mark.parametrize("name", ["daily_pair_candles", "trade_details"])
@@ -80,11 +82,13 @@ def test_rerunning_a_day_after_late_trades_replaces_only_that_day(spark, messy,
     late = [trade for trade in tables["trades"] if trade["transaction_dttm"].day == 1][::2]
     early = write_books(tmp_path / "early", **{**tables, "trades": [t for t in tables["trades"] if t not in late]})
     all_jobs()[name](spark, early, output)
-    before = set(Store(spark, output).folders(name))
+    before = list(Path(output, name).glob("*/*.parquet"))
 
-    assert_matches_sql(all_jobs()[name](spark, messy, output, days=["2019-07-01"]), messy, plain_sql()[name])
-    (replaced,) = before - set(Store(spark, output).folders(name))
-    assert replaced.endswith("trade_date=2019-07-01") and len(before) > 1
+    result = all_jobs()[name](spark, messy, output, days=["2019-07-01"])
+    assert_matches_sql(result, messy, plain_sql()[name])
+    assert_same_rows(spark.read.parquet(f"{output}/{name}").select(result.columns), result)
+    assert {file.parent.name for file in before if not file.exists()} == {"trade_date=2019-07-01"}
+    assert any(file.exists() for file in before)
 
 
 def test_rates_that_do_not_fit_the_tariff_format_are_null(spark, tmp_path):

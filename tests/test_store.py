@@ -9,8 +9,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import store as store_module
+from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
-from tallyhouse.sources.store import Append, Replace, ReplacePartitions, Store, Upsert
+from tallyhouse.sources.store import Append, Replace, Store, Upsert
 from tests.compare import assert_same_rows
 from tests.tables import frame
 
@@ -74,11 +75,28 @@ def test_appends_are_gathered_without_rewriting_older_rows(spark, output, monkey
 
 
 def test_only_the_named_partitions_are_replaced(spark, output):
-    store = Store(spark, output)
-    store.write("t", ReplacePartitions(pairs(spark, (1, "a"), (2, "a"), (2, "b"), (3, "a")), "key"))
-    replaced = store.write("t", ReplacePartitions(pairs(spark, (2, "c")), "key", ["2", "3"]))
+    exports = Exports(spark, output)
+    exports.write_partitions("t", pairs(spark, (1, "a"), (2, "a"), (2, "b"), (3, "a")), "key")
+    replaced = exports.write_partitions("t", pairs(spark, (2, "c")), "key", ["2", "3"])
     assert_same_rows(replaced, [(1, "a"), (2, "c")])
-    assert store.write("t", ReplacePartitions(pairs(spark), "key")).isEmpty()
+    assert exports.write_partitions("t", pairs(spark), "key").isEmpty()
+
+
+def test_an_export_survives_a_failed_rerun_and_is_kept_when_replaced(spark, output):
+    exports = Exports(spark, output)
+    exports.write("a", pairs(spark, (1, "old")))
+    failing = pairs(spark, (1, "")).withColumn("value", F.raise_error("disk full").cast("string"))
+    with pytest.raises(SparkRuntimeException, match="disk full"):
+        exports.replace({"a": pairs(spark, (1, "new")), "b": failing})
+    assert_same_rows(spark.read.parquet(f"{output}/a"), [(1, "old")])
+    assert_same_rows(exports.write("a", pairs(spark, (1, "new"))), [(1, "new")])
+    assert_same_rows(spark.read.parquet(f"{output}/_replaced/*/a"), [(1, "old")])
+
+
+def test_an_export_never_displaces_a_table_of_the_books(spark, output):
+    Store(spark, output).commit({"a": Replace(pairs(spark, (1, "stored")))})
+    with pytest.raises(ValueError, match="another folder"):
+        Exports(spark, output).write("a", pairs(spark))
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):

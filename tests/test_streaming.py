@@ -2,7 +2,6 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from itertools import count
 from pathlib import Path
 
 import pytest
@@ -12,7 +11,8 @@ from tallyhouse.jobs import all_jobs
 from tallyhouse.model import TABLES
 from tallyhouse.operators import matching
 from tallyhouse.plain_sql import plain_sql
-from tallyhouse.plans.ledger.trading import clear_books
+from tallyhouse.plans.ledger.admission import order_lifecycle
+from tallyhouse.plans.loading.bulk import bulk_load_books
 from tallyhouse.sources.books import open_books
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import reach
@@ -20,7 +20,7 @@ from tallyhouse.streaming.accounts import LIVE_BALANCES, stream_balances, stream
 from tallyhouse.streaming.orders import stream_admission, stream_matching
 from tallyhouse.streaming.runner import Pace
 from tallyhouse.streaming.venue import stream_live_venue
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.row_by_row import Venue
 from tests.tables import OPEN, deliver, frame, read_books, write_books
 
@@ -78,14 +78,17 @@ def test_stream_survives_late_rows_stops_and_replays(spark, messy, tmp_path, out
     source, deliveries = in_thirds(messy, tmp_path, table, in_order=False)
     result = run_with_stops(spark, all_jobs()[name], source, output, table, deliveries, monkeypatch)
     assert_matches_sql(result, messy, plain_sql()[name])
+    if name == "stream_masked_transfers":
+        assert_same_rows(spark.read.parquet(f"{output}/masked_transfers").drop("batch"), result)
 
 
 def test_admission_in_one_batch(spark, any_books):
     assert_same_rows(stream_admission(spark, any_books), decisions(any_books))
 
 
-def test_admission_carries_balances_over_stops_and_replays(spark, messy, tmp_path, output, monkeypatch):
-    source, deliveries = in_thirds(messy, tmp_path, "order_feed", in_order=True)
+@pytest.mark.parametrize("in_order", [True, False])
+def test_admission_carries_balances_over_stops_and_replays(spark, messy, tmp_path, output, monkeypatch, in_order):
+    source, deliveries = in_thirds(messy, tmp_path, "order_feed", in_order=in_order)
     result = run_with_stops(spark, stream_admission, source, output, "order_feed", deliveries, monkeypatch)
     assert_same_rows(result, decisions(messy))
 
@@ -99,8 +102,9 @@ def test_matching_in_waves_too_deep_to_prune_early(spark, messy, tiny_slices, mo
     assert_same_rows(stream_matching(spark, messy), Venue(messy).match_on_arrival())
 
 
-def test_matching_keeps_waiting_orders_over_stops_and_replays(spark, messy, tmp_path, output, monkeypatch):
-    source, deliveries = in_thirds(messy, tmp_path, "spot_orders", in_order=True)
+@pytest.mark.parametrize("in_order", [True, False])
+def test_matching_keeps_waiting_orders_over_stops_and_replays(spark, messy, tmp_path, output, monkeypatch, in_order):
+    source, deliveries = in_thirds(messy, tmp_path, "spot_orders", in_order=in_order)
     result = run_with_stops(spark, stream_matching, source, output, "spot_orders", deliveries, monkeypatch)
     assert_same_rows(result, Venue(messy).match_on_arrival())
 
@@ -171,47 +175,95 @@ def test_no_unmasked_wallet_reaches_the_shared_folder(spark, tmp_path, output, c
     assert not [file for file in Path(output).rglob("*") if file.is_file() and b"secret" in file.read_bytes()]
 
 
-def test_live_venue_equals_closing_the_books_once_per_cycle_despite_a_crash(spark, messy, output, monkeypatch):
-    venue, feeds = Venue(messy), read_books(messy)
-
-    def half(feed, arrivals, later):
-        ids = [row["feed_id"] for row in feeds[feed]]
-        return [row for row in venue.valid(arrivals) if (row["feed_id"] >= (min(ids) + max(ids) + 1) // 2) == later]
-
-    for later in (False, True):
-        venue.close(
-            half("status_feed", "statuses", later),
-            half("transfer_feed", "transfers", later),
-            half("order_feed", "orders", later),
-        )
-
-    calls = count(1)
-
-    def lost_in_the_second_cycle(books):
-        if next(calls) == 2:
-            raise RuntimeError("lost midway")
-        return clear_books(books)
-
-    monkeypatch.setattr("tallyhouse.streaming.venue.clear_books", lost_in_the_second_cycle)
-    with pytest.raises(StreamingQueryException, match="lost midway"):
-        stream_live_venue(spark, messy, output)
-    assert_same_rows(stream_live_venue(spark, messy, output), venue.positions())
-    assert_same_rows(stream_live_venue(spark, messy, output), venue.positions())
-    assert_same_rows(Store(spark, output).read("order_statuses"), venue.rows("order_statuses"))
-
-
-def test_proceeds_of_a_live_trade_fund_a_later_order(spark, tmp_path, output):
-    source = write_books(
+def test_files_that_have_arrived_are_decided_once_whatever_their_order(spark, messy, tmp_path, output):
+    source, deliveries = in_thirds(messy, tmp_path, "order_feed", in_order=False)
+    for rows in reversed(deliveries):
+        deliver(source, "order_feed", rows)
+    assert_same_rows(stream_admission(spark, source, output, pace=Pace(files_per_batch=1)), decisions(messy))
+    assert Store(spark, output).version.number == 1
+
+
+def test_a_shared_output_freezes_and_quarantines_each_order_once(spark, tmp_path):
+    orders = [(1, 1, "SELL", "2", 2, "1", "3-7-2019", None), (2, 1, "SELL", "two", 2, "1", "3-7-2019", None)]
+    source = two_clients(tmp_path, orders)
+    for jobs in ((stream_admission, order_lifecycle), (order_lifecycle, stream_admission)):
+        output = str(tmp_path / jobs[0].__name__)
+        results = {job: job(spark, source, output) for job in jobs}
+        assert_same_rows(results[stream_admission], [(1, 1, 2, "ACTIVE", 7)])
+        books = open_books(spark, output)
+        assert_same_rows(books.accounts.where("account_id = 1").select("balance_amt", "frozen_balance_amt"), [(7, 2)])
+        assert books.table("order_feed_quarantine").count() == 1
+
+
+def test_streams_read_the_output_of_an_earlier_job(spark, sample, output, start_job):
+    bulk_load_books(spark, sample("sf0.001"), output)
+    names = ("stream_pair_stats", "stream_settlement", "stream_order_book", "stream_matching")
+    *running, matching = (start_job(name, output) for name in names)
+    for name, result in zip(names, running):
+        assert result.result().num_rows
+        assert_matches_sql(result.result(), sample("sf0.001"), plain_sql()[name])
+    assert_same_rows(matching.result(), Venue(sample("sf0.001")).match_on_arrival())
+    with pytest.raises(LookupError, match="transfer_feed"):
+        stream_balances(spark, output)
+
+
+def assert_same_trading(spark, output, venue):
+    """Ids are left out where they have gaps for refused orders."""
+    books = open_books(spark, output)
+    for name in ("accounts", "client_statuses", "transfers"):
+        assert_same_rows(books.table(name), venue.rows(name))
+    assert [row[1:] for row in rows_of(books.spot_orders)] == [row[1:] for row in sorted(venue.rows("spot_orders"))]
+    same_order = dict(zip([row[0] for row in rows_of(books.spot_orders)], sorted(venue.orders)))
+    trades = [(key, same_order.get(a, a), same_order.get(b, b), time) for key, a, b, time in rows_of(books.trades)]
+    assert_same_rows(trades, venue.rows("trades"))
+    statuses = [(same_order.get(order, order), *rest) for _, order, *rest in rows_of(books.order_statuses)]
+    assert_same_rows(statuses, [row[1:] for row in venue.rows("order_statuses")])
+
+
+def test_live_venue_equals_trading_order_by_order_over_batches_and_a_crash(spark, messy, tmp_path, output, monkeypatch):
+    venue, tables = Venue(messy), read_books(messy)
+    venue.close([], [], [])
+    venue.trade_in_turn(*map(venue.valid, ("statuses", "transfers", "orders")))
+
+    early = {name: [row for row in rows if row["feed_id"] < 2**33] for name, rows in tables.items() if "feed" in name}
+    source = write_books(tmp_path / "source", **{**tables, **early})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="division by zero"):
+        patch.setattr("tallyhouse.streaming.venue.trade_continuously", lambda books: 1 / 0)
+        stream_live_venue(spark, source, output)
+    assert not Store(spark, output, drafts=False).version.tables
+    stream_live_venue(spark, source, output)
+    for name in early:
+        deliver(source, name, tables[name])
+    assert_same_rows(stream_live_venue(spark, source, output), venue.positions())
+    assert_same_trading(spark, output, venue)
+    assert Store(spark, output).read("late_arrivals").isEmpty()
+
+
+def two_clients(tmp_path, order_feed):
+    return write_books(
         tmp_path / "source",
         currencies=[(1, "coin", "btc"), (2, "token", "ltc")],
         fee_rates=[(1, "FREE", 0.0)],
         client_statuses=[(client, client, True, False, 1, "2019-01-01", OPEN) for client in (1, 2)],
         accounts=[(1, 1, "", 1, "9", "0"), (2, 1, "", 2, "9", "0"), (3, 2, "", 1, "0", "0"), (4, 2, "", 2, "1", "0")],
-        order_feed=[
-            (1, 1, "BUY", "1", 2, "2", "3-7-2019", None),
-            (2, 4, "SELL", "1", 1, "2", "3-7-2019", None),
-            (4, 3, "SELL", "2", 2, "5", "3-7-2019", None),
-        ],
+        order_feed=order_feed,
     )
-    positions = stream_live_venue(spark, source, output)
-    assert_same_rows(positions, [(1, 7, 0, 0), (2, 10, 0, 0), (3, 0, 2, 1), (4, 0, 0, 0)])
+
+
+def test_proceeds_of_a_live_trade_fund_the_very_next_order_and_so_on(spark, tmp_path, output):
+    """Client 2 can pay for order 3 only from the first trade, and for order 5 only from the trade of order 3."""
+    orders = [
+        (1, 1, "BUY", "1", 2, "2"),
+        (2, 4, "SELL", "1", 1, "2"),
+        (3, 3, "SELL", "2", 2, "1.5"),
+        (4, 2, "BUY", "2", 1, "1.5"),
+        (5, 4, "SELL", "3", 1, "7"),
+        (2**62, None, "BUY", "1", 1, "1"),
+        (1, 1, "BUY", "1", 2, "2"),
+    ]
+    source = two_clients(tmp_path, [(*order, "3-7-2019", None) for order in reversed(orders)])
+    assert_same_rows(stream_live_venue(spark, source, output), [(1, 9, 0, 0), (2, 7, 0, 0), (3, 0, 0, 0), (4, 0, 3, 1)])
+
+    deliver(source, "order_feed", [(6, 1, "SELL", "4", 2, "9", "3-7-2019", None)])
+    assert_same_rows(stream_live_venue(spark, source, output).where("account_id = 1"), [(1, 5, 4, 1)])
+    assert_same_rows(Store(spark, output).read("late_arrivals"), [("order_feed", 6)])
