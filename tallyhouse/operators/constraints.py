@@ -16,6 +16,7 @@ from tallyhouse.model import (
     MOMENT,
     MONEY,
     ORPHAN,
+    OUT_OF_RANGE,
     TABLES,
     TOO_LONG,
     UNREADABLE,
@@ -69,11 +70,26 @@ def typed_feed(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def check_feed(rows: DataFrame, feed: Feed, parents: Parents) -> DataFrame:
     """``typed_feed`` with the ``reason`` for rejecting each row; null if it is valid."""
-    linked, link_rules = _follow_links(typed_feed(rows, feed), feed, parents)
+    linked, link_rules = _follow_links(typed_feed(rows, feed), feed.links, parents)
     reason = _first_reason([*feed_rules(feed), *link_rules], feed.reasons)
     return linked.select(*feed.columns, "sent", reason.alias("reason"))
 
 
+def check_fields(rows: DataFrame, fields: Sequence[Field], parents: Parents) -> DataFrame:
+    """Bring some columns into the types of their fields, and add the first ``reason`` against them; null if none."""
+    conversions = {field.name: F.col(field.name).try_cast(field.type) for field in fields}
+    typed = rows.withColumns({"_given": F.struct(*conversions), **conversions})
+    linked, rules = _follow_links(typed, [field for field in fields if field.parent], parents)
+    for field in fields:
+        given = F.col("_given")[field.name]
+        is_lost = given.isNotNull() & F.isnull(field.name)
+        is_number = given.cast("string").try_cast("double").isNotNull()
+        rules += [Rule(field.name, OUT_OF_RANGE, is_lost & is_number), Rule(field.name, UNREADABLE, is_lost)]
+        rules += value_rules(field, given)
+    reason = _first_reason(rules, (MISSING, TOO_LONG, OUT_OF_RANGE, UNREADABLE, CHECK, ORPHAN))
+    return linked.select(*rows.columns, reason.alias("reason"))
+
+
 def rejected_keys(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
     """The keys of the typed rows that the table cannot take, each once, with a ``reason``.
 
@@ -83,7 +99,7 @@ def rejected_keys(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
     own_reason = _first_reason(own_rules, (MISSING, TOO_LONG, CHECK)).alias("reason")
     keyed = rows.where(F.col(table.key).isNotNull())
     narrow = keyed.select(table.key, *(link.name for link in table.links), own_reason)
-    linked, link_rules = _follow_links(narrow, table, parents)
+    linked, link_rules = _follow_links(narrow, table.links, parents)
     checked = linked.select(table.key, F.coalesce("reason", _first_reason(link_rules, (ORPHAN,))).alias("reason"))
     reason = F.when(F.col("count").isNotNull(), DUPLICATE_KEY).otherwise(F.col("reason")).alias("reason")
     broken = checked.where(F.col("reason").isNotNull()).groupBy(table.key).agg(F.min("reason").alias("reason"))
@@ -96,9 +112,9 @@ def explode_where(candidates: Iterable[tuple[Column, Column | str]]) -> Column:
     return F.explode(F.concat(*found))
 
 
-def _follow_links(rows: DataFrame, table: Table, parents: Parents) -> tuple[DataFrame, list[Rule]]:
+def _follow_links(rows: DataFrame, links: Sequence[Field], parents: Parents) -> tuple[DataFrame, list[Rule]]:
     rules = []
-    for link in table.links:
+    for link in links:
         known = f"_{link.name}_known"
         keys = parents(link.parent).select(F.col(TABLES[link.parent].key).alias(link.name), F.lit(True).alias(known))
         rows = lookup(rows, keys, link.name, "left")

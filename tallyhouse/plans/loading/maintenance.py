@@ -16,6 +16,17 @@ from tallyhouse.sources.books import Books, Ledger, Source
 from tallyhouse.sources.store import Append, Changes, Replace
 
 
+def with_references(rows: DataFrame, table: Table, books: Books) -> DataFrame:
+    """Add ``in_use`` to rows of a table: whether any stored row links to them."""
+    links = [
+        books.table(child.name).select(link.name)
+        for child in STORED_TABLES
+        for link in child.links
+        if link.parent == table.name
+    ]
+    return with_use(rows, table.key, links) if links else rows.withColumn("in_use", F.lit(False))
+
+
 def insert_rows(books: Books, table: Table, rows: DataFrame) -> Changes:
     """Step: add rows to a table. Raises ``ValueError`` if one breaks a rule or takes a key that is in use."""
     rivals = books.table(table.name).join(rows, table.key, "left_semi").unionByName(rows)
@@ -39,14 +50,16 @@ def reprice_tier(books: Books, name: str, fee_rate: float) -> Changes:
 
 def delete_tier(books: Books, name: str) -> Changes:
     """Step: delete every tier with this name, or none of them if a client status refers to one."""
-    blocked = _with_use(books, FEE_RATES).where(_is_named(name) & F.col("in_use")).agg(F.count("*") > 0).scalar()
+    tiers = with_references(books.fee_rates, FEE_RATES, books)
+    blocked = tiers.where(_is_named(name) & F.col("in_use")).agg(F.count("*") > 0).scalar()
     return {FEE_RATES.name: Replace(delete_where(books.fee_rates, _is_named(name) & ~blocked))}
 
 
 def delete_empty_accounts(books: Books) -> Changes:
     """Step: delete the accounts that hold nothing and that no stored row refers to."""
     is_unused = (F.col("balance_amt") == 0) & (F.col("frozen_balance_amt") == 0) & ~F.col("in_use")
-    return {ACCOUNTS.name: Replace(delete_where(_with_use(books, ACCOUNTS), is_unused).select(ACCOUNTS.columns))}
+    accounts = with_references(books.accounts, ACCOUNTS, books)
+    return {ACCOUNTS.name: Replace(delete_where(accounts, is_unused).select(ACCOUNTS.columns))}
 
 
 def fee_tier_maintenance(
@@ -78,13 +91,3 @@ def delete_unused_accounts(spark: SparkSession, source: Source, output: str | No
 
 def _is_named(name: str) -> Column:
     return F.col("status_nm") == name
-
-
-def _with_use(books: Books, parent: Table) -> DataFrame:
-    links = [
-        books.table(child.name).select(link.name)
-        for child in STORED_TABLES
-        for link in child.links
-        if link.parent == parent.name
-    ]
-    return with_use(books.table(parent.name), parent.key, links)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.model import MOMENT, MONEY, TABLES
+from tallyhouse.model import MOMENT, MONEY, REQUESTS, TABLES
 
 OPEN = datetime(9999, 1, 1)
 
@@ -29,7 +29,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
 
 def deliver(folder: str | Path, name: str, rows: Sequence[tuple | dict]) -> None:
     """Add a file to a table's folder. Amounts and times may be given as text."""
-    table = TABLES[name]
+    table = (TABLES | REQUESTS)[name]
     records = [
         {
             field.name: _FROM_TEXT[field.type](value) if isinstance(value, str) and field.type in _FROM_TEXT else value

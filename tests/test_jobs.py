@@ -22,7 +22,7 @@ FIXED_ROWS = {
     "publish_views": 11,
     "run_report_suite": 5,
 }
-NEED_OTHER_INPUT = {"load_csv", "score_order_fills"}
+NEED_OTHER_INPUT = {"edit_stored_tables", "load_csv", "load_insert_scripts", "score_order_fills"}
 
 
 def test_every_job_copes_with_empty_books(start_job, tmp_path):

@@ -1,12 +1,16 @@
 """The jobs that change the books, against the same rules applied row by row."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.model import STORED_TABLES
+from tallyhouse.plans.audits.balances import expired_order_funds
 from tallyhouse.plans.ledger import closing
 from tallyhouse.plans.ledger.admission import order_admission, order_lifecycle
 from tallyhouse.plans.ledger.closing import close_books
+from tallyhouse.plans.ledger.expiry import release_expired_orders
 from tallyhouse.plans.ledger.settlement import settle_trades
 from tallyhouse.plans.ledger.statuses import merge_client_statuses
 from tallyhouse.plans.ledger.trading import match_and_settle_rounds, match_candidates, match_orders
@@ -14,10 +18,10 @@ from tallyhouse.plans.ledger.transfers import book_transfers
 from tallyhouse.plans.loading.feeds import load_order_feed, load_transfer_feed
 from tallyhouse.plans.reports.holdings import client_portfolio
 from tallyhouse.sources.books import Ledger, open_books
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Append, Store
 from tests.compare import assert_same_rows, rows_of
 from tests.row_by_row import Venue
-from tests.tables import read_books, write_books
+from tests.tables import OPEN, read_books, write_books
 
 
 def assert_same_tables(spark, output, venue, *names):
@@ -101,6 +105,41 @@ def test_settlement_reports_what_needs_attention(spark, messy, output):
     assert store.read("skipped_trades").join(store.read("postings"), "transaction_id").isEmpty()
 
 
+def test_later_settlements_leave_the_files_of_finished_orders_in_place(spark, tmp_path, output):
+    day, codes = datetime(2019, 7, 1), ["ACTIVE"] * 5 + ["DENIED"]
+    statuses = [(order, order, code, day, OPEN) for order, code in enumerate(codes, 1)]
+    source = write_books(tmp_path / "source", order_statuses=statuses)
+
+    def settle(*trade):
+        trades = open_books(spark, write_books(tmp_path / str(trade[0]), trades=[(*trade, day)])).trades
+        Ledger(spark, source, output).commit({"trades": Append(trades)})
+        settle_trades(spark, source, output)
+        return Store(spark, output).folders("order_statuses")
+
+    finished, live = settle(1, 1, 2)
+    assert_same_rows(spark.read.parquet(live).select("order_id"), zip([3, 4, 5]))
+    kept, newly_finished, _ = settle(2, 3, 4)
+    assert kept == finished and spark.read.parquet(newly_finished).count() == 4
+
+    # A trade of a denied order does change a finished row, and only that row's folder is written again.
+    assert set(settle(3, 5, 6)) & {finished, newly_finished} == {newly_finished}
+    ended = [(order, code, day) for order, code in enumerate(codes, 1)]
+    history = open_books(spark, output).order_statuses.select("order_id", "order_status_code", "valid_to")
+    assert_same_rows(history, ended + [(order, "COMPLETED", OPEN) for order in range(1, 7)])
+
+
+def test_cancelling_expired_orders_keeps_each_total_and_leaves_nothing_locked(spark, messy, output):
+    cancelled = release_expired_orders(spark, messy, output, at="2019-07-01 12:30:00")
+    before, after = open_books(spark, messy), Ledger(spark, messy, output).books
+    statuses = after.order_statuses.join(cancelled, "order_id", "left_semi").where("year(valid_to) = 9999")
+    assert_same_rows(statuses.select("order_status_id"), cancelled.select("order_status_id"))
+    assert expired_order_funds(spark, after, at="2019-07-01 12:30:00").isEmpty()
+
+    last_balances = {row[1]: row[-2:] for row in rows_of(cancelled)}
+    for old, new in zip(rows_of(before.accounts), rows_of(after.accounts), strict=True):
+        assert new[-2:] == last_balances.get(old[0], old[-2:]) and sum(new[-2:]) == sum(old[-2:])
+
+
 def test_close_books(spark, any_books, output):
     venue = closed_venue(any_books)
     assert_same_rows(close_books(spark, any_books, output), venue.positions())
@@ -162,6 +201,7 @@ def test_closing_day_after_day_takes_only_the_new_feed_rows(spark, messy, output
         match_orders,
         match_and_settle_rounds,
         settle_trades,
+        release_expired_orders,
     ],
 )
 def test_a_rerun_does_nothing_twice(spark, messy, output, job):

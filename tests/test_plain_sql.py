@@ -1,5 +1,8 @@
 """Every job whose result SQL can state gives the same columns, types and rows as that statement."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.plain_sql import plain_sql
@@ -29,5 +32,14 @@ def test_job_matches_its_sql(results, folders, books, name):
     assert_matches_sql(results[name, books].result(), folders[books], STATEMENTS[name])
 
 
+def test_the_odd_sample_matches_too(start_job, sample):
+    """The jobs that clean feeds or follow many links, on the sample with nulls and repeated rows."""
+    if not Path(folder := sample("odd")).exists():
+        pytest.skip("this copy of the sample books has no odd variant")
+    names = [name for name in STATEMENTS if re.search("feed|key_audit|details|statement|settle|merge|release", name)]
+    for name, result in [(name, start_job(name, folder)) for name in names]:
+        assert_matches_sql(result.result(), folder, STATEMENTS[name])
+
+
 def test_messy_books_give_every_statement_something_to_say(messy):
     assert [name for name, sql in STATEMENTS.items() if not query_folder(messy, sql).num_rows] == []
