@@ -54,7 +54,8 @@ def test_seeds_find_what_aligning_everything_finds(spark):
 
 def test_odd_items_and_partial_copies(spark):
     long, short = [f"w{number}" for number in range(1000)], "What is six times seven?"
-    items = [(9, short), (4, short), (5, " ".join(long)), (None, "an item with no id"), (6, "too short"), (7, None), (8, "")]
+    items = [(9, short), (4, short), (5, " ".join(long)), (None, "an item with no id")]
+    items += [(6, "too short"), (7, None), (8, "")]
     cases = {
         "Quiz — WHAT is six, times “seven”": (True, 4, 6),
         "what is six times eight": (False, None, None),
@@ -77,4 +78,5 @@ def test_a_widely_copied_item_is_found_but_a_shared_template_is_not(spark):
 
 
 def test_without_items_everything_is_clean(spark):
-    assert by_id(find_contamination(documents(spark, ["a b c d e"]), frame(spark, ITEMS, [])), "contaminated") == [False]
+    found = find_contamination(documents(spark, ["a b c d e"]), frame(spark, ITEMS, []))
+    assert by_id(found, "contaminated") == [False]

@@ -28,8 +28,8 @@ def probability_jaccard(x, y):
 
 
 def plain_classes(texts):
-    sets = list(map(shingles, texts))
-    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if probability_jaccard(sets[a], sets[b]) > 0.8 - 1e-9]
+    sets, pairs = list(map(shingles, texts)), combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if probability_jaccard(sets[a], sets[b]) > 0.8 - 1e-9]
     lowest = components(links)
     return [lowest.get(number, number) for number in range(len(texts))]
 
@@ -52,8 +52,8 @@ def texts():
 
 
 def test_similarity_follows_the_definition_and_signatures_estimate_it():
-    dice = Random(0)
-    texts = [" ".join(dice.choices("abcdefgh", [dice.random() ** 3 for _ in range(8)], k=size)) for size in range(1, 90, 8)]
+    dice, sizes = Random(0), range(1, 90, 8)
+    texts = [" ".join(dice.choices("abcdefgh", [dice.random() ** 3 for _ in range(8)], k=size)) for size in sizes]
     sets = Shingles.of(pa.array(texts), 2)
     signatures = sets.signatures(4096)
     for a, b in combinations(range(len(texts)), 2):

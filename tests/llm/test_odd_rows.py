@@ -85,7 +85,8 @@ def results(request, spark, sample):
     """The selected tests' results, all started ahead, since on tiny tables the operators mostly wait for planning."""
 
     def run(name, rows):
-        docs = frame(session := spark.newSession(), "doc_id long, text string, lang string, source string, n_chars long", rows)
+        session = spark.newSession()
+        docs = frame(session, "doc_id long, text string, lang string, source string, n_chars long", rows)
         extended = docs.select("*", *(F.lit("mine").alias(extra) for extra in EXTRAS))
         return OPERATORS[name](session, extended, sample("sf0.001")).toArrow()
 

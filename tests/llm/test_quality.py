@@ -18,7 +18,7 @@ from tallyhouse.llm.statements import TEXT_STATISTICS_SQL
 from tallyhouse.llm.training import labelled_texts, sigmoid
 from tallyhouse.llm.vocabularies import vocabulary_path
 from tests.compare import assert_same_rows
-from tests.llm.corpus import Writer, by_id, documents, query_documents, words_of
+from tests.llm.corpus import Writer, documents, query_documents, words_of
 from tests.tables import frame
 
 
@@ -29,8 +29,9 @@ def test_held_out_labels_are_not_for_training(spark):
 
 
 def test_the_sample_is_bounded_and_settles_odd_labels(spark):
-    docs = frame(spark, "doc_id long, text string", [(1, "a"), (1, "z"), (2, "b"), (3, "b"), (4, None), (5, "c"), (None, "d")])
-    labels = frame(spark, "doc_id long, label int", [(1, 0), (2, 0), (3, 1), (4, 0), (4, 1), (5, None), (None, 1), (9, 1)])
+    texts = [(1, "a"), (1, "z"), (2, "b"), (3, "b"), (4, None), (5, "c"), (None, "d")]
+    marks = [(1, 0), (2, 0), (3, 1), (4, 0), (4, 1), (5, None), (None, 1), (9, 1)]
+    docs, labels = frame(spark, "doc_id long, text string", texts), frame(spark, "doc_id long, label int", marks)
     assert_same_rows(labelled_texts(docs, labels, 10).drop("example"), [("a", 0), ("b", 1), ("", 1)])
     assert labelled_texts(docs, labels, 1).count() == 1
 

@@ -39,7 +39,8 @@ def test_matching_statistics(reference, queries):
     automaton = RepeatAutomaton.of(*as_words(passages), np.array(copies))
     for query, found in zip(queries, automaton.matching_statistics(words, offsets[:-1], np.diff(offsets))):
         for end in range(1, len(query) + 1):
-            assert found[end - 1] == max([end - first for first in range(end) if counts[query[first:end]] > 1], default=0)
+            lengths = [end - first for first in range(end) if counts[query[first:end]] > 1]
+            assert found[end - 1] == max(lengths, default=0)
 
 
 def plain_kept_words(texts, length):
@@ -57,7 +58,7 @@ def texts_with_repeats(length):
     long, short, stock, copied = (writer.text(size) for size in (length, length - 1, length * 2 // 3, 4 * length))
     return [
         *(f"x{n} {long} y{n} {short} z{n}" for n in range(3)),
-        *(f"{writer.choice('pqr')} {writer.text(n % 4)} {stock} {long[: n * 3]} {writer.text(length)}" for n in range(50)),
+        *(f"p{n % 3} {writer.text(n % 4)} {stock} {long[: n * 3]} {writer.text(length)}" for n in range(50)),
         *(writer.edited(copied, changes) for changes in range(4)),
         *(" ".join(writer.choices("ab", k=60)) for _ in range(6)),
         *[copied, copied, "one " * length, "two " * (length + 1), "tic tac toe " * length, None, "", " \n "],

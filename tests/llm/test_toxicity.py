@@ -57,7 +57,8 @@ def test_clause_scores(grammar):
 
 def test_without_labels_a_threat_anywhere_is_toxic_and_a_mention_is_not(spark):
     prose = Writer(7).text(50_000)
-    docs = documents(spark, [f"{prose}. I will stab you.", f"{prose}. He called me a moron.", "You are not stupid", None])
+    texts = [f"{prose}. I will stab you.", f"{prose}. He called me a moron.", "You are not stupid", None]
+    docs = documents(spark, texts)
     model = fit_toxicity(docs, frame(spark, LABELS, [(0, None), (None, 1), (99, 1), (2, 0)]))
     assert model == ToxicityModel()
     assert by_id(drop_toxic(docs, model), "doc_id") == [1, 2, 3]
@@ -71,7 +72,8 @@ def test_stems_are_learnt_but_not_the_rare_words_of_a_much_copied_text(spark):
         return " ".join(f"{writer.text(40)} zork{writer.words(1)[0]}" for _ in range(3))
 
     copied = f"{insulting()} harmless"
-    texts = [*(insulting() for _ in range(30)), *(f"{copied} {n}" for n in range(8)), *(writer.text(120) for _ in range(150))]
+    texts = [*(insulting() for _ in range(30)), *(f"{copied} {n}" for n in range(8))]
+    texts += [writer.text(120) for _ in range(150)]
     model = fit_toxicity(documents(spark, texts), frame(spark, LABELS, [(n, int(n < 38)) for n in range(len(texts))]))
     assert model.insults.keys() - COMMON_INSULTS.keys() == {"zork*"}
     unseen = [f"zorkish {writer.text(60)} zorkful", f"harmless {writer.text(60)}"]

@@ -60,7 +60,8 @@ def test_verdicts_equal_a_replay_of_the_lists(spark):
         for (name, pattern), (action, since) in latest.items():
             domain, *folders = pattern.split("/")
             if action != "remove" and f".{host}".endswith(f".{domain}") and path[: len(folders)] == folders:
-                matches.append((-len(domain), -len(folders), action != "block", name, pattern, since, action == "block"))
+                blocks = action == "block"
+                matches.append((-len(domain), -len(folders), not blocks, name, pattern, since, blocks))
         return min(matches)[3:] if matches else (None, None, None, False)
 
     judged = judge_captures(frame(spark, CAPTURES, captures), frame(spark, ENTRIES, entries))
@@ -92,6 +93,7 @@ def test_odd_captures_and_clashing_columns(spark):
 
 
 def test_empty_tables(spark):
-    captures, entries = frame(spark, CAPTURES, [("a.test", day(1))]), frame(spark, ENTRIES, [("a", "test", "block", day(0))])
+    captures = frame(spark, CAPTURES, [("a.test", day(1))])
+    entries = frame(spark, ENTRIES, [("a", "test", "block", day(0))])
     assert judge_captures(captures.limit(0), entries).isEmpty()
     assert_same_rows(judge_captures(captures, entries.limit(0)).select("blocked"), [(False,)])

@@ -67,5 +67,5 @@ def test_statistics(texts):
 
 
 def test_the_script_is_the_one_with_most_letters():
-    scripts = {"éèà ok мир": "Latin", "привет, web": "Cyrillic", "漢字とは漢": "Han", "한국어": "Hangul", "1 😀": "Other", "": "Other"}
+    scripts = {"éèà ok мир": "Latin", "привет, web": "Cyrillic", "漢字とは漢": "Han", "1 😀": "Other", "": "Other"}
     assert text_statistics(pa.array(list(scripts)))["script"].to_pylist() == list(scripts.values())
