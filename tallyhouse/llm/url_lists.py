@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import micros_between, moment
 from tallyhouse.llm.frames import attach, digest, workspace
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
@@ -20,7 +21,7 @@ ACTIONS = ("block", "allow", "remove")
 # Skips a scheme and a user, takes the host, skips a port, and takes the path up to a query or fragment.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::[0-9]*)?(/[^?#\s]*)?"
 _NUMERIC_HOST = r"^(\[.*|[0-9.]+)$"
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_EPOCH = "1970-01-01"
 # Beyond the year 9999, in microseconds.
 _NEVER = 1 << 58
 
@@ -135,8 +136,8 @@ def _path(url: Column) -> Column:
 def _micros(rows: DataFrame, name: str) -> Column:
     if rows.select(name).dtypes[0][1] == "timestamp":
         return F.unix_micros(name)
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col(name).try_cast("timestamp_ntz"))
+    return micros_between(moment(_EPOCH), F.col(name).try_cast("timestamp_ntz"))
 
 
 def _time(micros: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+    return moment(_EPOCH) + micros.cast("decimal(19,0)") * F.expr("INTERVAL 1 MICROSECOND")

@@ -80,7 +80,7 @@ def test_each_language_or_script_has_its_own_bands(spark):
         (ethiopic(), "rare", []),
         (" ".join(f"{word} |" for word in writer.words(300)), "xx", ["pieces_entropy"]),
         (" ".join(f"{writer.getrandbits(64):x}" for _ in range(99)), "xx", ["pieces_chars_per_token"]),
-        (" ".join(f"{word}\x01" for word in writer.words(300)), None, ["pieces_fallback_share"]),
+        (" ".join(f"{word}🧿" for word in writer.words(300)), None, ["pieces_fallback_share"]),
         *((writer.text(300), "xx", []) for _ in range(25)),
         *((ethiopic(), "am", []) for _ in range(25)),
     ]
