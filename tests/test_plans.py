@@ -61,7 +61,9 @@ def test_two_lookups_in_a_row_both_split_a_hot_key(facts, grouped, final_plan):
 
 def test_live_pair_statistics_split_a_hot_order(spark, messy, facts, final_plan):
     books = open_books(spark, messy)
-    trades = facts.selectExpr("key AS order_a_id", "payload AS order_b_id", "localtimestamp() AS transaction_dttm")
+    (hot,) = books.spot_orders.where("order_currency_id > 0").select("order_id").first()
+    time = "TIMESTAMP_NTZ '2019-07-01' + payload % 1000000000 * INTERVAL 1 MICROSECOND AS transaction_dttm"
+    trades = facts.selectExpr(f"key + {hot} AS order_a_id", f"key + {hot} AS order_b_id", time)
     assert "skew=true" in final_plan(market._add_trades(trades, books)[market.HOURLY_PAIR_STATS].rows)
 
 
