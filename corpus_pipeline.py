@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.byte_pairs import decode_bytes, encode_bytes
+from tallyhouse.llm.byte_pairs import encode_and_decode
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.frames import read_table, unused_name, whole_text, workspace
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
@@ -51,8 +51,7 @@ def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, ids, round_trips)``, where the last tells that the ids decode to the text again."""
-    ranks = vocabulary_path(MULTILINGUAL_RANKS)
-    decoded = decode_bytes(encode_bytes(docs.select("doc_id", "text"), ranks), ranks)
+    decoded = encode_and_decode(docs.select("doc_id", "text"), vocabulary_path(MULTILINGUAL_RANKS))
     round_trips = (F.col("decoded") == whole_text().cast("binary")).alias("round_trips")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trips)
 

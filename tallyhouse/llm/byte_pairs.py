@@ -8,7 +8,7 @@ and Neubeck, "So many tokens, so little time", 2024). So it can be found from le
 from __future__ import annotations
 
 from base64 import b64decode
-from functools import lru_cache
+from collections import defaultdict
 from itertools import pairwise
 
 import ahocorasick
@@ -18,9 +18,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import lists, offsets_of
+from tallyhouse.llm.arrays import lists, offsets_of, structs
 from tallyhouse.llm.batches import PerWorker, batched
-from tallyhouse.llm.frames import whole_text
+from tallyhouse.llm.frames import whole_text, with_fields
 from tallyhouse.llm.segments import ENCODING_BATCH_BYTES, SegmentEncoder
 from tallyhouse.llm.vocabularies import vocabulary_bytes
 from tallyhouse.llm.words import BLANKS, strings, utf8
@@ -28,7 +28,8 @@ from tallyhouse.llm.words import BLANKS, strings, utf8
 # The pattern by which the public 50k rank files split a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 20
+_ROUND_TRIP_BATCH_BYTES = ENCODING_BATCH_BYTES // 2
 
 
 def encode_bytes(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -47,16 +48,21 @@ def encode_bytes(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN)
 
 def decode_bytes(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """Add ``decoded``: the bytes that ``ids`` stand for, none for a null list. An id without a token is an error."""
-    table = PerWorker(encoded.sparkSession, _tokens_by_id, read_ranks(ranks_file))
+    tokens = PerWorker(encoded.sparkSession, _tokens_by_id, read_ranks(ranks_file))
+    return encoded.withColumn("decoded", batched(lambda ids: _decode(tokens.get(), ids), "binary", F.col("ids")))
 
-    def decode(ids: pa.Array) -> pa.Array:
-        tokens = table.get().take(ids.flatten())
-        if tokens.null_count:
-            raise ValueError(f"{tokens.null_count} ids have no token in the vocabulary")
-        data, bounds = utf8(tokens)
-        return strings(data, bounds[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())], pa.binary())
 
-    return encoded.withColumn("decoded", batched(decode, "binary", F.col("ids")))
+def encode_and_decode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode_bytes`` and then ``decode_bytes`` in one Arrow function, which takes half as many Python workers."""
+    spark, ranks = docs.sparkSession, read_ranks(ranks_file)
+    encoder, tokens = PerWorker(spark, text_encoder, ranks, pattern), PerWorker(spark, _tokens_by_id, ranks)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = lists(*encoder.get().ids(texts))
+        return structs(ids=ids, decoded=_decode(tokens.get(), ids))
+
+    both = batched(there_and_back, "ids array<int>, decoded binary", whole_text(), batch_bytes=_ROUND_TRIP_BATCH_BYTES)
+    return with_fields(docs, both)
 
 
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
@@ -78,7 +84,8 @@ class BacktrackingEncoder:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
         self._shorter = {token: self._longest_match(token[:-1], 0) for token in self._ranks if len(token) > 1}
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._followers: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._remembered = 0
 
     def encode(self, piece: bytes) -> list[int]:
         text = piece.decode("latin-1")
@@ -104,6 +111,15 @@ class BacktrackingEncoder:
     def _longest_match(self, text: str, position: int) -> str:
         return next(self._automaton.iter_long(text[position : position + self._longest]))[1]
 
+    def _compatible(self, left: str, right: str) -> bool:
+        verdict = self._followers[left].get(right)
+        if verdict is None:
+            self._remembered += 1
+            if self._remembered % _REMEMBERED_PAIRS == 0:
+                self._followers.clear()
+            verdict = self._followers[left][right] = self._stay_apart(left, right)
+        return verdict
+
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the bytes of two tokens gives just these two. ``left`` is empty at the start of a piece."""
         parts = list(left + right)
@@ -127,3 +143,11 @@ def text_encoder(ranks: dict[bytes, int], pattern: str) -> SegmentEncoder:
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
+
+
+def _decode(tokens_by_id: pa.Array, ids: pa.Array) -> pa.Array:
+    tokens = tokens_by_id.take(ids.flatten())
+    if tokens.null_count:
+        raise ValueError(f"{tokens.null_count} ids have no token in the vocabulary")
+    data, bounds = utf8(tokens)
+    return strings(data, bounds[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())], pa.binary())

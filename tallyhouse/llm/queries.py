@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.byte_pairs import decode_bytes, encode_bytes
+from tallyhouse.llm.byte_pairs import encode_and_decode
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.fertility import judge_fertility
 from tallyhouse.llm.frames import read_table
@@ -47,7 +47,7 @@ def token_counts(spark: SparkSession, source: str, vocabularies: str | None = No
 def byte_pair_round_trip(spark: SparkSession, source: str, vocabularies: str | None = None) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes that they decode to."""
     ranks = vocabulary_path(MULTILINGUAL_RANKS, vocabularies)
-    return decode_bytes(encode_bytes(read_table(spark, source, "documents"), ranks), ranks).select(
+    return encode_and_decode(read_table(spark, source, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
