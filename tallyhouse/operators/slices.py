@@ -38,19 +38,17 @@ class Slices:
 def cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], slice_rows: int) -> Slices:
     """Divide each group into runs of about ``slice_rows`` rows. ``order`` ascends and has no ties in a group.
 
-    Sampling reads the rows once or twice, so materialize them first if they are costly to compute.
+    Sampling is a pass of its own, so materialize the rows first if they are costly to compute.
     """
     parts = [F.col(part) if isinstance(part, str) else part for part in (*by, *order)]
     sort_key = F.struct(*(part.alias(f"part{n}") for n, part in enumerate(parts)))
     keyed = rows.withColumns({SORT_KEY: sort_key, _GROUP: F.xxhash64(F.lit(0), *by), SLICE: F.lit(0)})
-    sample, cuts_per_group = _sample(keyed, order, max(1, slice_rows // SAMPLES_PER_SLICE))
+    cuts, cuts_per_group = _find_cuts(keyed, order, max(1, slice_rows // SAMPLES_PER_SLICE))
     cut_count = sum(cuts_per_group.values())
     if not cut_count:
         return Slices(keyed.drop(_GROUP).withColumn(IN_LONG_GROUP, F.lit(False)), 0)
 
-    is_long = is_among(_GROUP, cuts_per_group)
-    cuts = _cuts(sample.where(is_long))
-    sliced = keyed.withColumn(IN_LONG_GROUP, is_long)
+    sliced = keyed.withColumn(IN_LONG_GROUP, is_among(_GROUP, cuts_per_group))
     # A row's slice is the number of cuts at or before it: a binary search, one bit per projection.
     for bit in reversed(range(cut_count.bit_length())):
         further = F.col(SLICE) + (1 << bit)
@@ -66,16 +64,20 @@ def is_among(column: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{column} IN ({', '.join(f'{number:d}' for number in numbers)})")
 
 
-def _sample(keyed: DataFrame, order: Sequence[Column | str], step: int) -> tuple[DataFrame, dict[int, int]]:
-    """One row in ``step``, or fewer if that keeps the cuts within ``MAX_CUTS``, and the cuts that each group gets."""
-    while True:
-        sample = keyed.where(F.pmod(F.xxhash64(*order), F.lit(step)) == 0)
+def _find_cuts(keyed: DataFrame, order: Sequence[Column | str], step: int) -> tuple[Column | None, dict[int, int]]:
+    """The ``_cuts``, if any, and how many each group gets.
+
+    Both come from one cached sample of one row in ``step``, or of fewer if that keeps the cuts within ``MAX_CUTS``.
+    """
+    sample = keyed.where(F.pmod(F.xxhash64(*order), F.lit(step)) == 0).select(_GROUP, SORT_KEY).persist()
+    try:
         long_groups = sample.groupBy(_GROUP).count().where(F.col("count") > SAMPLES_PER_SLICE).take(MAX_CUTS + 1)
         cuts_per_group = {group: (sampled - 1) // SAMPLES_PER_SLICE for group, sampled in long_groups}
-        excess = sum(cuts_per_group.values()) / MAX_CUTS
-        if excess <= 1:
-            return sample, cuts_per_group
-        step *= math.ceil(excess)
+        if (excess := sum(cuts_per_group.values()) / MAX_CUTS) <= 1:
+            return _cuts(sample.where(is_among(_GROUP, cuts_per_group))) if excess else None, cuts_per_group
+    finally:
+        sample.unpersist()
+    return _find_cuts(keyed, order, step * math.ceil(excess))
 
 
 def _cuts(sample: DataFrame) -> Column:
