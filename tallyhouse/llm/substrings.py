@@ -39,7 +39,8 @@ _MAX_PASSAGE_WINDOWS = 63
 # In place of a heat or a shard, for an anchor with too many distinct passages to keep together.
 _CROWDED = -1
 _STREAM_BATCH_BYTES = 4 << 20
-_SHARD_ARRAYS = ("anchors", "links", "lengths", "moves", "targets")
+# A shard's anchors and its automaton, in the types in which they travel.
+_SHARD_ARRAYS = {"anchors": "<i8", "links": "<i4", "lengths": "<i4", "moves": "<i8", "targets": "<i4"}
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def remove_repeats(
         automata, routed = _search(docs.select(text_key(), whole_text(), F.lit(1).alias("copies")), sizes)
         by_text = keep(routed.groupBy("key").agg(F.collect_set(F.struct("start", "repeated")).alias(found)))
     result = batched(
-        partial(_stream, spark.sparkContext.broadcast(automata), sizes),
+        partial(_stream, automata, sizes),
         "n_words long, n_removed long, spans array<struct<start: long, end: long>>, kept_text string",
         whole_text(),
         F.col(found),
@@ -94,8 +95,8 @@ def remove_repeats(
     return streamed.withColumn("kept_text", F.when(F.col("text").isNotNull(), F.col("kept_text")))
 
 
-def _search(texts: DataFrame, sizes: _Sizes) -> tuple[list[dict[str, np.ndarray]], DataFrame]:
-    """The automata to broadcast, and what all others find in ``(key, text, copies)`` as ``(key, start, repeated)``."""
+def _search(texts: DataFrame, sizes: _Sizes) -> tuple[list[Broadcast], DataFrame]:
+    """The broadcast automata, and what all others find in ``(key, text, copies)`` as ``(key, start, repeated)``."""
     columns = "key binary, start int, size int, anchor long, content long, copies int, recurs boolean"
     passages = materialize(flat_map(texts, partial(_index, sizes), columns))
     anchors = passages.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("uses"))
@@ -103,13 +104,8 @@ def _search(texts: DataFrame, sizes: _Sizes) -> tuple[list[dict[str, np.ndarray]
     reference, any_crowded = _reference(texts, places, sizes)
 
     broadcast = _shards_within(reference, sizes)
-    hottest = reference.where(F.col("shard").between(0, broadcast - 1))
+    automata = _broadcast(reference.where(F.col("shard").between(0, broadcast - 1))) if broadcast else []
     others = reference.where(F.col("shard") >= broadcast)
-    arrays = ", ".join(f"{name} binary" for name in _SHARD_ARRAYS)
-    automata = [
-        {name: np.frombuffer(shard[name], np.int64) for name in _SHARD_ARRAYS}
-        for shard in (hottest.groupBy("shard").applyInArrow(_export, arrays).collect() if broadcast else [])
-    ]
     findings = others.groupBy("shard").applyInArrow(
         lambda shard: _stream_in_place(shard, sizes), "anchor long, content long, repeated long"
     )
@@ -163,6 +159,13 @@ def _shards_within(reference: DataFrame, sizes: _Sizes) -> int:
     return shards
 
 
+def _broadcast(shards: DataFrame) -> list[Broadcast]:
+    """Build the shards' automata in parallel, then send them out one by one, to hold only one at a time."""
+    arrays = ", ".join(f"{name} binary" for name in _SHARD_ARRAYS)
+    built = materialize(shards.groupBy("shard").applyInArrow(_export, arrays))
+    return [shards.sparkSession.sparkContext.broadcast(tuple(shard)) for shard in built.toLocalIterator()]
+
+
 def _search_crowded(passages: DataFrame, sizes: _Sizes) -> DataFrame:
     """Split up a common phrase in many settings, by searching its passages again with each window as its own anchor."""
     texts = passages.withColumn("key", text_key())
@@ -223,7 +226,7 @@ def _build(shard: pa.Table) -> tuple[RepeatAutomaton, Words, np.ndarray]:
 
 def _export(shard: pa.Table) -> pa.Table:
     arrays = {"anchors": np.unique(shard["anchor"].to_numpy()), **vars(_build(shard)[0])}
-    return pa.table({name: [arrays[name].tobytes()] for name in _SHARD_ARRAYS})
+    return pa.table({name: [arrays[name].astype(kind).tobytes()] for name, kind in _SHARD_ARRAYS.items()})
 
 
 def _stream_in_place(shard: pa.Table, sizes: _Sizes) -> pa.Table:
@@ -238,15 +241,15 @@ def _repeated_windows(statistics: np.ndarray, sizes: _Sizes) -> np.ndarray:
     return matches @ (1 << np.arange(matches.shape[1]))
 
 
-def _stream(automata: Broadcast, sizes: _Sizes, texts: pa.Array, routed: pa.Array) -> pa.Array:
+def _stream(automata: list[Broadcast], sizes: _Sizes, texts: pa.Array, routed: pa.Array) -> pa.Array:
     words, known = Words.of(texts), routed.flatten()
     firsts = [np.repeat(words.offsets[:-1], routed.value_lengths().fill_null(0)) + known.field("start").to_numpy()]
     repeated = [known.field("repeated").to_numpy()]
 
     hashes = words.hashes()
     passages = _cut(words, hashes, sizes)
-    for arrays in automata.value:
-        anchors, *automaton = (arrays[name] for name in _SHARD_ARRAYS)
+    for shard in automata:
+        anchors, *automaton = map(np.frombuffer, shard.value, _SHARD_ARRAYS.values())
         own = find(anchors, passages.anchors) >= 0
         firsts.append(passages.firsts[own])
         statistics = RepeatAutomaton(*automaton).matching_statistics(hashes, firsts[-1], passages.sizes[own])
