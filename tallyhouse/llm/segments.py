@@ -13,13 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import balanced, lists, offsets_of, totals
+from tallyhouse.llm.arrays import balanced, find, lists, offsets_of, totals
 from tallyhouse.llm.words import BLANKS, strings, utf8
 
 # Larger batches than elsewhere, because each one looks through all the remembered segments.
 ENCODING_BATCH_BYTES = 4 << 20
 
 _CALL_BYTES = 1 << 14
+_JOINED_SEGMENTS = 64
 _MEMORY_BYTES = 48 << 20
 
 # The last byte but one of every white space character beyond ASCII, and of SentencePiece's word mark U+2581.
@@ -85,17 +86,40 @@ class SegmentEncoder:
         return places[segments.indices.to_numpy()], np.searchsorted(cuts, bounds)
 
     def _remember(self, segments: pa.Array) -> None:
-        parts = [self._ids]
-        for call in balanced(pc.binary_length(segments).to_numpy(), _CALL_BYTES):
-            encoded = self._encode(segments[call].to_numpy(zero_copy_only=False).tolist())
-            offsets = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-            parts.append(lists(offsets, np.fromiter(chain.from_iterable(encoded), np.int32, offsets[-1])))
-        self._ids = pa.concat_arrays(parts)
+        calls = balanced(pc.binary_length(segments).to_numpy(), _CALL_BYTES)
+        self._ids = pa.concat_arrays([self._ids, *(self._encode_segments(segments[call]) for call in calls)])
         self._segments = pa.concat_arrays([self._segments, segments])
         self._uses = np.concatenate([self._uses, np.ones(len(segments), np.int32)])
 
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        encoded = self._encode(segments.to_numpy(zero_copy_only=False).tolist())
+        offsets = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        return lists(offsets, np.fromiter(chain.from_iterable(encoded), np.int32, offsets[-1]))
+
     def _forget_least_used(self) -> None:
         while self._segments.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
             self._segments, self._ids, self._uses = self._segments.take(kept), self._ids.take(kept), self._uses[kept]
             self._uses -= self._uses // 2
+
+
+class JoiningEncoder(SegmentEncoder):
+    """For tokens that spell out their input, with ``widths`` bytes each.
+
+    Libraries take twice as long for words one by one as for a line of them. So new segments are joined again where that
+    is safe, and the widths tell which tokens are whose.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Sequence[list[int]]], widths: np.ndarray):
+        super().__init__(encode)
+        self._widths = widths
+
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        data, bounds = utf8(segments)
+        joins = find(safe_cuts(data, bounds[[0, -1]], self._blanks), bounds) >= 0
+        joins[::_JOINED_SEGMENTS] = joins[-1] = False
+        ids = super()._encode_segments(strings(data, bounds[~joins])).values.to_numpy()
+        spelled = offsets_of(self._widths[ids])
+        if spelled[-1] != len(data):
+            return super()._encode_segments(segments)
+        return lists(np.searchsorted(spelled, bounds), ids)

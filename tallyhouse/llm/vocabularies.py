@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.batches import PerWorker
-from tallyhouse.llm.segments import SegmentEncoder
+from tallyhouse.llm.segments import JoiningEncoder, SegmentEncoder
 from tallyhouse.llm.words import BLANKS
 
 # The largest vocabulary file that is broadcast. Public ones are far below it.
@@ -71,9 +72,15 @@ def _from_tokenizers(content: bytes) -> Vocabulary:
     def encode(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    alone = tokenizer.decode_batch([[token] for token in range(max(tokenizer.get_vocab().values()) + 1)])
-    encoder = _first_faithful(encode, SegmentEncoder(encode, BLANKS), SegmentEncoder(encode, b" "))
-    return Vocabulary(encoder, np.array(["\N{REPLACEMENT CHARACTER}" in text for text in alone]))
+    tokens, splitter = range(max(tokenizer.get_vocab().values()) + 1), tokenizer.pre_tokenizer
+    encoders = [SegmentEncoder(encode, BLANKS), SegmentEncoder(encode, b" ")]
+    if tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and not splitter.add_prefix_space:
+        # Such a vocabulary writes each byte as one character.
+        widths = np.array([len(tokenizer.id_to_token(token) or "") for token in tokens])
+        encoders.insert(0, JoiningEncoder(encode, widths))
+    alone = tokenizer.decode_batch([[token] for token in tokens])
+    is_fallback = np.array(["\N{REPLACEMENT CHARACTER}" in text for text in alone])
+    return Vocabulary(_first_faithful(encode, *encoders), is_fallback)
 
 
 def _from_sentencepiece(content: bytes) -> Vocabulary:

@@ -66,6 +66,10 @@ def test_segments_give_the_ids_of_whole_texts(name, texts):
     assert encoder(name).lengths(batch).tolist() == list(map(len, expected))
 
 
+def test_byte_level_vocabularies_are_called_on_joined_segments():
+    assert isinstance(encoder("byte_bpe_50k.json"), segments.JoiningEncoder)
+
+
 def test_each_segment_is_encoded_once_until_memory_is_full(monkeypatch):
     met = []
 
