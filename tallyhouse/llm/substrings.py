@@ -267,7 +267,8 @@ def _without(words: Words, removed: np.ndarray) -> pa.Array:
 
     end_bytes = np.minimum(np.append(words.starts, len(words.data))[ends], words.bounds[texts + 1])
     span_bytes = end_bytes - words.starts[starts]
-    kept = np.delete(words.data, ranges(words.starts[starts], span_bytes))
+    stretches = np.diff(np.column_stack([words.starts[starts], end_bytes]).ravel(), prepend=0, append=len(words.data))
+    kept = words.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     return structs(
         n_words=words.counts(),
         n_removed=totals(ends - starts, span_offsets),

@@ -5,6 +5,7 @@ The construction is that of Blumer et al., "The smallest automaton recognizing t
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import chain
 
@@ -28,19 +29,20 @@ class RepeatAutomaton:
     def of(words: np.ndarray, offsets: np.ndarray, copies: np.ndarray) -> RepeatAutomaton:
         """The automaton of passages laid end to end, each of which occurs ``copies`` times."""
         alphabet, symbols = np.unique(words, return_inverse=True)
-        moves, links, lengths, ends = _construct(np.insert(symbols, offsets[:-1], _SEPARATOR).tolist())
+        symbols = np.insert(symbols, offsets[:-1], _SEPARATOR)
+        branches, links, lengths = _construct(symbols.tolist())
+        tables, spine = branches.values(), np.arange(len(symbols))
+        sources = np.append(spine, np.repeat(np.fromiter(branches, np.int64), np.fromiter(map(len, tables), np.int64)))
+        labels = np.append(symbols, np.fromiter(chain.from_iterable(tables), np.int64))
+        targets = np.append(spine + 1, np.fromiter(chain.from_iterable(map(dict.values, tables)), np.int64))
 
         # A state stands for several places if another links to it, or if its one place is in a copied passage.
         repeated = np.zeros(len(links), bool)
+        repeated[spine + 1] = np.repeat(copies > 1, np.diff(offsets) + 1)
         repeated[links] = True
-        repeated[ends[np.repeat(copies > 1, np.diff(offsets) + 1)]] = True
         states, renumbered = np.flatnonzero(repeated), np.cumsum(repeated) - 1
-        tables = [moves[state] for state in states.tolist()]
-        sources = np.repeat(np.arange(len(states)), np.fromiter(map(len, tables), np.int64))
-        labels = np.fromiter(chain.from_iterable(tables), np.int64)
-        targets = np.fromiter(chain.from_iterable(map(dict.values, tables)), np.int64)
         kept = repeated[targets] & (labels != _SEPARATOR)
-        hashed = salted(alphabet[labels[kept]], sources[kept]).view(np.int64)
+        hashed = salted(alphabet[labels[kept]], renumbered[sources[kept]]).view(np.int64)
         order = np.argsort(hashed)
         return RepeatAutomaton(
             renumbered[links[states]], lengths[states], hashed[order], renumbered[targets[kept][order]]
@@ -68,29 +70,36 @@ class RepeatAutomaton:
         return statistics
 
 
-def _construct(symbols: list[int]) -> tuple[list[dict[int, int]], np.ndarray, np.ndarray, np.ndarray]:
-    """Each state's transitions, suffix link and longest length, and the state reached after each symbol."""
-    moves, links, lengths, ends, last = [{}], [-1], [0], [], 0
-    for symbol in symbols:
-        state, last = last, len(moves)
-        moves.append({})
-        links.append(0)
-        lengths.append(lengths[state] + 1)
-        ends.append(last)
-        while state >= 0 and (target := moves[state].setdefault(symbol, last)) == last:
+def _construct(symbols: list[int]) -> tuple[dict[int, dict[int, int]], np.ndarray, np.ndarray]:
+    """The transitions off the spine by state, and each state's suffix link and longest length.
+
+    State ``i`` is where the first ``i`` symbols lead, and clones come after all of these. So the **spine**, on which
+    symbol ``i`` leads from state ``i`` to the next, needs no storing, and most states need no table.
+    """
+    branches, spine = defaultdict(dict), [*symbols, None]
+    links, lengths = [-1] + [0] * len(symbols), list(range(len(spine)))
+    for new, symbol in enumerate(symbols, 1):
+        state = links[new - 1]
+        while state >= 0:
+            target = state + 1 if spine[state] == symbol else branches[state].setdefault(symbol, new)
+            if target != new:
+                break
             state = links[state]
-        if state < 0:
+        else:
             continue
         if lengths[target] == lengths[state] + 1:
-            links[last] = target
+            links[new] = target
             continue
-        clone = len(moves)
-        moves.append(moves[target].copy())
+        clone = len(links)
+        branches[clone] = table = dict(branches.get(target, ()))
+        if spine[target] is not None:
+            table[spine[target]] = target + 1
+        spine.append(None)
         links.append(links[target])
         lengths.append(lengths[state] + 1)
-        links[target] = links[last] = clone
-        while state >= 0 and moves[state][symbol] == target:
-            moves[state][symbol] = clone
+        links[target] = links[new] = clone
+        while state >= 0 and branches[state].get(symbol) == target:
+            branches[state][symbol] = clone
             state = links[state]
     links[0] = 0
-    return moves, np.array(links), np.array(lengths), np.array(ends, np.int64)
+    return branches, np.array(links), np.array(lengths)

@@ -42,7 +42,8 @@ def strings(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.string
 
 def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The strings in some ranges of bytes."""
-    return strings(data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+    raw = data.tobytes()
+    return pa.array([raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.string())
 
 
 def folded(texts: pa.Array) -> pa.Array:
