@@ -58,8 +58,8 @@ Changes = Mapping[str, Change]
 class Layout:
     """A table: the rows in its ``written`` folders, superseded by those in ``patches`` with the same ``key``.
 
-    The ``archive`` holds rows that are not expected to change again.
-    While ``extends_opening`` is set, the table's opening rows belong to it too but have not been copied yet.
+    The ``archive`` holds rows that are not expected to change again. While ``extends_opening`` is set, the table's
+    opening rows belong to it too but have not been copied yet.
     """
 
     schema: dict
