@@ -7,16 +7,20 @@ and Neubeck, "So many tokens, so little time", 2024). So it can be found from le
 
 from __future__ import annotations
 
+import sys
 from base64 import b64decode
 from collections import defaultdict
 from itertools import pairwise
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from tallyhouse.llm.arrays import lists, offsets_of, structs
 from tallyhouse.llm.batches import PerWorker, batched
@@ -28,6 +32,8 @@ from tallyhouse.llm.words import BLANKS, strings, utf8
 # The pattern by which the public 50k rank files split a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ALPHANUMERIC = r"[\p{L}\p{N}]+"
+_NEVER_ASSIGNED = "\uffff"
 _REMEMBERED_PAIRS = 1 << 20
 _ROUND_TRIP_BATCH_BYTES = ENCODING_BATCH_BYTES // 2
 
@@ -36,7 +42,8 @@ def encode_bytes(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN)
     """Add ``ids``: the tokens of each match of ``pattern`` in the text. There are no special tokens.
 
     The file has a line per token, with its bytes in Base64 and its rank. Null and empty texts get no ids. Every row
-    is encoded on its own, whatever its id and however often it occurs, and nothing is shuffled.
+    is encoded on its own, whatever its id and however often it occurs, and nothing is shuffled. Letters and numbers
+    that Unicode added after the tokenizer libraries were built count as unassigned, as they do there.
     """
     encoder = PerWorker(docs.sparkSession, text_encoder, read_ranks(ranks_file), pattern)
 
@@ -132,14 +139,22 @@ class BacktrackingEncoder:
 def text_encoder(ranks: dict[bytes, int], pattern: str) -> SegmentEncoder:
     """Encodes batches of texts, each match of the pattern on its own."""
     encode_piece, matches = BacktrackingEncoder(ranks).encode, regex.compile(pattern).finditer
+    stand_ins = dict.fromkeys(map(ord, _newest_characters()), _NEVER_ASSIGNED)
 
     def encode(segment: str) -> list[int]:
-        return [token for match in matches(segment) if match[0] for token in encode_piece(match[0].encode())]
+        spans = (match.span() for match in matches(segment if segment.isascii() else segment.translate(stand_ins)))
+        return [token for start, end in spans if start < end for token in encode_piece(segment[start:end].encode())]
 
     # Another pattern may match across the end of a word, so it gets whole texts.
     return SegmentEncoder(lambda segments: list(map(encode, segments)), BLANKS if pattern == SPLIT_PATTERN else b"")
 
 
+def _newest_characters() -> str:
+    """The letters and numbers of the regex package that tokenizers, with their older Unicode tables, don't know yet."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    return Replace(Regex(_ALPHANUMERIC), "").normalize_str("".join(regex.findall(_ALPHANUMERIC, everything)))
+
+
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())

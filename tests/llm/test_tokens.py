@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import sys
 from functools import cache
 from itertools import product
 from pathlib import Path
@@ -10,6 +11,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from pyspark.errors import PythonException
@@ -110,6 +112,15 @@ def test_huge_pieces_are_encoded_exactly():
     ]
 
 
+def test_the_newest_letters_and_numbers_split_as_in_the_library():
+    """Before a contraction it shows whether a character counts as one, because any other takes the apostrophe along."""
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    newest = [character for character in regex.findall(r"[\p{L}\p{N}]", everything) if not character.isalnum()]
+    texts = [f"a{character}'s 1{character}'ll" for character in ["é", "\uffff", *newest]]
+    expected = list(map(library(MULTILINGUAL_RANKS), texts))
+    assert lists(*encoder(MULTILINGUAL_RANKS).ids(pa.array(texts))).to_pylist() == expected
+
+
 def test_counts_do_not_depend_on_batches(spark):
     texts, name = [None, "", " ", Writer(1).text(30_000), *(Writer(size).text(size) for size in range(40))], FILES[2]
     counted = count_tokens(documents(spark, texts), vocabulary_path(name), batch_bytes=700)
