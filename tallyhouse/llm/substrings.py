@@ -7,7 +7,8 @@ so the reference is sharded by content:
    runs inside it (a minimizer), so equal windows have equal anchors. A **passage** is a stretch of consecutive windows
    with one anchor. An anchor that occurs once rules out a repeat, and that is all that hashes decide.
 2. The distinct passages of all other anchors make up the **reference**, which is dealt into shards by anchor. Each
-   shard gets a suffix automaton, which knows all about the windows with its anchors.
+   shard gets a suffix automaton, which knows all about the windows with its anchors. It reads overlapping **grams** of
+   a few words, which unlike single words seldom meet by chance, so that it branches only where passages really agree.
 3. The automata of the most used shards are broadcast, up to a fixed size, and all documents are streamed through them.
    So boilerplate, however common, is never joined back to its documents. Each further shard stays in the task that
    builds it, and its passages are streamed through it there.
@@ -38,6 +39,7 @@ from tallyhouse.sources.scratch import materialize
 _MAX_PASSAGE_WINDOWS = 63
 # In place of a heat or a shard, for an anchor with too many distinct passages to keep together.
 _CROWDED = -1
+_GRAM_WORDS = 4
 _STREAM_BATCH_BYTES = 4 << 20
 # A shard's anchors and its automaton, in the types in which they travel.
 _SHARD_ARRAYS = {"anchors": "<i8", "links": "<i4", "lengths": "<i4", "moves": "<i8", "targets": "<i4"}
@@ -52,6 +54,10 @@ class _Sizes:
     shard: int
     broadcast: int
 
+    @property
+    def gram(self) -> int:
+        return min(_GRAM_WORDS, self.window)
+
 
 @dataclass(frozen=True)
 class _Passages:
@@ -104,7 +110,7 @@ def _search(texts: DataFrame, sizes: _Sizes) -> tuple[list[Broadcast], DataFrame
     reference, any_crowded = _reference(texts, places, sizes)
 
     broadcast = _shards_within(reference, sizes)
-    automata = _broadcast(reference.where(F.col("shard").between(0, broadcast - 1))) if broadcast else []
+    automata = _broadcast(reference.where(F.col("shard").between(0, broadcast - 1)), sizes) if broadcast else []
     others = reference.where(F.col("shard") >= broadcast)
     findings = others.groupBy("shard").applyInArrow(
         lambda shard: _stream_in_place(shard, sizes), "anchor long, content long, repeated long"
@@ -159,10 +165,10 @@ def _shards_within(reference: DataFrame, sizes: _Sizes) -> int:
     return shards
 
 
-def _broadcast(shards: DataFrame) -> list[Broadcast]:
+def _broadcast(shards: DataFrame, sizes: _Sizes) -> list[Broadcast]:
     """Build the shards' automata in parallel, then send them out one by one, to hold only one at a time."""
     arrays = ", ".join(f"{name} binary" for name in _SHARD_ARRAYS)
-    built = materialize(shards.groupBy("shard").applyInArrow(_export, arrays))
+    built = materialize(shards.groupBy("shard").applyInArrow(lambda shard: _export(shard, sizes), arrays))
     return [shards.sparkSession.sparkContext.broadcast(tuple(shard)) for shard in built.toLocalIterator()]
 
 
@@ -175,10 +181,10 @@ def _search_crowded(passages: DataFrame, sizes: _Sizes) -> DataFrame:
     return texts.join(merged, "key").select("anchor", "content", "repeated")
 
 
-def _cut(words: Words, hashes: np.ndarray, sizes: _Sizes) -> _Passages:
-    phrases, choices = Phrases(hashes), sizes.window - sizes.anchor + 1
+def _cut(words: Words, phrases: Phrases, sizes: _Sizes) -> _Passages:
+    choices = sizes.window - sizes.anchor + 1
     windows, texts = words.windows(sizes.window)
-    lowest = candidates = phrases.hashes(np.arange(len(words) - sizes.anchor + 1), sizes.anchor).view(np.int64)
+    lowest = candidates = phrases.sliding(sizes.anchor).view(np.int64)
     seen = 1
     while step := min(seen, choices - seen):
         lowest, seen = np.minimum(lowest[:-step], lowest[step:]), seen + step
@@ -198,7 +204,7 @@ def _cut(words: Words, hashes: np.ndarray, sizes: _Sizes) -> _Passages:
 
 def _index(sizes: _Sizes, batch: pa.RecordBatch) -> dict:
     words = Words.of(batch["text"])
-    passages = _cut(words, words.hashes(), sizes)
+    passages = _cut(words, Phrases(words.hashes()), sizes)
     return {
         "key": batch["key"].take(passages.texts),
         "start": (passages.firsts - words.offsets[passages.texts]).astype(np.int32),
@@ -218,26 +224,33 @@ def _quote(batch: pa.RecordBatch) -> dict:
     return {**columns, "text": excerpts(words.data, words.starts[firsts], words.ends[lasts])}
 
 
-def _build(shard: pa.Table) -> tuple[RepeatAutomaton, Words, np.ndarray]:
+def _grams(phrases: Phrases, firsts: np.ndarray, lengths: np.ndarray, sizes: _Sizes) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of some passages end to end, and the offset of each passage's."""
+    counts = lengths - sizes.gram + 1
+    return phrases.hashes(ranges(firsts, counts), sizes.gram), offsets_of(counts)
+
+
+def _build(shard: pa.Table, sizes: _Sizes) -> tuple[RepeatAutomaton, np.ndarray, np.ndarray]:
+    """A shard's automaton, and the ``_grams`` that it is made of."""
     words = Words.of(shard["text"].combine_chunks())
-    hashes = words.hashes()
-    return RepeatAutomaton.of(hashes, words.offsets, shard["copies"].to_numpy()), words, hashes
+    grams, offsets = _grams(Phrases(words.hashes()), words.offsets[:-1], words.counts(), sizes)
+    return RepeatAutomaton.of(grams, offsets, shard["copies"].to_numpy()), grams, offsets
 
 
-def _export(shard: pa.Table) -> pa.Table:
-    arrays = {"anchors": np.unique(shard["anchor"].to_numpy()), **vars(_build(shard)[0])}
+def _export(shard: pa.Table, sizes: _Sizes) -> pa.Table:
+    arrays = {"anchors": np.unique(shard["anchor"].to_numpy()), **vars(_build(shard, sizes)[0])}
     return pa.table({name: [arrays[name].astype(kind).tobytes()] for name, kind in _SHARD_ARRAYS.items()})
 
 
 def _stream_in_place(shard: pa.Table, sizes: _Sizes) -> pa.Table:
-    automaton, words, hashes = _build(shard)
-    repeated = _repeated_windows(automaton.matching_statistics(hashes, words.offsets[:-1], words.counts()), sizes)
+    repeated = _repeated_windows(*_build(shard, sizes), sizes)
     return shard.select(["anchor", "content"]).append_column("repeated", pa.array(repeated))
 
 
-def _repeated_windows(statistics: np.ndarray, sizes: _Sizes) -> np.ndarray:
-    """Per passage, a bit for each window whose words all match."""
-    matches = statistics[:, sizes.window - 1 :] >= sizes.window
+def _repeated_windows(automaton: RepeatAutomaton, grams: np.ndarray, offsets: np.ndarray, sizes: _Sizes) -> np.ndarray:
+    """Per passage, a bit for each window whose grams all match."""
+    per_window = sizes.window - sizes.gram + 1
+    matches = automaton.matching_statistics(grams, offsets[:-1], np.diff(offsets))[:, per_window - 1 :] >= per_window
     return matches @ (1 << np.arange(matches.shape[1]))
 
 
@@ -246,14 +259,14 @@ def _stream(automata: list[Broadcast], sizes: _Sizes, texts: pa.Array, routed: p
     firsts = [np.repeat(words.offsets[:-1], routed.value_lengths().fill_null(0)) + known.field("start").to_numpy()]
     repeated = [known.field("repeated").to_numpy()]
 
-    hashes = words.hashes()
-    passages = _cut(words, hashes, sizes)
+    phrases = Phrases(words.hashes())
+    passages = _cut(words, phrases, sizes)
     for shard in automata:
         anchors, *automaton = map(np.frombuffer, shard.value, _SHARD_ARRAYS.values())
         own = find(anchors, passages.anchors) >= 0
         firsts.append(passages.firsts[own])
-        statistics = RepeatAutomaton(*automaton).matching_statistics(hashes, firsts[-1], passages.sizes[own])
-        repeated.append(_repeated_windows(statistics, sizes))
+        grams, offsets = _grams(phrases, firsts[-1], passages.sizes[own], sizes)
+        repeated.append(_repeated_windows(RepeatAutomaton(*automaton), grams, offsets, sizes))
 
     bits = np.flatnonzero(np.unpackbits(np.concatenate(repeated).astype("<i8").view(np.uint8), bitorder="little"))
     return _without(words, covered(np.concatenate(firsts)[bits // 64] + bits % 64, sizes.window, len(words)))

@@ -1,19 +1,19 @@
-"""Suffix automata over word hashes that accept the phrases which a shard of passages holds at least twice.
+"""Suffix automata that accept the phrases which a shard of passages holds at least twice.
 
-The construction is that of Blumer et al., "The smallest automaton recognizing the subwords of a text" (1985).
+A word here is any 64-bit hash. The construction is that of Blumer et al., "The smallest automaton recognizing the
+subwords of a text" (1985).
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 
 from tallyhouse.llm.arrays import find, salted
 
-_SEPARATOR = -1
+_NO_LABEL = -1
 
 
 @dataclass(frozen=True)
@@ -29,19 +29,16 @@ class RepeatAutomaton:
     def of(words: np.ndarray, offsets: np.ndarray, copies: np.ndarray) -> RepeatAutomaton:
         """The automaton of passages laid end to end, each of which occurs ``copies`` times."""
         alphabet, symbols = np.unique(words, return_inverse=True)
-        symbols = np.insert(symbols, offsets[:-1], _SEPARATOR)
-        branches, links, lengths = _construct(symbols.tolist())
-        tables, spine = branches.values(), np.arange(len(symbols))
-        sources = np.append(spine, np.repeat(np.fromiter(branches, np.int64), np.fromiter(map(len, tables), np.int64)))
-        labels = np.append(symbols, np.fromiter(chain.from_iterable(tables), np.int64))
-        targets = np.append(spine + 1, np.fromiter(chain.from_iterable(map(dict.values, tables)), np.int64))
+        separators = len(alphabet) + np.arange(len(copies))
+        symbols = np.insert(symbols, offsets[:-1], separators)
+        (sources, labels, targets), links, lengths = _construct(symbols)
 
         # A state stands for several places if another links to it, or if its one place is in a copied passage.
         repeated = np.zeros(len(links), bool)
-        repeated[spine + 1] = np.repeat(copies > 1, np.diff(offsets) + 1)
+        repeated[1 : len(symbols) + 1] = np.repeat(copies > 1, np.diff(offsets) + 1)
         repeated[links] = True
         states, renumbered = np.flatnonzero(repeated), np.cumsum(repeated) - 1
-        kept = repeated[targets] & (labels != _SEPARATOR)
+        kept = repeated[targets] & (labels < len(alphabet))
         hashed = salted(alphabet[labels[kept]], renumbered[sources[kept]]).view(np.int64)
         order = np.argsort(hashed)
         return RepeatAutomaton(
@@ -70,36 +67,52 @@ class RepeatAutomaton:
         return statistics
 
 
-def _construct(symbols: list[int]) -> tuple[dict[int, dict[int, int]], np.ndarray, np.ndarray]:
-    """The transitions off the spine by state, and each state's suffix link and longest length.
+def _construct(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of sources, labels and targets, and each state's suffix link and longest length. Symbols have no gaps.
 
-    State ``i`` is where the first ``i`` symbols lead, and clones come after all of these. So the **spine**, on which
-    symbol ``i`` leads from state ``i`` to the next, needs no storing, and most states need no table.
+    State ``i`` is where the first ``i`` symbols lead, and clones come after all of these. A state's first transition,
+    by ``label`` to ``after``, is known in advance or cloned, so only the few states that branch need a table. A new
+    symbol that follows another new one adds just its ``entry`` from the root, so all those are laid down at once.
     """
-    branches, spine = defaultdict(dict), [*symbols, None]
-    links, lengths = [-1] + [0] * len(symbols), list(range(len(spine)))
-    for new, symbol in enumerate(symbols, 1):
-        state = links[new - 1]
-        while state >= 0:
-            target = state + 1 if spine[state] == symbol else branches[state].setdefault(symbol, new)
+    places, room = np.arange(1, len(symbols) + 1), np.arange(2 * len(symbols) + 1)
+    entries = np.full(symbols.max() + 1, len(symbols))
+    np.minimum.at(entries, symbols, places)
+    known = entries[symbols] < places
+    labels, afters, links, lengths = np.full_like(room, _NO_LABEL), room + 1, np.zeros_like(room), room.copy()
+    labels[: len(symbols)] = symbols
+
+    # Views reach single elements several times faster than arrays do.
+    entry, label, after, link, length = map(memoryview, (entries, labels, afters, links, lengths))
+    branches, clone = defaultdict(dict), len(symbols)
+    for new in places[1:][known[1:] | known[:-1]].tolist():
+        symbol, state = label[new - 1], link[new - 1]
+        while state:
+            target = after[state] if label[state] == symbol else branches[state].setdefault(symbol, new)
             if target != new:
                 break
-            state = links[state]
+            state = link[state]
         else:
+            if (target := entry[symbol]) == new:
+                continue
+        if (shared := length[state] + 1) == length[target]:
+            link[new] = target
             continue
-        if lengths[target] == lengths[state] + 1:
-            links[new] = target
-            continue
-        clone = len(links)
-        branches[clone] = table = dict(branches.get(target, ()))
-        if spine[target] is not None:
-            table[spine[target]] = target + 1
-        spine.append(None)
-        links.append(links[target])
-        lengths.append(lengths[state] + 1)
-        links[target] = links[new] = clone
-        while state >= 0 and branches[state].get(symbol) == target:
-            branches[state][symbol] = clone
-            state = links[state]
-    links[0] = 0
-    return branches, np.array(links), np.array(lengths)
+        clone, parent = clone + 1, link[target]
+        label[clone], after[clone], link[clone], length[clone] = label[target], after[target], parent, shared
+        if target in branches:
+            branches[clone] = branches[target].copy()
+        link[target] = link[new] = clone
+        while state and length[state] >= length[parent]:
+            if label[state] == symbol:
+                after[state] = clone
+            else:
+                branches[state][symbol] = clone
+            state = link[state]
+        if not parent:
+            entry[symbol] = clone
+
+    leaving = np.flatnonzero(labels != _NO_LABEL)
+    first = [leaving, labels[leaving], afters[leaving]]
+    from_root = [np.zeros_like(entries), np.arange(len(entries)), entries]
+    further = np.array([(state, *move) for state, table in branches.items() for move in table.items()], np.int64)
+    return np.hstack([first, from_root, further.reshape(-1, 3).T]), links[: clone + 1], lengths[: clone + 1]

@@ -121,3 +121,8 @@ class Phrases:
 
     def hashes(self, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         return mix((self._sums[firsts + lengths] - self._sums[firsts]) * self._inverse_powers[firsts])
+
+    def sliding(self, length: int) -> np.ndarray:
+        """The ``hashes`` of all runs of one positive length, also of those that span two texts."""
+        sums = self._sums[length:] - self._sums[:-length]
+        return mix(sums * self._inverse_powers[: len(sums)])

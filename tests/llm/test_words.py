@@ -37,6 +37,12 @@ def test_a_phrase_hashes_alike_anywhere_and_by_order():
     assert first == second != swapped
 
 
+def test_sliding_gives_the_hash_of_every_phrase():
+    phrases = Phrases(Words.of(pa.array(["a b c", "a b"])).hashes())
+    for length in range(1, 8):
+        assert phrases.sliding(length).tolist() == phrases.hashes(np.arange(6 - length), length).tolist()
+
+
 def test_other_ways_to_split():
     texts = pa.array(["Don’t—STOP, café#1!"])
     assert spelled(Words.of(folded(texts), LETTERS_ONLY)) == ["don", "t", "stop", "café", "1"]
