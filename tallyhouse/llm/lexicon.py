@@ -1,15 +1,15 @@
 """Learning from labelled texts which words and stems are insults.
 
-Spark counts how each possible entry is used in toxic and in clean texts, and a bounded number of the most telling ones
-compete for a place. A **use** is one distinct word in one text, so that a text which repeats a word doesn't vouch for
-it twice, while a stem gains from each form that it has.
+Spark counts how each possible entry is used in toxic and in clean texts, and all that lean to the toxic ones compete
+for a place. A **use** is one distinct word in one text, so that a text which repeats a word doesn't vouch for it twice,
+while a stem gains from each form that it has. Near copies with the same label form a **family**, whose texts have one
+**vote** between them in every count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +17,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.abuse_grammar import Symbol, Tokens
-from tallyhouse.llm.batches import flat_map
+from tallyhouse.llm.abuse_grammar import STEM_LENGTHS, Symbol, Tokens
+from tallyhouse.llm.arrays import lists, offsets_of
+from tallyhouse.llm.batches import batched, flat_map
 from tallyhouse.llm.shingles import Shingles
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import materialize
 
 # A candidate has at least so many uses in toxic texts, and these are at least this share of all its uses.
-_MIN_USES, _MIN_PRECISION, _MAX_CANDIDATES = 4, 0.6, 4096
+_MIN_USES, _MIN_PRECISION = 4, 0.6
+# The candidates whose uses are fetched at a time. This has no bearing on which are chosen.
+_PAGE_CANDIDATES = 4096
 # A text supports an entry in full if the entry makes up this share of its words.
 _FULL_DENSITY = 0.01
 # What a fully supported entry explains of a text, and the unexplained support that an entry needs.
 _EXPLAINED_SHARE, _MIN_SUPPORT = 0.4, 1.0
-_FAMILY_WORDS = 3
+# Texts are near copies if this share of their MinHash values, over shingles of so many words, agree.
+_FAMILY_WORDS, _FAMILY_HASHES, _FAMILY_AGREEMENT = 3, 32, 0.5
+# Sums of votes are rounded to so many digits, so that the order of adding them doesn't show.
+_DIGITS = 6
 _COUNTING_BATCH_BYTES = 4 << 20
 
 
@@ -41,60 +49,124 @@ class _Uses:
     densities: np.ndarray
 
 
-def learn_insults(examples: DataFrame, toxic_share: float) -> dict[str, float]:
+def learn_insults(examples: DataFrame) -> dict[str, float]:
     """Entries with their severity, which is the share of their uses that are in toxic texts.
 
-    ``examples`` has ``example``, ``text`` and ``label``, and ``toxic_share`` of all its text is toxic.
+    ``examples`` has ``example``, ``text`` and ``label``, and holds texts of both labels.
     """
-    candidates = _candidates(examples, toxic_share)
-    supports = partial(_supports, pa.array(list(candidates), pa.string()))
-    columns = "example long, family long, candidate long, uses long, density double"
-    found = flat_map(examples.where("label = 1"), supports, columns)
-    return _choose(candidates, found.toArrow().sort_by([("example", "ascending"), ("candidate", "ascending")]))
-
-
-def _candidates(examples: DataFrame, toxic_share: float) -> dict[str, float]:
-    """The entries that lean most surely to toxic texts, by their log-likelihood ratio, each with its precision."""
-    counted = flat_map(examples, _count_uses, "entry string, uses long, toxic long", _COUNTING_BATCH_BYTES)
+    votes = _votes(examples)
+    voted = lookup(examples, examples.sparkSession.createDataFrame(votes), "example")
+    candidates = materialize(_candidates(voted))
+    columns = "example long, vote double, entry string, uses long, density double"
+    found = materialize(lookup(flat_map(voted.where("label = 1"), _supports, columns), candidates, "entry"))
+    return _choose(_contenders(found), found, votes)
+
+
+def _votes(examples: DataFrame) -> pa.Table:
+    """Each ``example``, in order, with its share of its family's ``vote``."""
+    signature = batched(_signatures, "array<long>", F.col("text")).alias("signature")
+    signed = examples.select("example", "label", signature).toArrow().sort_by("example")
+    signatures = signed["signature"].combine_chunks().flatten().to_numpy().reshape(-1, _FAMILY_HASHES)
+    labels, votes = signed["label"].to_numpy(), np.zeros(len(signed))
+    for label in (0, 1):
+        families = _families(signatures[labels == label])
+        votes[labels == label] = 1 / np.bincount(families)[families]
+    return pa.table({"example": signed["example"], "vote": votes})
+
+
+def _signatures(texts: pa.Array) -> pa.Array:
+    signatures = Shingles.of(texts, _FAMILY_WORDS).signatures(_FAMILY_HASHES).view(np.int64)
+    return lists(offsets_of(np.full(len(texts), _FAMILY_HASHES)), signatures.ravel())
+
+
+def _families(signatures: np.ndarray) -> np.ndarray:
+    """The first text of each text's family. A text is compared with the first holder of each of its values."""
+    links = []
+    for values in signatures.T:
+        _, firsts, buckets = np.unique(values, return_index=True, return_inverse=True)
+        near = np.flatnonzero((signatures == signatures[firsts[buckets]]).mean(axis=1) >= _FAMILY_AGREEMENT)
+        links.append(np.stack([near, firsts[buckets[near]]]))
+    ones, others = np.concatenate(links, axis=1)
+    families = np.arange(len(signatures))
+    while (families[ones] != families[others]).any():
+        np.minimum.at(families, ones, families[others])
+        np.minimum.at(families, others, families[ones])
+        families = families[families]
+    return families
+
+
+def _candidates(voted: DataFrame) -> DataFrame:
+    """Each ``entry`` that leans to toxic texts, with its ``precision`` and its log-likelihood ratio as ``evidence``."""
+    size = F.round(F.sum(F.col("vote") * (F.octet_length("text") + 1)))
+    sizes = dict(voted.groupBy("label").agg(size).collect())
+    toxic_share = sizes[1] / (sizes[0] + sizes[1])
+    counted = flat_map(voted, _count_uses, "entry string, uses double, toxic double", _COUNTING_BATCH_BYTES)
+    totals = counted.groupBy("entry").agg(*(F.round(F.sum(name), _DIGITS).alias(name) for name in ("uses", "toxic")))
     uses, toxic = F.col("uses"), F.col("toxic")
-    totals = counted.groupBy("entry").agg(F.sum(uses).alias("uses"), F.sum(toxic).alias("toxic"))
     leaning = totals.where((toxic >= _MIN_USES) & (toxic >= max(_MIN_PRECISION, (1 + toxic_share) / 2) * uses))
     precision = toxic / (uses + 1)
     evidence = toxic * F.log(precision / toxic_share) + (uses - toxic) * F.log((1 - precision) / (1 - toxic_share))
+    return leaning.select("entry", precision.alias("precision"), evidence.alias("evidence"))
+
+
+def _contenders(found: DataFrame) -> pa.Table:
+    """The candidates that could be chosen, each with its ``reach``: its gain before any pick, which can only fall."""
+    support = F.least(F.col("density") / _FULL_DENSITY, F.lit(1)) * F.log2(1 + F.col("uses"))
+    reach = (2 * F.col("precision") - 1) * F.sum(support * F.col("vote")) + 10.0**-_DIGITS
+    rated = found.groupBy("entry", "precision", "evidence").agg(reach.alias("reach"))
     # Of entries with equal evidence the narrowest comes first, and so is the one that gets chosen.
-    best = leaning.orderBy(evidence.desc(), F.col("entry").endswith("*"), F.length("entry").desc(), "entry")
-    return dict(best.limit(_MAX_CANDIDATES).select("entry", precision).collect())
+    order = F.desc("evidence"), F.col("entry").endswith("*"), F.length("entry").desc(), "entry"
+    return rated.where(F.col("reach") >= _MIN_SUPPORT).orderBy(*order).drop("evidence").toArrow()
 
 
-def _choose(candidates: Mapping[str, float], found: pa.Table) -> dict[str, float]:
+def _choose(contenders: pa.Table, found: DataFrame, votes: pa.Table) -> dict[str, float]:
     """Pick entries one by one for the support they get from toxic texts that earlier picks have not explained.
 
-    This leaves out the many words that are merely rare and happen to be in a toxic text. Texts of one ``family``, which
-    share a MinHash value and so are likely near copies, have one vote between them.
+    This leaves out the many words that are merely rare and happen to be in a toxic text. Another page of entries is
+    fetched whenever one that is still waiting might be the best, so the picks are those among all entries at once.
     """
-    examples, firsts, texts = np.unique(found["example"].to_numpy(), return_index=True, return_inverse=True)
-    _, families, sizes = np.unique(found["family"].to_numpy()[firsts], return_inverse=True, return_counts=True)
-    numbers, uses, densities = (found[name].to_numpy().copy() for name in ("candidate", "uses", "density"))
-    entries, margins = list(candidates), 2 * np.array(list(candidates.values())) - 1
-    unexplained, chosen = 1 / sizes[families], {}
+    entries, precisions = contenders["entry"].to_pylist(), contenders["precision"].to_numpy()
+    number_of = {entry: number for number, entry in enumerate(entries)}
+
+    def stems_of(narrower: np.ndarray) -> np.ndarray:
+        stems = {f"{entries[number][:length]}*" for number in narrower for length in STEM_LENGTHS}
+        return np.array([number_of[stem] for stem in stems if stem in number_of], int)
+
+    margins, waiting = 2 * precisions - 1, contenders["reach"].to_numpy().copy()
+    numbers, texts, uses, densities = (np.zeros(0, kind) for kind in (int, int, int, float))
+    unexplained, chosen = votes["vote"].to_numpy().copy(), {}
     while entries:
         support = (densities / _FULL_DENSITY).clip(0, 1) * np.log2(1 + uses)
         gains = margins * np.bincount(numbers, support * unexplained[texts], len(entries))
+        if waiting.max() >= max(gains.max(), _MIN_SUPPORT):
+            page = np.argsort(-waiting)[:_PAGE_CANDIDATES]
+            # An entry's stems come with it, because picking it takes uses away from them.
+            page = np.intersect1d(np.union1d(page, stems_of(page)), np.flatnonzero(waiting))
+            waiting[page] = 0
+            kept = [values[gains[numbers] >= _MIN_SUPPORT] for values in (numbers, texts, uses, densities)]
+            numbers, texts, uses, densities = map(np.concatenate, zip(kept, _fetch(contenders, page, found, votes)))
+            continue
         if gains.max() < _MIN_SUPPORT:
             break
-        entry, own = entries[gains.argmax()], numbers == gains.argmax()
-        chosen[entry] = candidates[entry]
+        best = gains.argmax()
+        entry, own = entries[best], numbers == best
+        chosen[entry] = float(precisions[best])
         unexplained[texts[own]] *= (1 - _EXPLAINED_SHARE) ** support[own]
         # Narrower entries have nothing to add now, and wider ones only their other uses.
-        margins[[_covers(entry, other) for other in entries]] = 0
-        wider = np.array([_covers(other, entry) for other in entries])[numbers]
+        covered = np.flatnonzero(pc.starts_with(contenders["entry"], entry[:-1])) if entry.endswith("*") else best
+        margins[covered] = waiting[covered] = 0
+        wider = np.isin(numbers, stems_of(np.array([best])))
         for amounts in (uses, densities):
-            amounts[wider] -= np.bincount(texts[own], amounts[own], len(examples)).astype(amounts.dtype)[texts[wider]]
+            amounts[wider] -= np.bincount(texts[own], amounts[own], len(votes)).astype(amounts.dtype)[texts[wider]]
     return chosen
 
 
-def _covers(entry: str, other: str) -> bool:
-    return other.startswith(entry[:-1]) if entry.endswith("*") else other == entry
+def _fetch(contenders: pa.Table, page: np.ndarray, found: DataFrame, votes: pa.Table) -> tuple[np.ndarray, ...]:
+    """The entry's number, the text's number, the uses and the density, for each toxic text with an entry of a page."""
+    wanted = found.sparkSession.createDataFrame(pa.table({"entry": contenders["entry"].take(page), "number": page}))
+    rows = lookup(found, wanted, "entry").select("number", "example", "uses", "density").toArrow()
+    numbers, examples, uses, densities = (column.to_numpy() for column in rows.sort_by("example").columns)
+    return numbers, np.searchsorted(votes["example"].to_numpy(), examples), uses, densities
 
 
 def _uses(texts: pa.Array) -> Iterator[_Uses]:
@@ -112,25 +184,26 @@ def _uses(texts: pa.Array) -> Iterator[_Uses]:
 
 
 def _count_uses(batch: pa.RecordBatch) -> dict:
-    is_toxic, entries, counts, toxic = batch["label"].to_numpy() == 1, [], [], []
+    votes, entries, counts, toxic = batch["vote"].to_numpy(), [], [], []
+    toxic_votes = votes * (batch["label"].to_numpy() == 1)
     for uses in _uses(batch["text"]):
         entries.append(uses.entries)
-        counts.append(np.bincount(uses.numbers, minlength=len(uses.entries)))
-        toxic.append(np.bincount(uses.numbers[is_toxic[uses.texts]], minlength=len(uses.entries)))
+        counts.append(np.bincount(uses.numbers, votes[uses.texts], len(uses.entries)).astype(float))
+        toxic.append(np.bincount(uses.numbers, toxic_votes[uses.texts], len(uses.entries)).astype(float))
     return {"entry": pa.concat_arrays(entries), "uses": np.concatenate(counts), "toxic": np.concatenate(toxic)}
 
 
-def _supports(candidates: pa.Array, batch: pa.RecordBatch) -> dict:
-    pairs, densities = [], []
+def _supports(batch: pa.RecordBatch) -> dict:
+    texts, entries, counts, densities = [], [], [], []
     for uses in _uses(batch["text"]):
-        numbers = pc.index_in(uses.entries, candidates).fill_null(-1).to_numpy()[uses.numbers]
-        pairs.append((uses.texts << 32 | numbers)[numbers >= 0])
-        densities.append(uses.densities[numbers >= 0])
-    distinct, places, counts = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
+        pairs, places, repeats = np.unique(uses.texts << 32 | uses.numbers, return_inverse=True, return_counts=True)
+        texts.append(pairs >> 32)
+        entries.append(uses.entries.take(pairs & 0xFFFFFFFF))
+        counts.append(repeats)
+        densities.append(np.bincount(places, uses.densities).astype(float))
     return {
-        "example": batch["example"].take(distinct >> 32),
-        "family": Shingles.of(batch["text"], _FAMILY_WORDS).signatures(1).view(np.int64)[distinct >> 32, 0],
-        "candidate": distinct & 0xFFFFFFFF,
-        "uses": counts,
-        "density": np.bincount(places, np.concatenate(densities)).astype(float),
+        **{name: batch[name].take(np.concatenate(texts)) for name in ("example", "vote")},
+        "entry": pa.concat_arrays(entries),
+        "uses": np.concatenate(counts),
+        "density": np.concatenate(densities),
     }

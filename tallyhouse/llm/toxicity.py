@@ -46,10 +46,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = DEFAULT
     """
     with workspace(docs.sparkSession):
         examples = materialize(labelled_texts(docs, labels, max_examples))
-        sizes = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text") + 1)).collect())
-        if len(sizes) < 2:
+        if examples.select("label").distinct().count() < 2:
             return ToxicityModel()
-        insults = {**learn_insults(examples, sizes[1] / (sizes[0] + sizes[1])), **COMMON_INSULTS}
+        insults = {**learn_insults(examples), **COMMON_INSULTS}
         measured = examples.select("example", "label", _inputs_column(insults)).toArrow().sort_by("example")
     inputs = measured["inputs"].combine_chunks().flatten().to_numpy().reshape(len(measured), -1)
     return ToxicityModel(insults, fit_coefficients(inputs, measured["label"].to_numpy()))

@@ -80,6 +80,44 @@ def test_stems_are_learnt_but_not_the_rare_words_of_a_much_copied_text(spark):
     assert [score >= 0.5 for score in by_id(score_toxicity(documents(spark, unseen), model), "score")] == [True, False]
 
 
+def learnt(spark, toxic, clean):
+    labels = frame(spark, LABELS, enumerate([1] * len(toxic) + [0] * len(clean)))
+    insults = fit_toxicity(documents(spark, toxic + clean), labels).insults
+    return {entry: severity for entry, severity in insults.items() if entry not in COMMON_INSULTS}
+
+
+def rare_words(writer, count):
+    return ["".join(writer.choices("bcdfghjqwxy", k=10)) for _ in range(count)]
+
+
+def test_a_long_text_in_hundreds_of_near_copies_counts_once(spark):
+    writer = Writer(9)
+    toxic = [f"{writer.text(40)} zork{word}" for word in rare_words(writer, 30)]
+    clean, long = [writer.text(120) for _ in range(150)], " ".join(rare_words(writer, 2500))
+    copies = [f"{writer.edited(long, 25)} zorkish" for _ in range(300)]
+    with_one = learnt(spark, toxic + copies[:1], clean)
+    assert with_one.keys() == {"zork*"}
+    assert learnt(spark, toxic + copies, clean) == with_one
+
+
+def test_an_insult_is_learnt_behind_thousands_of_entries_with_more_evidence(spark):
+    writer = Writer(10)
+    harmless = rare_words(writer, 2500)
+    toxic = [" ".join(writer.sample(harmless, len(harmless))) for _ in range(6)]
+    toxic += [f"{writer.text(40)} zork" for _ in range(5)]
+    assert "zork" in learnt(spark, toxic, [writer.text(500) for _ in range(150)])
+
+
+def test_the_size_of_a_page_does_not_change_what_is_learnt(spark, monkeypatch):
+    writer = Writer(11)
+    insults = [stem + ending for stem in ("zork", "grue", "blarg") for ending in ("", "ish", "ishly")]
+    toxic = [" ".join([writer.text(60), *writer.sample(insults, 2)]) for _ in range(40)]
+    clean = [f"{writer.text(60)} {'gruel' * (number < 8)}" for number in range(150)]
+    at_once = learnt(spark, toxic, clean)
+    monkeypatch.setattr("tallyhouse.llm.lexicon._PAGE_CANDIDATES", 2)
+    assert len(at_once) >= 3 and list(learnt(spark, toxic, clean).items()) == list(at_once.items())
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample):
     scored = toxicity_scores(spark, sample("sf0.01")).join(read_table(spark, sample("sf0.01"), "labels"), "doc_id")
     flagged = dict(scored.where("held_out").groupBy("toxic").agg(F.avg("predicted")).collect())
