@@ -1,9 +1,9 @@
 """Finding test items in training documents, also after words were changed, added or left out.
 
 Items are cut into overlapping **excerpts** and documents into overlapping **passages**, so that every alignment is
-small however long either is. An excerpt's **seeds** are its rare word n-grams. A passage that shares two seeds with an
-excerpt is aligned with it by the Smith-Waterman algorithm. The corpus is scanned twice, to count the items' n-grams
-and to pick passages, and only passages with seeds are shuffled.
+small however long either is. An excerpt's **seeds** are those of its word n-grams that are rare among the excerpts. A
+passage that shares two seeds with an excerpt is aligned with it by the Smith-Waterman algorithm. The corpus is scanned
+once, and only passages with seeds are shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.alignment import MATCH, align
@@ -42,9 +42,9 @@ class Overlap:
     A copy has at least ``min_score`` of the points that the whole excerpt would get. The points of ``enough_words``
     equal words always suffice. Fewer than those of ``least_words`` never do, unless a shorter item is found whole.
 
-    An n-gram of ``seed_words`` is rare if both its count in the corpus and its count in the excerpts are at most
-    ``rare_count``, or else at most ``rare_factor`` times what is usual for its excerpt. So stock phrases and question
-    templates seed nothing, while an item that is copied a million times keeps its seeds.
+    An n-gram of ``seed_words`` is rare if its count in the excerpts is at most ``rare_count``, or else at most
+    ``rare_factor`` times that of its excerpt's rarest. So question templates seed nothing. Counts in the corpus play no
+    part: a text gets the same verdict whatever other texts there are, and however often it is copied.
     """
 
     min_score: float = 0.5
@@ -83,7 +83,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, overlap: Overlap = Over
 def _best_copies(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
     """``(key, item_id, score, end_word)`` for each text that holds a copy."""
     excerpts = _excerpts(items, overlap)
-    seeds = materialize(_seeds(docs, excerpts, overlap))
+    seeds = materialize(_seeds(excerpts, overlap))
     texts, pick = docs.select(text_key(), whole_text()), partial(_seeded_passages, _filter_of(seeds), overlap)
     picked = flat_map(texts, pick, "key binary, start long, words array<int>, grams array<long>")
     passages = materialize(picked.distinct())
@@ -114,28 +114,13 @@ def _excerpts(items: DataFrame, overlap: Overlap) -> DataFrame:
     return materialize(distinct.agg(F.min("item_id").alias("item_id")))
 
 
-def _seeds(docs: DataFrame, excerpts: DataFrame, overlap: Overlap) -> DataFrame:
-    """``(gram, excerpt)`` for each place where an excerpt has a rare n-gram, by counts over all documents."""
+def _seeds(excerpts: DataFrame, overlap: Overlap) -> DataFrame:
+    """``(gram, excerpt)`` for each place where an excerpt has a rare n-gram."""
     grams = excerpts.select("excerpt", F.explode("grams").alias("gram"))
-    count = partial(_count_grams, _filter_of(grams), overlap)
-    counts = (
-        flat_map(docs.select(whole_text()), count, "gram long, in_corpus long")
-        .unionByName(grams, allowMissingColumns=True)
-        .groupBy("gram")
-        .agg(F.zeroifnull(F.sum("in_corpus")).alias("in_corpus"), F.count("excerpt").alias("in_items"))
-    )
-    by_excerpt = lookup(grams, counts.where("in_items > 0"), "gram").groupBy("excerpt").agg(
-        # An edited copy that reaches the score keeps over a quarter of the n-grams, and raises all their counts.
-        F.percentile("in_corpus", 0.75).alias("usual_in_corpus"),
-        F.min("in_items").alias("usual_in_items"),
-        F.collect_list(F.struct("gram", "in_corpus", "in_items")).alias("grams"),
-    )
-
-    def rare(count: str) -> Column:
-        return F.col(count) <= F.greatest(F.lit(overlap.rare_count), overlap.rare_factor * F.col(f"usual_{count}"))
-
-    rated = by_excerpt.select("*", F.inline("grams"))
-    return rated.where(rare("in_corpus") & rare("in_items")).select("gram", "excerpt")
+    counted = lookup(grams, grams.groupBy("gram").agg(F.count("*").alias("in_items")), "gram")
+    rated = counted.withColumn("rarest", F.min("in_items").over(Window.partitionBy("excerpt")))
+    is_rare = F.col("in_items") <= F.greatest(F.lit(overlap.rare_count), overlap.rare_factor * F.col("rarest"))
+    return rated.where(is_rare).select("gram", "excerpt")
 
 
 def _filter_of(grams: DataFrame) -> Broadcast:
@@ -186,11 +171,6 @@ def _cut_excerpts(overlap: Overlap, batch: pa.RecordBatch) -> dict:
     return {"item_id": batch["item_id"].take(texts), **content}
 
 
-def _count_grams(wanted: Broadcast, overlap: Overlap, batch: pa.RecordBatch) -> dict:
-    grams, counts = np.unique(_Grams(batch, overlap, wanted).hashes, return_counts=True)
-    return {"gram": grams, "in_corpus": counts}
-
-
 def _seeded_passages(seeds: Broadcast, overlap: Overlap, batch: pa.RecordBatch) -> dict:
     texts, starts, content = _Grams(batch, overlap, seeds).pieces(_PASSAGE_WORDS, _PASSAGE_STRIDE)
     return {"key": batch["key"].take(texts), "start": starts, **content}

@@ -1,6 +1,7 @@
 """Decontamination, against aligning every document with every item."""
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -77,6 +78,17 @@ def test_a_widely_copied_item_is_found_but_a_shared_template_is_not(spark):
     assert [row.doc_id for row in drop_contaminated(docs, items, Overlap(rare_count=3)).collect()] == [0]
 
 
+@pytest.mark.parametrize("endings", [[""], [""] * 1000, range(1000)], ids=["once", "exact copies", "near copies"])
+def test_the_verdict_does_not_depend_on_the_number_of_copies(spark, endings):
+    items = [[f"{letter}{number}" for number in range(64)] for letter in "abc"]
+    # Two words in five are changed, so that no run of more than three is left.
+    reworded = [word if place % 5 < 3 else "changed" for place, word in enumerate(items[1])]
+    cases = [(items[0][20:33], (True, 0)), (reworded, (True, 1)), (items[2][20:32], (False, None))]
+    docs = documents(spark, [f"{' '.join(words)} {ending}" for words, _ in cases for ending in endings])
+    found = find_contamination(docs, frame(spark, ITEMS, enumerate(map(" ".join, items))))
+    assert by_id(found, "contaminated", "item_id") == [verdict for _, verdict in cases for _ in endings]
+
+
 def test_without_items_everything_is_clean(spark):
     found = find_contamination(documents(spark, ["a b c d e"]), frame(spark, ITEMS, []))
     assert by_id(found, "contaminated") == [False]
