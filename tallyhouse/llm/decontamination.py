@@ -2,8 +2,8 @@
 
 Items are cut into overlapping **excerpts** and documents into overlapping **passages**, so that every alignment is
 small however long either is. An excerpt's **seeds** are those of its word n-grams that are rare among the excerpts. A
-passage that shares two seeds with an excerpt is aligned with it by the Smith-Waterman algorithm. The corpus is scanned
-once, and only passages with seeds are shuffled.
+passage that shares two seeds with an excerpt, or its only one, is aligned with it by the Smith-Waterman algorithm. The
+corpus is scanned once, and only passages with seeds are shuffled.
 """
 
 from __future__ import annotations
@@ -84,12 +84,13 @@ def _best_copies(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFra
     """``(key, item_id, score, end_word)`` for each text that holds a copy."""
     excerpts = _excerpts(items, overlap)
     seeds = materialize(_seeds(excerpts, overlap))
-    texts, pick = docs.select(text_key(), whole_text()), partial(_seeded_passages, _filter_of(seeds), overlap)
+    fewest = seeds.agg(F.min("needed")).first()[0] or _MIN_SEEDS
+    texts, pick = docs.select(text_key(), whole_text()), partial(_seeded_passages, _filter_of(seeds), fewest, overlap)
     picked = flat_map(texts, pick, "key binary, start long, words array<int>, grams array<long>")
     passages = materialize(picked.distinct())
 
     hits = lookup(passages.select("key", "start", F.explode(F.array_distinct("grams")).alias("gram")), seeds, "gram")
-    pairs = hits.groupBy("key", "start", "excerpt").count().where(F.col("count") >= _MIN_SEEDS)
+    pairs = hits.groupBy("key", "start", "excerpt", "needed").count().where(F.col("count") >= F.col("needed"))
     queries = excerpts.select("excerpt", "item_id", F.col("words").alias("query"))
     paired = lookup(lookup(pairs, passages.drop("grams"), ["key", "start"]), queries, "excerpt")
     scores = batched(align, "points int, end long", F.col("words"), F.col("query"), batch_bytes=_ALIGNMENT_BATCH_WORDS)
@@ -115,12 +116,14 @@ def _excerpts(items: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _seeds(excerpts: DataFrame, overlap: Overlap) -> DataFrame:
-    """``(gram, excerpt)`` for each place where an excerpt has a rare n-gram."""
+    """``(gram, excerpt)`` for each place where an excerpt has a rare n-gram, and the hits ``needed`` to align it."""
     grams = excerpts.select("excerpt", F.explode("grams").alias("gram"))
     counted = lookup(grams, grams.groupBy("gram").agg(F.count("*").alias("in_items")), "gram")
-    rated = counted.withColumn("rarest", F.min("in_items").over(Window.partitionBy("excerpt")))
+    of_excerpt = Window.partitionBy("excerpt")
+    rated = counted.withColumn("rarest", F.min("in_items").over(of_excerpt))
     is_rare = F.col("in_items") <= F.greatest(F.lit(overlap.rare_count), overlap.rare_factor * F.col("rarest"))
-    return rated.where(is_rare).select("gram", "excerpt")
+    needed = F.least(F.count("*").over(of_excerpt), F.lit(_MIN_SEEDS))
+    return rated.where(is_rare).select("gram", "excerpt", needed.alias("needed"))
 
 
 def _filter_of(grams: DataFrame) -> Broadcast:
@@ -147,7 +150,7 @@ class _Grams:
             passed = np.flatnonzero((cells >> (self.hashes & 63)) & 1)
             self._firsts, self.hashes = self._firsts[passed], self.hashes[passed]
 
-    def pieces(self, size: int, stride: int) -> tuple[np.ndarray, np.ndarray, dict[str, pa.Array]]:
+    def pieces(self, size: int, stride: int, min_grams: int) -> tuple[np.ndarray, np.ndarray, dict[str, pa.Array]]:
         """The text, start, words and n-grams of the pieces with enough n-grams. A text's last piece ends with it."""
         counts = self._words.counts()
         last_starts = (counts - size).clip(min=0)
@@ -157,7 +160,7 @@ class _Grams:
         firsts, lengths = self._words.offsets[texts] + starts, counts[texts].clip(max=size)
         first_grams = np.searchsorted(self._firsts, firsts)
         grams = np.searchsorted(self._firsts, firsts + lengths - self._length, "right") - first_grams
-        kept = grams >= _MIN_SEEDS
+        kept = grams >= min_grams
         words = self._word_hashes[ranges(firsts[kept], lengths[kept])].astype(np.int32)
         content = {
             "words": lists(offsets_of(lengths[kept]), words),
@@ -167,10 +170,10 @@ class _Grams:
 
 
 def _cut_excerpts(overlap: Overlap, batch: pa.RecordBatch) -> dict:
-    texts, _, content = _Grams(batch, overlap).pieces(_EXCERPT_WORDS, _EXCERPT_STRIDE)
+    texts, _, content = _Grams(batch, overlap).pieces(_EXCERPT_WORDS, _EXCERPT_STRIDE, _MIN_SEEDS)
     return {"item_id": batch["item_id"].take(texts), **content}
 
 
-def _seeded_passages(seeds: Broadcast, overlap: Overlap, batch: pa.RecordBatch) -> dict:
-    texts, starts, content = _Grams(batch, overlap, seeds).pieces(_PASSAGE_WORDS, _PASSAGE_STRIDE)
+def _seeded_passages(seeds: Broadcast, min_seeds: int, overlap: Overlap, batch: pa.RecordBatch) -> dict:
+    texts, starts, content = _Grams(batch, overlap, seeds).pieces(_PASSAGE_WORDS, _PASSAGE_STRIDE, min_seeds)
     return {"key": batch["key"].take(texts), "start": starts, **content}

@@ -89,6 +89,14 @@ def test_the_verdict_does_not_depend_on_the_number_of_copies(spark, endings):
     assert by_id(found, "contaminated", "item_id") == [verdict for _, verdict in cases for _ in endings]
 
 
+def test_items_that_differ_from_their_template_in_one_word_are_found(spark):
+    templates = ("What is the capital of land{}?", "Town{} lies on which river?")
+    items = [template.format(number) for template in templates for number in range(150)]
+    docs = documents(spark, [*items, "What is the capital of nowhere?", "She left the old capital of land7 behind"])
+    found = by_id(find_contamination(docs, frame(spark, ITEMS, enumerate(items))), "item_id", "score")
+    assert found == [*((number, 1) for number in range(len(items))), (None, 0), (None, 0)]
+
+
 def test_without_items_everything_is_clean(spark):
     found = find_contamination(documents(spark, ["a b c d e"]), frame(spark, ITEMS, []))
     assert by_id(found, "contaminated") == [False]
