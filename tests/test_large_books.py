@@ -10,6 +10,7 @@ from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.operators.keys import split_repeated
 from tallyhouse.plans.ledger.closing import close_books
 from tallyhouse.session import SMALL_TABLE_BYTES
+from tallyhouse.streaming.venue import stream_live_venue
 from tests.compare import assert_same_rows
 from tests.tables import OPEN, deliver, frame
 from tests.test_ledger import assert_same_tables, closed_venue
@@ -75,3 +76,8 @@ def test_messy_books_close_alike_when_every_table_counts_as_large(spark, messy,
 def test_closing_does_not_shuffle_the_finished_orders(spark, long_history, shuffled):
     assert_same_rows(close_books(spark, long_history), POSITIONS)
     assert 0 < sum(shuffled.values()) < 5 * FINISHED_ORDERS
+
+
+def test_live_trading_does_not_shuffle_the_finished_orders(spark, long_history, shuffled):
+    assert_same_rows(stream_live_venue(spark, long_history), POSITIONS)
+    assert 0 < sum(shuffled.values()) < 5 * FINISHED_ORDERS
