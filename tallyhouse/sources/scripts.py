@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
 from tallyhouse.functions.parsing import is_number, parse_money, parse_time
 from tallyhouse.model import MOMENT, MONEY, STORED_TABLES, Field, Table
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import position, with_ordered
 
 # Together these give the order of the rows in the scripts.
-POSITION = ("script", "statement_no", "row_no")
+POSITION = ("script_no", "statement_no", "row_no")
 
 # The singular names that the stored tables have in the venue's database. Scripts may use either.
 DATABASE_NAMES = {
@@ -24,89 +29,140 @@ DATABASE_NAMES = {
     "order_statuses": "order_status",
     "trades": "transaction",
 }
+_TABLE_OF = {name: table.name for table in STORED_TABLES for name in (table.name, DATABASE_NAMES[table.name])}
 
 # The quantifiers are possessive, so that matching takes neither backtracking nor stack, however long the text.
 _STRING = r"(?:'[^']*+')++"
 _QUOTED = rf'{_STRING}|"[^"]*+"'
 _COMMENT = r"/\*(?s:.*?)\*/|--[^\n]*+"
+_QUOTED_OR_COMMENT = f"({_QUOTED})|{_COMMENT}"
 _STATEMENT = rf"""(?:[^;'"/-]++|{_QUOTED}|{_COMMENT}|[^;])++"""
-_INSERT = r'(?i)\AINSERT\s++INTO\s++(?:"?\w++"?\s*+\.\s*+)?"?(\w++)"?\s*+(?:\(([^()]*+)\))?\s*+VALUES\b(?=\s*+\()'
+_HEAD = r'(?i)\AINSERT\s++INTO\s++(?:"?\w++"?\s*+\.\s*+)?"?(\w++)"?\s*+(?:\(([^()]*+)\))?\s*+VALUES\b'
+_INSERT = rf"{_HEAD}(?=\s*+\()"
 _NO_DATA = r"(?i)\A(?:\z|(?:SET|BEGIN|COMMIT)\b)"
 _ROW = rf"(?:[^,'(]++|{_STRING}|\((?:[^'()]++|{_STRING}|\((?:[^'()]++|{_STRING})*+\))*+\)|[^,])++"
-_VALUE = rf"\G((?:[^,']++|{_STRING})*+),"
 _BLANKS = " \t\r\n\N{ZERO WIDTH NO-BREAK SPACE}"
+_GAP = f"[{_BLANKS}]*+"
+_VALUE = rf"\G{_GAP}((?:{_GAP}(?:{_STRING}|[0-9.]++|[^,'{_BLANKS}]++))*+){_GAP},"
+_EVERYDAY_TIME = r"\A'\d\d-\d\d-[1-9]\d\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d'\z"
+_LEAD_IN = rf"\A(?:[{_BLANKS}]++|{_COMMENT})++"
+
+
+def list_scripts(spark: SparkSession, files: str) -> DataFrame:
+    """The address of each ``script``, and its ``script_no`` in their order. No script is opened."""
+    found = spark.read.load(files, "binaryFile", recursiveFileLookup=True)
+    return with_ordered(found.select(_address()), [], ["script"], script_no=position())
 
 
-def read_scripts(spark: SparkSession, files: str) -> DataFrame:
-    """A row for each row that the scripts insert: its ``POSITION``, ``table_name``, ``column_names`` and ``raw_text``.
+def read_scripts(spark: SparkSession, files: str, scripts: DataFrame) -> DataFrame:
+    """A row for each row that the listed ``scripts`` insert: ``POSITION``, ``table_name``, ``head`` and ``raw_text``.
 
     Any other statement, unless it only concerns the session, gives one row with its text and no table. Only from a
     file's start can one tell what is quoted, so each is held by one task: deliver large loads as many files.
     """
-    scripts = spark.read.text(files, wholetext=True, recursiveFileLookup=True)
+    texts = spark.read.text(files, wholetext=True, recursiveFileLookup=True)
     found = F.posexplode(_matches(F.col("value"), _STATEMENT)).alias("statement_no", "statement")
-    without_comments = F.regexp_replace("statement", f"({_QUOTED})|{_COMMENT}", "$1")
-    statements = scripts.select(F.col("_metadata.file_path").alias("script"), found).hint("rebalance")
-    statements = statements.withColumn("code", _trimmed(without_comments))
-
-    name = F.lower(F.regexp_extract("code", _INSERT, 1))
-    table_name = F.coalesce(*(F.when(name.isin(t.name, DATABASE_NAMES[t.name]), t.name) for t in STORED_TABLES))
-    column_names = _matches(F.lower(F.regexp_extract("code", _INSERT, 2)), r'[^\s,"]+')
-    named = statements.withColumns({"table_name": table_name, "column_names": column_names})
-    inserted = _matches(F.regexp_replace("code", _INSERT, ""), _ROW)
-    rows = F.when(F.isnotnull("table_name"), inserted).when(~F.col("code").rlike(_NO_DATA), F.array("statement"))
-    exploded = named.select(*POSITION[:2], "table_name", "column_names", F.posexplode(rows).alias("row_no", "raw_text"))
+    statements = lookup(texts.select(_address(), found), scripts, "script").drop("script").hint("rebalance")
+
+    code, head = F.col("code"), F.col("head")
+    uncommented = F.when(code.contains("/*") | code.contains("--"), F.regexp_replace(code, _QUOTED_OR_COMMENT, "$1"))
+    tables = F.create_map(*(F.lit(name) for pair in _TABLE_OF.items() for name in pair))
+    named = (
+        statements.withColumn("code", F.regexp_replace("statement", _LEAD_IN, ""))
+        .withColumn("code", uncommented.otherwise(code))
+        .withColumn("code", _trimmed(code))
+        .withColumn("head", F.regexp_extract(code, _INSERT, 0))
+        .withColumn("table_name", F.try_element_at(tables, F.lower(F.regexp_extract(head, _HEAD, 1))))
+    )
+    inserted = _matches(_cut(code, F.octet_length(head), 0), _ROW)
+    rows = F.when(F.isnotnull("table_name"), inserted).when(~code.rlike(_NO_DATA), F.array("statement"))
+    exploded = named.select(*POSITION[:2], "table_name", "head", F.posexplode(rows).alias("row_no", "raw_text"))
     return exploded.withColumn("raw_text", _trimmed(F.col("raw_text")))
 
 
-def typed_rows(rows: DataFrame, table: Table) -> DataFrame:
+def typed_rows(rows: DataFrame, heads: DataFrame, table: Table) -> DataFrame:
     """Add the table's columns to its rows from ``read_scripts``, whether each is ``readable``, and if it ``omits_key``.
 
     A row is readable if it has a literal of the right type for each of its columns, and these are the table's.
+    ``heads`` has each ``head`` of the rows once, so that a list of columns is not read again for every row.
     """
-    known = F.array(*map(F.lit, table.columns))
-    inside = F.concat(F.regexp_substr("raw_text", F.lit(r"(?s)(?<=\A\().*(?=\)\z)")), F.lit(","))
-    split = rows.withColumns(
-        {
-            "column_names": F.when(F.size("column_names") > 0, F.col("column_names")).otherwise(known),
-            "literals": F.regexp_extract_all(inside, F.lit(_VALUE)),
-        }
+    text = F.col("raw_text")
+    inside = F.when(text.startswith("(") & text.endswith(")"), F.concat(_cut(text, F.lit(1), 1), F.lit(",")))
+    placed = lookup(rows, _column_places(heads, table), "head")
+    split = placed.withColumn("literals", F.regexp_extract_all(inside, F.lit(_VALUE)))
+
+    literals = {field: f"{field.name}_literal" for field in table.fields}
+    picked = {name: F.get("literals", F.col(f"{field.name}_place")) for field, name in literals.items()}
+    values = {field.name: _value(F.col(name), field) for field, name in literals.items()}
+    given = {f"{name}_given": F.isnotnull(name) & ~_is_null(F.col(name)) for name in literals.values()}
+    is_complete = F.size("literals") == F.col("column_count")
+    typed = split.withColumns({**picked, "complete": is_complete}).withColumns({**values, **given})
+    readable = F.col("complete")
+    for value, flag in zip(values, given):
+        readable &= F.isnotnull(value) | ~F.col(flag)
+    judged = typed.withColumn("readable", readable.eqNullSafe(True))
+    unreadable_text = F.when(~F.col("readable"), text).alias("raw_text")
+    return judged.select(*POSITION, unreadable_text, *table.columns, "readable", "omits_key")
+
+
+def _column_places(heads: DataFrame, table: Table) -> DataFrame:
+    """Where each head lists each field, if it ``omits_key``, and its ``column_count`` if all are the table's."""
+    known, names = F.array(*map(F.lit, table.columns)), F.col("names")
+    listed = heads.select("head", _matches(F.lower(F.regexp_extract("head", _HEAD, 2)), r'[^\s,"]+').alias("names"))
+    return listed.withColumn("names", F.when(F.size(names) > 0, names).otherwise(known)).select(
+        "head",
+        *((F.array_position(names, name).cast("int") - 1).alias(f"{name}_place") for name in table.columns),
+        F.when(F.array_intersect(names, known) == names, F.size(names)).alias("column_count"),
+        (~F.array_contains(names, table.key)).alias("omits_key"),
     )
-    names, literals = F.col("column_names"), {field: f"{field.name}_literal" for field in table.fields}
-    picked = {
-        literal: _trimmed(F.get("literals", F.array_position(names, field.name).cast("int") - 1))
-        for field, literal in literals.items()
-    }
-    values = {field.name: _value(F.col(literal), field) for field, literal in literals.items()}
-    readable = (F.size("literals") == F.size(names)) & (F.array_intersect(names, known) == names)
-    for field, literal in literals.items():
-        readable &= F.isnotnull(field.name) | F.isnull(literal) | (F.upper(literal) == "NULL")
-    flags = {"readable": readable.eqNullSafe(True), "omits_key": ~F.array_contains(names, table.key)}
-    typed = split.withColumns(picked).withColumns(values).withColumns(flags)
-    return typed.select(*POSITION, F.when(~F.col("readable"), F.col("raw_text")).alias("raw_text"), *values, *flags)
+
+
+def _is_null(literal: Column) -> Column:
+    return (F.octet_length(literal) == 4) & (F.upper(literal) == "NULL")
+
+
+def _unquoted(literal: Column) -> Column:
+    """What stands between the quotes of a string, and null for any other literal."""
+    inside, enclosed = _cut(literal, F.lit(1), 1), literal.startswith("'") & literal.endswith("'") & (literal != "'")
+    return F.when(enclosed & (~inside.contains("'") | literal.rlike(rf"\A{_STRING}\z")), inside)
 
 
 def _value(literal: Column, field: Field) -> Column:
     """Null for NULL and for whatever is no literal of the field's type. Numbers may be quoted too."""
-    quoted = F.when(literal.rlike(rf"\A{_STRING}\z"), literal.substr(F.lit(2), F.length(literal) - 2))
+    quoted = _unquoted(literal)
     text = F.coalesce(quoted, literal)
     if field.type == StringType():
         return F.replace(quoted, F.lit("''"), F.lit("'"))
     if field.type == MOMENT:
-        return parse_time(quoted)
+        dash, raw = F.lit(b"-"), literal.cast("binary")
+        iso = F.concat(raw.substr(8, 4), dash, raw.substr(5, 2), dash, raw.substr(2, 2), raw.substr(12, 9))
+        return F.when(literal.rlike(_EVERYDAY_TIME), iso.cast("string").try_cast(MOMENT)).otherwise(parse_time(quoted))
     if field.type == MONEY:
         return parse_money(text)
     if field.type == BooleanType():
         return F.when(F.lower(text).isin("true", "false"), F.lower(text) == "true")
     if field.type == LongType():
         number = F.when(is_number(text), text.try_cast("decimal(38,18)"))
-        return F.coalesce(text.try_cast("long"), F.when(number % 1 == 0, number.try_cast("long")))
+        whole = F.coalesce(text.try_cast("long"), F.when(number % 1 == 0, number.try_cast("long")))
+        # A cast that fails costs an exception, which NULL is too common for.
+        return F.when(~_is_null(literal), whole)
     return text.try_cast(field.type)
 
 
+def _address() -> Column:
+    return F.col("_metadata.file_path").alias("script")
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def _cut(text: Column, first: Column, last: int) -> Column:
+    """The text without so many of its first and last bytes, which unlike characters are found without a scan."""
+    return text.cast("binary").substr(first + 1, F.octet_length(text) - first - last).cast("string")
+
+
 def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(_BLANKS))
+    """Spark walks through all of a text to trim its end, so that is done only where there is something to trim."""
+    ends_in_blank = reduce(or_, map(text.endswith, _BLANKS))
+    return F.when(ends_in_blank, F.btrim(text, F.lit(_BLANKS))).otherwise(F.ltrim(text, F.lit(_BLANKS)))
