@@ -66,4 +66,5 @@ class PerWorker(Generic[Built]):
         state = self._shared.value
         if "built" not in state:
             state["built"] = self._build(*state["arguments"])
+            del state["arguments"]
         return state["built"]

@@ -55,7 +55,7 @@ def learn_insults(examples: DataFrame) -> dict[str, float]:
     ``examples`` has ``example``, ``text`` and ``label``, and holds texts of both labels.
     """
     votes = _votes(examples)
-    voted = lookup(examples, examples.sparkSession.createDataFrame(votes), "example")
+    voted = examples.join(F.broadcast(materialize(examples.sparkSession.createDataFrame(votes))), "example")
     candidates = materialize(_candidates(voted))
     columns = "example long, vote double, entry string, uses long, density double"
     found = materialize(lookup(flat_map(voted.where("label = 1"), _supports, columns), candidates, "entry"))
@@ -115,8 +115,10 @@ def _contenders(found: DataFrame) -> pa.Table:
     reach = (2 * F.col("precision") - 1) * F.sum(support * F.col("vote")) + 10.0**-_DIGITS
     rated = found.groupBy("entry", "precision", "evidence").agg(reach.alias("reach"))
     # Of entries with equal evidence the narrowest comes first, and so is the one that gets chosen.
-    order = F.desc("evidence"), F.col("entry").endswith("*"), F.length("entry").desc(), "entry"
-    return rated.where(F.col("reach") >= _MIN_SUPPORT).orderBy(*order).drop("evidence").toArrow()
+    width = {"is_stem": F.col("entry").endswith("*"), "length": F.length("entry")}
+    order = [("evidence", "descending"), ("is_stem", "ascending"), ("length", "descending"), ("entry", "ascending")]
+    contenders = rated.where(F.col("reach") >= _MIN_SUPPORT).withColumns(width).toArrow()
+    return contenders.sort_by(order).select(["entry", "precision", "reach"])
 
 
 def _choose(contenders: pa.Table, found: DataFrame, votes: pa.Table) -> dict[str, float]:

@@ -1,5 +1,6 @@
 """Removing repeats, against counting every window."""
 
+import pickle
 from collections import Counter
 from itertools import chain
 
@@ -90,6 +91,20 @@ def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     assert by_id(trimmed, "spans", "kept_text") == expected
 
 
+def test_the_automata_pass_through_one_compressed_broadcast(spark, monkeypatch):
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    texts = [" ".join(f"w{text}x{word}" for word in range(35)) for text in range(600)]
+    trimmed = remove_repeats(documents(spark, texts * 2), shard_words=6000)
+    assert_same_rows(trimmed.groupBy("n_removed").count(), [(35, 1200)])
+    assert len(sizes) == 1 and sum(sizes) < 20 * 35 * len(texts)
+
+
 def test_the_job_matches_its_sql(spark, sample):
     expected = query_documents(read_table(spark, sample("sf0.001"), "documents"), REPEATED_SUBSTRINGS_SQL)
     assert_same_rows(repeated_substrings(spark, sample("sf0.001")), expected)
